@@ -172,3 +172,90 @@ def ltv_by_first_product(sequence_user_orders: DataFrame, dim_products: DataFram
                div_round_half_away(F.col("_days") * 10, F.col("_repeat")) / F.lit(10.0))
         .alias("avg_days_to_second_order"),
     ).orderBy(F.col("avg_ltv_revenue_usd").desc())
+
+
+# Reference SQL (DuckDB) for the analyses, as common table expressions over
+# the marts.  Means of rounded rates are taken in whole hundredths with
+# integer division, rounding halves away from zero.
+ANALYSES_TABLES_SQL = """
+channel_groups AS (
+  SELECT CAST(date_trunc('month', session_started_at) AS TIMESTAMP) AS session_month,
+         utm_source, utm_campaign, count(*) AS sessions,
+         count(*) FILTER (WHERE is_converted_session) AS orders,
+         sum(revenue_usd) AS revenue_usd
+  FROM fct_sessions WHERE utm_source IS NOT NULL
+  GROUP BY ALL),
+channel_rates AS (
+  SELECT *, round(orders::DOUBLE / sessions * 100 * 100) / 100 AS conversion_rate_pct,
+         round(revenue_usd::DOUBLE / sessions * 100) / 100 AS revenue_per_session_usd
+  FROM channel_groups),
+channel_performance_by_month AS (
+  SELECT session_month, utm_source, utm_campaign, sessions, orders, revenue_usd,
+         conversion_rate_pct, revenue_per_session_usd,
+         rank() OVER (PARTITION BY session_month ORDER BY conversion_rate_pct DESC)
+           AS conversion_rank_in_month,
+         rank() OVER (PARTITION BY session_month ORDER BY sessions DESC)
+           AS volume_rank_in_month
+  FROM channel_rates),
+daily_rates AS (
+  SELECT session_date, sessions, orders,
+         round(orders::DOUBLE / sessions * 100 * 100) / 100 AS conversion_rate_pct
+  FROM (SELECT CAST(date_trunc('day', session_started_at) AS TIMESTAMP) AS session_date,
+               count(*) AS sessions, count(*) FILTER (WHERE is_converted_session) AS orders
+        FROM fct_sessions GROUP BY 1)),
+daily_frames AS (
+  SELECT *, sum(CAST(round(conversion_rate_pct * 100) AS BIGINT)) OVER w AS frame_cents,
+         count(*) OVER w AS frame_rows
+  FROM daily_rates
+  WINDOW w AS (ORDER BY session_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+conversion_moving_average AS (
+  SELECT session_date, sessions, orders, conversion_rate_pct,
+         ((2 * frame_cents + frame_rows) // (2 * frame_rows)) / 100.0
+           AS conversion_rate_7d_moving_avg
+  FROM daily_frames),
+product_refunds AS (
+  SELECT i.product_id, count(*) AS items_sold, count(r.order_item_refund_id) AS items_refunded,
+         coalesce(sum(r.refund_amount_usd), 0) AS total_refunded_usd,
+         sum(i.margin_usd) AS total_margin_usd
+  FROM fct_order_items i LEFT JOIN fct_refunds r ON r.order_item_id = i.order_item_id
+  GROUP BY i.product_id),
+product_rates AS (
+  SELECT d.product_name, p.*,
+         round(items_refunded::DOUBLE / items_sold * 100 * 100) / 100 AS refund_rate_pct
+  FROM product_refunds p JOIN dim_products d ON d.product_id = p.product_id),
+product_cents AS (
+  SELECT *, CAST(round(refund_rate_pct * 100) AS BIGINT) AS cents,
+         sum(CAST(round(refund_rate_pct * 100) AS BIGINT)) OVER () AS all_cents,
+         count(*) OVER () AS all_rows
+  FROM product_rates),
+refund_risk_by_product AS (
+  SELECT product_name, items_sold, items_refunded, refund_rate_pct, total_refunded_usd,
+         total_margin_usd,
+         ((2 * all_cents + all_rows) // (2 * all_rows)) / 100.0 AS company_avg_refund_rate_pct,
+         CASE WHEN cents * all_rows >= all_cents
+              THEN (2 * (cents * all_rows - all_cents) + all_rows) // (2 * all_rows)
+              ELSE -((2 * (all_cents - cents * all_rows) + all_rows) // (2 * all_rows))
+         END / 100.0 + 0.0 AS pct_points_above_avg
+  FROM product_cents),
+customer_values AS (
+  SELECT user_id, sum(price_usd) AS revenue, sum(price_usd - cogs_usd) AS margin,
+         count(*) AS orders,
+         max(CASE WHEN user_order_sequence = 1 THEN primary_product_id END) AS first_product,
+         max(CASE WHEN user_order_sequence = 1 THEN ordered_at END) AS first_at,
+         max(CASE WHEN user_order_sequence = 2 THEN ordered_at END) AS second_at
+  FROM sequence_user_orders GROUP BY user_id),
+cohort_totals AS (
+  SELECT d.product_name AS first_product_purchased, count(*) AS customers,
+         sum(revenue) AS revenue, sum(margin) AS margin, sum(orders) AS orders,
+         sum(date_diff('day', CAST(first_at AS DATE), CAST(second_at AS DATE))) AS days,
+         count(second_at) AS repeaters
+  FROM customer_values c JOIN dim_products d ON d.product_id = c.first_product
+  GROUP BY d.product_name),
+ltv_by_first_product AS (
+  SELECT first_product_purchased, customers,
+         round(revenue::DOUBLE / customers * 100) / 100 AS avg_ltv_revenue_usd,
+         round(margin::DOUBLE / customers * 100) / 100 AS avg_ltv_margin_usd,
+         round(orders::DOUBLE / customers * 100) / 100 AS avg_orders_per_customer,
+         CASE WHEN repeaters > 0 THEN ((20 * days + repeaters) // (2 * repeaters)) / 10.0 END
+           AS avg_days_to_second_order
+  FROM cohort_totals)"""

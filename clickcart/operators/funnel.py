@@ -119,3 +119,40 @@ def funnel_dropoff_by_landing_page(stage_pageviews: DataFrame, funnel_steps: Dat
     return reach_from_tops(tops, funnel_steps, by=["landing_page"]).orderBy(
         "landing_page", "step_number"
     )
+
+
+# Reference SQL (DuckDB) for the funnel, as common table expressions over
+# the staged and sequenced relations and the lookup.
+FUNNEL_TABLES_SQL = """
+funnel_patterns AS (SELECT DISTINCT step_number, step_name, url_pattern FROM funnel_steps),
+funnel_names AS (SELECT DISTINCT step_number, step_name FROM funnel_steps),
+session_top_step AS (
+  SELECT v.website_session_id, max(f.step_number) AS top_step
+  FROM stage_pageviews v JOIN funnel_patterns f ON starts_with(v.pageview_url, f.url_pattern)
+  WHERE v.website_session_id IS NOT NULL
+  GROUP BY v.website_session_id),
+funnel_reach AS (
+  SELECT n.step_number, n.step_name, count(*) AS reach
+  FROM funnel_names n JOIN session_top_step t ON t.top_step >= n.step_number
+  GROUP BY n.step_number, n.step_name),
+funnel_dropoff AS (
+  SELECT step_number, step_name, reach AS sessions_reaching_step,
+         lag(reach) OVER (ORDER BY step_number) AS sessions_prior_step,
+         round(reach::DOUBLE / lag(reach) OVER (ORDER BY step_number) * 100 * 100) / 100
+           AS pct_retained_from_prior_step
+  FROM funnel_reach),
+landing_top_step AS (
+  SELECT q.website_session_id, q.pageview_url AS landing_page, t.top_step
+  FROM sequence_pageviews q JOIN session_top_step t USING (website_session_id)
+  WHERE q.pageview_number = 1),
+landing_reach AS (
+  SELECT l.landing_page, n.step_number, n.step_name, count(*) AS reach
+  FROM funnel_names n JOIN landing_top_step l ON l.top_step >= n.step_number
+  GROUP BY ALL),
+funnel_dropoff_by_landing_page AS (
+  SELECT landing_page, step_number, step_name, reach AS sessions_reaching_step,
+         lag(reach) OVER w AS sessions_prior_step,
+         round(reach::DOUBLE / lag(reach) OVER w * 100 * 100) / 100
+           AS pct_retained_from_prior_step
+  FROM landing_reach
+  WINDOW w AS (PARTITION BY landing_page ORDER BY step_number))"""

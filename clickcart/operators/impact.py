@@ -123,3 +123,86 @@ def cohort_ltv_gap(cohorts: DataFrame, movable_customers: int = 1) -> DataFrame:
         F.lit(int(movable_customers)).cast("long").alias("movable_customers"),
         (gap * F.lit(float(movable_customers))).alias("opportunity_usd"),
     )
+
+
+# Reference SQL (DuckDB) for the impact estimates, over the analyses.
+IMPACT_TABLES_SQL = """
+underinvested_channels AS (
+  SELECT * FROM channel_performance_by_month
+  WHERE conversion_rank_in_month <= 3 AND volume_rank_in_month > conversion_rank_in_month),
+leak_step AS (
+  SELECT * FROM funnel_dropoff WHERE pct_retained_from_prior_step IS NOT NULL
+  ORDER BY pct_retained_from_prior_step, step_number LIMIT 1),
+site_totals AS (
+  SELECT count(*) AS all_rows, count(*) FILTER (WHERE is_converted_session) AS converted,
+         sum(revenue_usd) AS revenue
+  FROM fct_sessions),
+funnel_leak_opportunity AS (
+  SELECT l.step_number, l.step_name, l.sessions_prior_step, l.sessions_reaching_step,
+         l.pct_retained_from_prior_step,
+         l.sessions_prior_step - l.sessions_reaching_step AS lost_sessions,
+         t.converted::DOUBLE / t.all_rows AS site_conversion_rate,
+         t.revenue::DOUBLE / t.converted AS avg_order_value_usd,
+         (l.sessions_prior_step - l.sessions_reaching_step)::DOUBLE
+           * (t.converted::DOUBLE / t.all_rows) * (t.revenue::DOUBLE / t.converted)
+           AS lost_revenue_usd,
+         CAST(NULL AS DOUBLE) AS extra_orders
+  FROM leak_step l, site_totals t),
+conversion_trend_change AS (
+  SELECT a.session_date, a.conversion_rate_pct, a.conversion_rate_7d_moving_avg,
+         round((a.conversion_rate_pct - a.conversion_rate_7d_moving_avg) * 100) / 100 + 0.0
+           AS gap_to_moving_avg_pct,
+         b.conversion_rate_7d_moving_avg AS moving_avg_30d_ago,
+         c.conversion_rate_7d_moving_avg AS moving_avg_60d_ago,
+         d.conversion_rate_7d_moving_avg AS moving_avg_90d_ago,
+         round((a.conversion_rate_7d_moving_avg - b.conversion_rate_7d_moving_avg) * 100) / 100
+           + 0.0 AS change_vs_30d,
+         round((a.conversion_rate_7d_moving_avg - c.conversion_rate_7d_moving_avg) * 100) / 100
+           + 0.0 AS change_vs_60d,
+         round((a.conversion_rate_7d_moving_avg - d.conversion_rate_7d_moving_avg) * 100) / 100
+           + 0.0 AS change_vs_90d
+  FROM conversion_moving_average a
+  LEFT JOIN conversion_moving_average b ON b.session_date = a.session_date - INTERVAL 30 DAY
+  LEFT JOIN conversion_moving_average c ON c.session_date = a.session_date - INTERVAL 60 DAY
+  LEFT JOIN conversion_moving_average d ON d.session_date = a.session_date - INTERVAL 90 DAY),
+excess_refunds AS (
+  SELECT product_name, items_sold, items_refunded, refund_rate_pct, pct_points_above_avg,
+         pct_points_above_avg / 100.0 * items_sold AS excess_refunds,
+         total_refunded_usd::DOUBLE / items_refunded AS avg_refund_usd,
+         pct_points_above_avg / 100.0 * items_sold * (total_refunded_usd::DOUBLE / items_refunded)
+           AS excess_refund_cost_usd
+  FROM refund_risk_by_product WHERE pct_points_above_avg > 0),
+best_cohort AS (
+  SELECT first_product_purchased AS cohort, avg_ltv_revenue_usd AS v
+  FROM ltv_by_first_product ORDER BY v DESC, cohort LIMIT 1),
+worst_cohort AS (
+  SELECT first_product_purchased AS cohort, avg_ltv_revenue_usd AS v
+  FROM ltv_by_first_product ORDER BY v ASC, cohort LIMIT 1),
+cohort_ltv_gap AS (
+  SELECT b.cohort AS best_cohort, b.v AS best_avg_ltv_revenue_usd,
+         w.cohort AS worst_cohort, w.v AS worst_avg_ltv_revenue_usd,
+         b.v - w.v AS ltv_gap_usd, CAST(1 AS BIGINT) AS movable_customers,
+         (b.v - w.v) * 1.0 AS opportunity_usd
+  FROM best_cohort b, worst_cohort w)"""
+
+
+def with_analyses(select: str) -> str:
+    """A full DuckDB query with every model, analysis and estimate as a CTE."""
+    from clickcart.operators.analyses import ANALYSES_TABLES_SQL
+    from clickcart.operators.funnel import FUNNEL_TABLES_SQL
+    from clickcart.operators.marts import with_marts
+
+    return with_marts(f", {FUNNEL_TABLES_SQL}, {ANALYSES_TABLES_SQL}, {IMPACT_TABLES_SQL} {select}")
+
+
+CHANNEL_PERFORMANCE_BY_MONTH_SQL = with_analyses("SELECT * FROM channel_performance_by_month")
+FUNNEL_DROPOFF_SQL = with_analyses("SELECT * FROM funnel_dropoff")
+FUNNEL_DROPOFF_BY_LANDING_PAGE_SQL = with_analyses("SELECT * FROM funnel_dropoff_by_landing_page")
+CONVERSION_MOVING_AVERAGE_SQL = with_analyses("SELECT * FROM conversion_moving_average")
+REFUND_RISK_BY_PRODUCT_SQL = with_analyses("SELECT * FROM refund_risk_by_product")
+LTV_BY_FIRST_PRODUCT_SQL = with_analyses("SELECT * FROM ltv_by_first_product")
+UNDERINVESTED_CHANNELS_SQL = with_analyses("SELECT * FROM underinvested_channels")
+FUNNEL_LEAK_OPPORTUNITY_SQL = with_analyses("SELECT * FROM funnel_leak_opportunity")
+CONVERSION_TREND_CHANGE_SQL = with_analyses("SELECT * FROM conversion_trend_change")
+EXCESS_REFUNDS_SQL = with_analyses("SELECT * FROM excess_refunds")
+COHORT_LTV_GAP_SQL = with_analyses("SELECT * FROM cohort_ltv_gap")

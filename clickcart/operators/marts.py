@@ -117,3 +117,58 @@ def fct_refunds(stage_refunds: DataFrame) -> DataFrame:
         "order_id",
         "refund_amount_usd",
     )
+
+
+# Reference SQL (DuckDB): the marts as common table expressions over the
+# staged and sequenced relations.
+MART_TABLES_SQL = """
+dim_products AS (
+  SELECT product_id, product_name, created_at AS product_created_at FROM stage_products),
+session_pages AS (
+  SELECT website_session_id,
+         max(CASE WHEN is_landing_page THEN pageview_url END) AS landing_page,
+         max(CASE WHEN is_exit_page THEN pageview_url END) AS exit_page,
+         count(*) AS pageview_count
+  FROM sequence_pageviews
+  WHERE website_session_id IS NOT NULL
+  GROUP BY website_session_id),
+fct_sessions AS (
+  SELECT s.website_session_id, s.created_at AS session_started_at, s.user_id,
+         s.is_repeat_session, s.utm_source, s.utm_campaign, s.utm_content, s.device_type,
+         s.http_referer, p.landing_page, p.exit_page,
+         coalesce(p.pageview_count, 0) AS pageview_count,
+         o.order_id, o.price_usd AS revenue_usd, o.order_id IS NOT NULL AS is_converted_session
+  FROM stage_sessions s
+  LEFT JOIN session_pages p ON p.website_session_id = s.website_session_id
+  LEFT JOIN stage_orders o ON o.website_session_id = s.website_session_id),
+fct_orders AS (
+  SELECT o.order_id, o.created_at AS ordered_at, o.website_session_id, o.user_id,
+         o.primary_product_id, p.product_name AS primary_product_name, o.items_purchased,
+         o.price_usd, o.cogs_usd, o.price_usd - o.cogs_usd AS margin_usd,
+         s.utm_source, s.utm_campaign, s.utm_content, s.device_type
+  FROM stage_orders o
+  LEFT JOIN stage_sessions s ON s.website_session_id = o.website_session_id
+  LEFT JOIN stage_products p ON p.product_id = o.primary_product_id),
+fct_order_items AS (
+  SELECT order_item_id, created_at AS ordered_at, order_id, product_id, is_primary_item,
+         price_usd, cogs_usd, price_usd - cogs_usd AS margin_usd
+  FROM stage_order_items),
+fct_refunds AS (
+  SELECT order_item_refund_id, created_at AS refunded_at, order_item_id, order_id,
+         refund_amount_usd
+  FROM stage_refunds)"""
+
+
+def with_marts(select: str) -> str:
+    """A full DuckDB query over the raw tables with every model as a CTE."""
+    from clickcart.operators.sequencing import SEQUENCED_TABLES_SQL
+    from clickcart.operators.staging import STAGED_TABLES_SQL
+
+    return f"WITH {STAGED_TABLES_SQL}, {SEQUENCED_TABLES_SQL}, {MART_TABLES_SQL} {select}"
+
+
+DIM_PRODUCTS_SQL = with_marts("SELECT * FROM dim_products")
+FCT_SESSIONS_SQL = with_marts("SELECT * FROM fct_sessions")
+FCT_ORDERS_SQL = with_marts("SELECT * FROM fct_orders")
+FCT_ORDER_ITEMS_SQL = with_marts("SELECT * FROM fct_order_items")
+FCT_REFUNDS_SQL = with_marts("SELECT * FROM fct_refunds")

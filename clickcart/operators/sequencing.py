@@ -177,3 +177,36 @@ def sequence_user_orders(stage_orders: DataFrame, rows_per_chunk: int | None = N
         "user_order_sequence",
         "next_order_at",
     )
+
+
+# Reference SQL (DuckDB): the sequenced relations as common table expressions
+# over the staged ones, using plain windows.
+SEQUENCED_TABLES_SQL = """
+sequence_pageviews AS (
+  SELECT website_pageview_id, website_session_id, created_at, pageview_url,
+         pageview_number, session_pageview_count, next_pageview_url,
+         pageview_number = 1 AS is_landing_page,
+         pageview_number = session_pageview_count AS is_exit_page
+  FROM (
+    SELECT *,
+           row_number() OVER w AS pageview_number,
+           count(*) OVER (PARTITION BY website_session_id) AS session_pageview_count,
+           lead(pageview_url) OVER w AS next_pageview_url
+    FROM stage_pageviews
+    WINDOW w AS (PARTITION BY website_session_id ORDER BY created_at, website_pageview_id))),
+sequence_user_orders AS (
+  SELECT order_id, user_id, created_at AS ordered_at, primary_product_id, price_usd, cogs_usd,
+         row_number() OVER w AS user_order_sequence,
+         lead(created_at) OVER w AS next_order_at
+  FROM stage_orders
+  WINDOW w AS (PARTITION BY user_id ORDER BY created_at, order_id))"""
+
+
+def _with_sequenced(select: str) -> str:
+    from clickcart.operators.staging import STAGED_TABLES_SQL
+
+    return f"WITH {STAGED_TABLES_SQL}, {SEQUENCED_TABLES_SQL} {select}"
+
+
+SEQUENCE_PAGEVIEWS_SQL = _with_sequenced("SELECT * FROM sequence_pageviews")
+SEQUENCE_USER_ORDERS_SQL = _with_sequenced("SELECT * FROM sequence_user_orders")

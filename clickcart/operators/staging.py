@@ -63,3 +63,56 @@ def stage_refunds(raw: DataFrame) -> DataFrame:
     return raw.select(
         "order_item_refund_id", "created_at", "order_item_id", "order_id", "refund_amount_usd",
     )
+
+
+# Reference SQL (DuckDB) for the staged tables, as common table expressions
+# over the raw tables.  Tests compare the functions above with it.
+def _clean_sql(column: str) -> str:
+    from clickcart.functions.text import BLANK_CHARS
+
+    return f"lower(trim({column}, '{BLANK_CHARS}'))"
+
+
+def _trim_sql(column: str) -> str:
+    from clickcart.functions.text import BLANK_CHARS
+
+    return f"trim({column}, '{BLANK_CHARS}')"
+
+
+STAGED_TABLES_SQL = f"""
+stage_sessions AS (
+  SELECT website_session_id, created_at, user_id,
+         CASE WHEN is_repeat_session IS NULL THEN NULL ELSE is_repeat_session <> 0 END
+           AS is_repeat_session,
+         {_clean_sql('utm_source')} AS utm_source,
+         {_clean_sql('utm_campaign')} AS utm_campaign,
+         {_clean_sql('utm_content')} AS utm_content,
+         {_clean_sql('device_type')} AS device_type,
+         http_referer
+  FROM website_sessions),
+stage_pageviews AS (
+  SELECT website_pageview_id, created_at, website_session_id,
+         {_clean_sql('pageview_url')} AS pageview_url
+  FROM website_pageviews),
+stage_products AS (
+  SELECT product_id, created_at, {_trim_sql('product_name')} AS product_name FROM products),
+stage_orders AS (
+  SELECT order_id, created_at, website_session_id, user_id, primary_product_id,
+         items_purchased, price_usd, cogs_usd
+  FROM shop_orders),
+stage_order_items AS (
+  SELECT order_item_id, created_at, order_id, product_id,
+         CASE WHEN is_primary_item IS NULL THEN NULL ELSE is_primary_item <> 0 END
+           AS is_primary_item,
+         price_usd, cogs_usd
+  FROM order_items),
+stage_refunds AS (
+  SELECT order_item_refund_id, created_at, order_item_id, order_id, refund_amount_usd
+  FROM order_item_refunds)"""
+
+STAGE_SESSIONS_SQL = f"WITH {STAGED_TABLES_SQL} SELECT * FROM stage_sessions"
+STAGE_PAGEVIEWS_SQL = f"WITH {STAGED_TABLES_SQL} SELECT * FROM stage_pageviews"
+STAGE_PRODUCTS_SQL = f"WITH {STAGED_TABLES_SQL} SELECT * FROM stage_products"
+STAGE_ORDERS_SQL = f"WITH {STAGED_TABLES_SQL} SELECT * FROM stage_orders"
+STAGE_ORDER_ITEMS_SQL = f"WITH {STAGED_TABLES_SQL} SELECT * FROM stage_order_items"
+STAGE_REFUNDS_SQL = f"WITH {STAGED_TABLES_SQL} SELECT * FROM stage_refunds"

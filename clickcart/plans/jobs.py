@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcart.operators import analyses, funnel, impact
+from clickcart.operators import analyses, approx, dedup, funnel, impact, quality, reports
 from clickcart.plans.models import ShopModels
+from clickcart.session import new_run_id, work_folder
 
 
 def models(spark: SparkSession, folder: str) -> ShopModels:
@@ -121,3 +122,143 @@ def cohort_ltv_gap(spark: SparkSession, folder: str) -> DataFrame:
 def funnel_dropoff_by_landing_page(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
     return funnel.funnel_dropoff_by_landing_page(m.stage_pageviews, m.funnel_steps)
+
+
+# data checks
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_report(models(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique(models(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(models(spark, folder))
+
+
+def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_relationship(models(spark, folder))
+
+
+def check_one_primary_item(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_one_primary_item(models(spark, folder).fct_order_items)
+
+
+def check_primary_product_matches(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return quality.check_primary_product_matches(m.fct_orders, m.fct_order_items)
+
+
+def check_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return quality.check_order_totals(m.fct_orders, m.fct_order_items)
+
+
+def check_refund_within_price(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return quality.check_refund_within_price(m.fct_refunds, m.fct_order_items)
+
+
+def check_session_has_landing_page(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_session_has_landing_page(models(spark, folder).fct_sessions)
+
+
+def check_source_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_source_constraints(models(spark, folder).raw)
+
+
+# further reports
+def landing_page_bounce_rates(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return reports.landing_page_bounce_rates(m.stage_sessions, m.stage_pageviews)
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.page_transitions(models(spark, folder).sequence_pageviews)
+
+
+def exit_page_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.exit_page_rates(models(spark, folder).stage_pageviews)
+
+
+def conversion_by_device_and_repeat(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.conversion_by_device_and_repeat(models(spark, folder).fct_sessions)
+
+
+def traffic_by_hour_and_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.traffic_by_hour_and_weekday(models(spark, folder).fct_sessions)
+
+
+def monthly_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return reports.monthly_revenue_summary(m.stage_orders, m.stage_refunds)
+
+
+def product_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return reports.product_monthly_sales(m.fct_order_items, m.dim_products)
+
+
+def refund_adjusted_margin_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return reports.refund_adjusted_margin_by_product(m.fct_order_items, m.fct_refunds, m.dim_products)
+
+
+def repeat_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.repeat_purchase_intervals(models(spark, folder).sequence_user_orders)
+
+
+def top_sessions_by_pageviews(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_sessions_by_pageviews(models(spark, folder).stage_pageviews)
+
+
+def refund_delay_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return reports.refund_delay_by_product(m.fct_refunds, m.fct_order_items)
+
+
+def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return reports.order_size_distribution(m.stage_orders, m.stage_order_items)
+
+
+def session_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return reports.session_revenue_reconciliation(m.fct_sessions, m.fct_orders)
+
+
+def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return reports.user_activity_summary(m.stage_sessions, m.stage_orders)
+
+
+def cross_sell_attach_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cross_sell_attach_rates(models(spark, folder).fct_order_items)
+
+
+def product_launch_ramp(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return reports.product_launch_ramp(m.dim_products, m.fct_order_items)
+
+
+def approx_users_by_channel_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_users_by_channel_month(models(spark, folder).stage_sessions)
+
+
+def approx_session_depth_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return approx.approx_session_depth_quantiles(m.stage_sessions, m.stage_pageviews)
+
+
+def approx_top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_pages(models(spark, folder).stage_pageviews)
+
+
+def pageview_duplicate_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the deduplicated pageviews and the quarantine under a fresh run
+    folder of the shared checkpoint root, and returns the repeated rows."""
+    run = work_folder(spark, "pageview_quarantine", new_run_id())
+    return dedup.quarantine_pageview_duplicates(
+        models(spark, folder).raw["website_pageviews"],
+        f"{run}/website_pageviews_deduplicated", f"{run}/website_pageviews_quarantine")
