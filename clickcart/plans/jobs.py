@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcart.operators import analyses, approx, dedup, funnel, impact, quality, reports
+from clickcart.plans import warehouse
 from clickcart.plans.models import ShopModels
+from clickcart.sources import snapshot
+from clickcart.sources.tables import read_source, read_sources
 from clickcart.session import new_run_id, work_folder
 
 
@@ -262,3 +265,20 @@ def pageview_duplicate_quarantine(spark: SparkSession, folder: str) -> DataFrame
     return dedup.quarantine_pageview_duplicates(
         models(spark, folder).raw["website_pageviews"],
         f"{run}/website_pageviews_deduplicated", f"{run}/website_pageviews_quarantine")
+
+
+# loads and builds; each writes under a fresh run of the shared checkpoint root
+def raw_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot.raw_snapshot_load(spark, folder, work_folder(spark, "raw"))
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the six raw tables and the funnel lookup."""
+    from clickcart.schemas import ALL_SCHEMAS
+
+    return snapshot.row_counts({n: read_source(spark, folder, n) for n in ALL_SCHEMAS})
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_sources(spark, folder)
+    return warehouse.build_warehouse(spark, raw, work_folder(spark, "warehouse"))
