@@ -59,3 +59,16 @@ def published_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def published_checks(spark: SparkSession, root: str) -> DataFrame:
     return storage.read_published(spark, root, "quality_report").orderBy(F.col("check_name"))
+
+
+def _warehouse_build_sql() -> str:
+    from clickcart.operators.marts import with_marts
+
+    counts = " UNION ALL ".join(
+        f"SELECT '{name}' AS model, '{layer}' AS layer, count(*) AS row_count FROM {name}"
+        for layer, names in LAYERS for name in names)
+    return with_marts(f"{counts}")
+
+
+# Reference SQL (DuckDB): rows of every model.
+WAREHOUSE_BUILD_SQL = _warehouse_build_sql()
