@@ -56,12 +56,15 @@ def session_top_steps(pageviews: DataFrame, lookup: list[tuple[int, str, str]],
     """
     step = step_of_url(F.col("pageview_url"), lookup)
     keys = ["website_session_id", *(extra_keys or [])]
+    # max skips NULL steps, so the unmatched-step filter comes after the
+    # aggregate; before it, Catalyst would copy the matching expression into
+    # the scan's filter and evaluate it twice per row.
     return (
         pageviews.where(F.col("website_session_id").isNotNull())
         .select(*keys, step.alias("step"))
-        .where(F.col("step").isNotNull())
         .groupBy(*keys)
         .agg(F.max("step").alias("top_step"))
+        .where(F.col("top_step").isNotNull())
     )
 
 
@@ -115,7 +118,6 @@ def reached_steps(pageviews: DataFrame, lookup: list[tuple[int, str, str]]) -> D
     return (
         pageviews.where(F.col("website_session_id").isNotNull())
         .select("website_session_id", step.alias("_step"))
-        .where(F.col("_step").isNotNull())
         .select("website_session_id",
                 F.explode(F.filter(F.array(*[F.lit(s) for s in steps]),
                                    lambda x: x <= F.col("_step"))).alias("step_number"))

@@ -140,25 +140,37 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _first_column(models, name: str) -> str:
+    return models.model(name).columns[0]
+
+
 def check_unique(models) -> DataFrame:
-    """Duplicate first-column values of every checked model."""
-    frames = []
-    for name in CHECKED_MODELS:
-        df = models.model(name)
-        key = df.columns[0]
-        frames.append(duplicate_keys(df, key).select(
-            F.lit(name).alias("model"), F.lit(key).alias("column_name"),
-            F.col("key_value").cast("long").alias("key_value"), "occurrences"))
-    return _union(frames)
+    """Duplicate first-column values of every checked model.
+
+    The keys of all models are united and grouped once by (model, key), so
+    the whole check is one shuffle rather than one per model.
+    """
+    keys = _union([
+        models.model(m).select(
+            F.lit(m).alias("model"), F.lit(_first_column(models, m)).alias("column_name"),
+            F.col(_first_column(models, m)).cast("long").alias("key_value"))
+        for m in CHECKED_MODELS
+    ])
+    return (
+        keys.where(F.col("key_value").isNotNull())
+        .groupBy("model", "column_name", "key_value")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+    )
 
 
-def not_null_checks() -> list[tuple[str, str]]:
+def not_null_checks(models=None) -> list[tuple[str, str | None]]:
     firsts = [(m, None) for m in CHECKED_MODELS]
     return firsts + EXTRA_NOT_NULL
 
 
 def check_not_null(models) -> DataFrame:
-    """Rows with a NULL in a column that must always be filled."""
+    """Rows with a NULL in a column that must always be filled (no shuffle)."""
     frames = []
     for name, column in not_null_checks():
         df = models.model(name)
@@ -170,14 +182,50 @@ def check_not_null(models) -> DataFrame:
 
 
 def check_relationship(models) -> DataFrame:
-    """Child rows whose foreign key matches no parent key."""
-    frames = []
-    for child, column, parent, key in RELATIONSHIPS:
-        frames.append(orphan_rows(models.model(child), column, models.model(parent), key).select(
+    """Child rows whose foreign key matches no parent key.
+
+    Children and parent keys of all nine relationships are united and tagged
+    with the relationship, so one anti join checks them all.
+    """
+    children = _union([
+        models.model(child).where(F.col(column).isNotNull()).select(
             F.lit(child).alias("model"), F.lit(column).alias("column_name"),
-            F.col("row_key").cast("long").alias("row_key"),
-            F.col("missing_value").cast("long").alias("missing_value")))
-    return _union(frames)
+            F.col(models.model(child).columns[0]).cast("long").alias("row_key"),
+            F.col(column).cast("long").alias("missing_value"))
+        for child, column, _, _ in RELATIONSHIPS
+    ])
+    parents = _union([
+        models.model(parent).select(
+            F.lit(child).alias("_child"), F.lit(column).alias("_column"),
+            F.col(key).cast("long").alias("_key"))
+        for child, column, parent, key in RELATIONSHIPS
+    ])
+    matched = (
+        (children["model"] == parents["_child"]) & (children["column_name"] == parents["_column"])
+        & (children["missing_value"] == parents["_key"])
+    )
+    return children.join(parents, matched, "left_anti")
+
+
+def check_names() -> list[str]:
+    """The 42 checks of the report, in report order."""
+    names = []
+    for m in CHECKED_MODELS:
+        key = _MODEL_KEYS[m]
+        names += [f"unique_{m}_{key}", f"not_null_{m}_{key}"]
+    names += [f"not_null_{m}_{c}" for m, c in EXTRA_NOT_NULL]
+    names += [f"relationships_{child}_{column}" for child, column, _, _ in RELATIONSHIPS]
+    return names + BUSINESS_CHECKS
+
+
+_MODEL_KEYS = {
+    "stage_sessions": "website_session_id", "stage_pageviews": "website_pageview_id",
+    "stage_products": "product_id", "stage_orders": "order_id",
+    "stage_order_items": "order_item_id", "stage_refunds": "order_item_refund_id",
+    "dim_products": "product_id", "fct_sessions": "website_session_id",
+    "fct_orders": "order_id", "fct_order_items": "order_item_id",
+    "fct_refunds": "order_item_refund_id",
+}
 
 
 def business_check(models, name: str) -> DataFrame:
@@ -194,83 +242,65 @@ def business_check(models, name: str) -> DataFrame:
     raise KeyError(name)
 
 
-def named_checks(models, only_models: set[str] | None = None) -> list[tuple[str, str, DataFrame]]:
-    """Every check as (check_name, model it belongs to, violating rows).
+def quality_report(models, only_models: set[str] | None = None) -> DataFrame:
+    """One row per check: check_name, failures (violating rows) and passed.
 
-    ``only_models`` restricts the list to checks of the given models, so a
-    build can run each model's checks right after building it.
+    Unique checks of all models share one aggregation, NULL checks one pass,
+    relationships one anti join and each business rule one query; the counts
+    meet the fixed list of check names, so a check with no failures still
+    has its row.
     """
-    out = []
-    for name in CHECKED_MODELS:
-        df = models.model(name)
-        key = df.columns[0]
-        out.append((f"unique_{name}_{key}", name, duplicate_keys(df, key)))
-        out.append((f"not_null_{name}_{key}", name, null_rows(df, key)))
-    for name, column in EXTRA_NOT_NULL:
-        out.append((f"not_null_{name}_{column}", name, null_rows(models.model(name), column)))
-    for child, column, parent, key in RELATIONSHIPS:
-        out.append((f"relationships_{child}_{column}", child,
-                    orphan_rows(models.model(child), column, models.model(parent), key)))
-    owners = {
-        "check_one_primary_item": "fct_order_items",
-        "check_primary_product_matches": "fct_order_items",
-        "check_order_totals": "fct_order_items",
-        "check_refund_within_price": "fct_refunds",
-        "check_session_has_landing_page": "fct_sessions",
-    }
+    def counted(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy("model", "column_name").agg(F.count(F.lit(1)).alias("failures")).select(
+            F.concat(F.lit(prefix), F.col("model"), F.lit("_"), F.col("column_name"))
+            .alias("check_name"), "failures")
+
+    def scoped(df: DataFrame) -> DataFrame:
+        return df if only_models is None else df.where(F.col("model").isin(sorted(only_models)))
+
+    parts = [
+        counted(scoped(check_unique(models)), "unique_"),
+        counted(scoped(check_not_null(models)), "not_null_"),
+        counted(scoped(check_relationship(models)), "relationships_"),
+    ]
+    owners = {name: owner for name, owner, _ in _business_owners()}
     for name in BUSINESS_CHECKS:
-        out.append((name, owners[name], business_check(models, name)))
-    if only_models is not None:
-        out = [c for c in out if c[1] in only_models]
-    return out
-
-
-def key_checks(df: DataFrame, model: str, extra_not_null: list[str]) -> DataFrame:
-    """The unique and not-null checks of one model from a single aggregate.
-
-    One grouping by the model's key gives, per key value, its row count and
-    the NULL counts of the other checked columns; a second, global step
-    folds those into failure counts.  The model is scanned and shuffled once
-    for all of its key checks.
-    """
-    key = df.columns[0]
-    per_key = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in extra_not_null],
-    )
-    folded = per_key.agg(
-        F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias(f"unique_{model}_{key}"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0))
-        .alias(f"not_null_{model}_{key}"),
-        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"not_null_{model}_{c}")
-          for c in extra_not_null],
+        if only_models is None or owners[name] in only_models:
+            parts.append(business_check(models, name).agg(F.count(F.lit(1)).alias("failures"))
+                         .select(F.lit(name).alias("check_name"), "failures"))
+    counts = _union(parts)
+    names = [n for n, owner in _check_owners() if only_models is None or owner in only_models]
+    catalog = counts.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)],
+                                                  "check_name string, _order int")
+    return (
+        catalog.join(F.broadcast(counts.groupBy("check_name").agg(F.sum("failures").alias("failures"))),
+                     "check_name", "left")
+        .select("check_name", F.coalesce("failures", F.lit(0)).cast("long").alias("failures"), "_order")
+        .select("check_name", "failures", (F.col("failures") == 0).alias("passed"), "_order")
+        .orderBy("_order").drop("_order")
     )
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("failures"))
-        for c in folded.columns
-    ]))
-    return folded.select(stacked.alias("_c")).select("_c.check_name", "_c.failures")
 
 
-def quality_report(models, only_models: set[str] | None = None) -> DataFrame:
-    """One row per check: check_name, failures (violating rows) and passed.
+def _business_owners():
+    return [
+        ("check_one_primary_item", "fct_order_items", None),
+        ("check_primary_product_matches", "fct_order_items", None),
+        ("check_order_totals", "fct_order_items", None),
+        ("check_refund_within_price", "fct_refunds", None),
+        ("check_session_has_landing_page", "fct_sessions", None),
+    ]
 
-    Key checks of a model share one aggregate; each relationship is one
-    anti join and each business rule one query.
-    """
-    frames = []
-    for name in CHECKED_MODELS:
-        if only_models is not None and name not in only_models:
-            continue
-        extra = [c for m, c in EXTRA_NOT_NULL if m == name]
-        frames.append(key_checks(models.model(name), name, extra))
-    for check_name, owner, rows in named_checks(models, only_models):
-        if check_name.startswith(("unique_", "not_null_")):
-            continue
-        frames.append(rows.agg(F.count(F.lit(1)).cast("long").alias("failures"))
-                      .select(F.lit(check_name).alias("check_name"), "failures"))
-    return _union(frames).select(
-        "check_name", "failures", (F.col("failures") == 0).alias("passed"))
+
+def _check_owners() -> list[tuple[str, str]]:
+    """Every check name with the model whose build it belongs to."""
+    out = []
+    for m in CHECKED_MODELS:
+        key = _MODEL_KEYS[m]
+        out += [(f"unique_{m}_{key}", m), (f"not_null_{m}_{key}", m)]
+    out += [(f"not_null_{m}_{c}", m) for m, c in EXTRA_NOT_NULL]
+    out += [(f"relationships_{child}_{column}", child) for child, column, _, _ in RELATIONSHIPS]
+    out += [(name, owner) for name, owner, _ in _business_owners()]
+    return out
 
 
 # constraints declared by the source, checked on the raw tables

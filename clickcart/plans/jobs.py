@@ -129,7 +129,9 @@ def funnel_dropoff_by_landing_page(spark: SparkSession, folder: str) -> DataFram
 
 # data checks
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_report(models(spark, folder))
+    """All 42 checks; the session and order facts, read by several checks with
+    different columns, are computed once."""
+    return quality.quality_report(models(spark, folder).materialize("fct_sessions", "fct_orders"))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,31 +84,3 @@ def new_run_id() -> str:
 def env_or_none(name: str | None) -> str | None:
     return os.environ.get(name) if name else None
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in executors' Python workers.
-
-    Operators that run Python on executors (the per-session streaming state)
-    refer to functions of this package; the package is zipped once per
-    application and added with ``addPyFile``, which distributes it to every
-    executor, including ones that join later.
-    """
-    import zipfile
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="clickcart-lib-"), "clickcart.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)

@@ -1,127 +1,103 @@
 """Daily sessions, orders and conversion, kept up to date from two streams.
 
 Sessions and orders arrive on separate streams, in any relative order: an
-order may come before its session or long after it.  Both streams are
-united and grouped by session id; a small state per session (its day,
-whether the session has arrived, its order count) is kept with
-``applyInPandasWithState``.  Whenever a session's state changes, the
-operator emits the change of that session's contribution to its day:
-minus the old contribution, plus the new one.  A session contributes
-``max(1, orders)`` session-fact rows and ``orders`` converted rows, and
-nothing until the session itself has arrived.  Summing the changes per day
-gives exactly the batch result, whatever the arrival order.  No watermark
-is used, so nothing is dropped as late.  Changes are written per
-micro-batch to an epoch-keyed sink, so a restart never counts a batch twice.
+order may come before its session or long after it.  The session-fact rows
+of a day are ``sessions + orders - converted sessions``: a session with k
+orders gives ``max(1, k)`` rows.  Two built-in streaming queries keep the
+parts:
+
+* a stateless count of arriving sessions per day, published per
+  micro-batch (each session arrives once, so the per-batch counts add up);
+* a stream-stream inner join of sessions and orders on the session id,
+  which keeps both sides in state and emits each (session, order) pair
+  exactly once, whichever side arrives first.  There is no watermark on
+  purpose: no row may be dropped as late.  Orders whose session never
+  arrives are never emitted.
+
+Both write through epoch-keyed sinks, and their progress lives in their
+checkpoint folders, so a restart neither loses nor double-counts a batch.
+The daily table is read by adding up the published parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickcart.functions import pct
+from clickcart.functions import day_start, pct
 from clickcart.schemas import SHOP_ORDERS, WEBSITE_SESSIONS
-from clickcart.session import ship_library
 from clickcart.streaming.sink import EpochSink
 
-EVENT_DAY = "day_number"
-STATE_SCHEMA = "day_number int, has_session boolean, orders long"
-CHANGE_SCHEMA = "day_number int, session_rows long, converted_rows long"
-
-
-def _contribution(day, has_session, orders):
-    if not has_session or day is None:
-        return None
-    return int(day), max(1, int(orders)), int(orders)
-
-
-def _update_session(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        day, has_session, orders = state.get
-    else:
-        day, has_session, orders = None, False, 0
-    before = _contribution(day, has_session, orders)
-    for pdf in batches:
-        sessions = pdf[pdf["is_session"]]
-        if len(sessions):
-            day = int(sessions[EVENT_DAY].iloc[0])
-            has_session = True
-        orders += int((~pdf["is_session"]).sum())
-    after = _contribution(day, has_session, orders)
-    state.update((None if day is None else int(day), bool(has_session), int(orders)))
-    rows = []
-    if before is not None:
-        rows.append((before[0], -before[1], -before[2]))
-    if after is not None:
-        rows.append(after)
-    yield pd.DataFrame(rows, columns=["day_number", "session_rows", "converted_rows"])
-
-
-def _day_number(ts) -> F.Column:
-    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
-
-
-def contribution_changes(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Streaming changes of per-day session rows and converted rows."""
-    events = sessions.select(
-        "website_session_id", _day_number(F.col("created_at")).alias(EVENT_DAY),
-        F.lit(True).alias("is_session"),
-    ).unionByName(orders.select(
-        "website_session_id", F.lit(None).cast("int").alias(EVENT_DAY),
-        F.lit(False).alias("is_session"),
-    ))
-    ship_library(sessions.sparkSession)
-    return events.groupBy("website_session_id").applyInPandasWithState(
-        _update_session, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+SESSION_DAYS_SCHEMA = "session_date timestamp_ntz, sessions long"
+MATCHES_SCHEMA = "website_session_id long, session_date timestamp_ntz, order_id long"
+
+
+def session_days(sessions: DataFrame) -> DataFrame:
+    """Sessions as (website_session_id, session_date)."""
+    return sessions.select("website_session_id", day_start("created_at").alias("session_date"))
+
+
+def matched_orders(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """(session, day, order) for every order whose session exists."""
+    return session_days(sessions).join(
+        orders.select("website_session_id", "order_id"), "website_session_id")
+
+
+def _start(df: DataFrame, publish, checkpoint: str, available_now: bool, interval: str,
+           mode: str = "append") -> StreamingQuery:
+    writer = df.writeStream.outputMode(mode).foreachBatch(publish).option(
+        "checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
 
 
 def start_daily_conversion(spark: SparkSession, sessions_folder: str, orders_folder: str,
                            state_root: str, files_per_batch: int | None = 1,
-                           available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                           available_now: bool = True, interval: str = "1 minute") -> list[StreamingQuery]:
     def stream(schema, folder):
         reader = spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(folder)
 
-    sink = EpochSink(f"{state_root}/changes")
+    day_sink = EpochSink(f"{state_root}/session_days")
+    match_sink = EpochSink(f"{state_root}/matches")
 
-    def publish(df: DataFrame, epoch: int) -> None:
-        sink.write(df.groupBy("day_number").agg(
-            F.sum("session_rows").alias("session_rows"),
-            F.sum("converted_rows").alias("converted_rows")), epoch)
+    def publish_days(df: DataFrame, epoch: int) -> None:
+        day_sink.write(df.groupBy("session_date").agg(F.count(F.lit(1)).alias("sessions")), epoch)
 
-    writer = (
-        contribution_changes(stream(WEBSITE_SESSIONS, sessions_folder), stream(SHOP_ORDERS, orders_folder))
-        .writeStream.outputMode("append")
-        .foreachBatch(publish)
-        .option("checkpointLocation", f"{state_root}/checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    def publish_matches(df: DataFrame, epoch: int) -> None:
+        match_sink.write(df.select("website_session_id", "session_date", "order_id"), epoch)
+
+    days = _start(session_days(stream(WEBSITE_SESSIONS, sessions_folder)), publish_days,
+                  f"{state_root}/checkpoint_days", available_now, interval)
+    matches = _start(
+        matched_orders(stream(WEBSITE_SESSIONS, sessions_folder), stream(SHOP_ORDERS, orders_folder)),
+        publish_matches, f"{state_root}/checkpoint_matches", available_now, interval)
+    return [days, matches]
 
 
 def current_daily_conversion(spark: SparkSession, state_root: str) -> DataFrame:
-    """Daily rows as of the latest published micro-batch."""
-    changes = EpochSink(f"{state_root}/changes").read_all(spark, CHANGE_SCHEMA)
-    daily = changes.groupBy("day_number").agg(
-        F.sum("session_rows").alias("sessions"), F.sum("converted_rows").alias("orders"))
-    return daily.where(F.col("sessions") > 0).select(
-        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day_number")).cast("timestamp_ntz")
-        .alias("session_date"),
-        F.col("sessions").cast("long").alias("sessions"),
-        F.col("orders").cast("long").alias("orders"),
-        pct("orders", "sessions").alias("conversion_rate_pct"),
+    """Daily rows as of the latest published micro-batches."""
+    days = EpochSink(f"{state_root}/session_days").read_all(spark, SESSION_DAYS_SCHEMA) \
+        .groupBy("session_date").agg(F.sum("sessions").alias("_sessions"))
+    matches = EpochSink(f"{state_root}/matches").read_all(spark, MATCHES_SCHEMA) \
+        .groupBy("session_date").agg(F.count(F.lit(1)).alias("_orders"),
+                                     F.count_distinct("website_session_id").alias("_converted"))
+    zero = F.lit(0).cast("long")
+    joined = days.join(matches, "session_date", "left")
+    orders = F.coalesce("_orders", zero)
+    rows = (F.col("_sessions") + orders - F.coalesce("_converted", zero)).cast("long")
+    return joined.select(
+        "session_date", rows.alias("sessions"), orders.cast("long").alias("orders"),
+        pct(orders, rows).alias("conversion_rate_pct"),
     ).orderBy("session_date")
 
 
 def run_daily_conversion(spark: SparkSession, sessions_folder: str, orders_folder: str,
                          state_root: str, files_per_batch: int | None = 1) -> DataFrame:
-    start_daily_conversion(spark, sessions_folder, orders_folder, state_root,
-                           files_per_batch).awaitTermination()
+    for query in start_daily_conversion(spark, sessions_folder, orders_folder, state_root,
+                                        files_per_batch):
+        query.awaitTermination()
     return current_daily_conversion(spark, state_root)
