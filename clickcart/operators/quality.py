@@ -46,6 +46,14 @@ BUSINESS_CHECKS = [
     "check_one_primary_item", "check_primary_product_matches", "check_order_totals",
     "check_refund_within_price", "check_session_has_landing_page",
 ]
+# The model whose build runs each business-rule check.
+BUSINESS_CHECK_OWNERS = {
+    "check_one_primary_item": "fct_order_items",
+    "check_primary_product_matches": "fct_order_items",
+    "check_order_totals": "fct_order_items",
+    "check_refund_within_price": "fct_refunds",
+    "check_session_has_landing_page": "fct_sessions",
+}
 
 
 # generic checks
@@ -144,7 +152,7 @@ def _first_column(models, name: str) -> str:
     return models.model(name).columns[0]
 
 
-def check_unique(models) -> DataFrame:
+def check_unique(models, only: set[str] | None = None) -> DataFrame:
     """Duplicate first-column values of every checked model.
 
     The keys of all models are united and grouped once by (model, key), so
@@ -154,7 +162,7 @@ def check_unique(models) -> DataFrame:
         models.model(m).select(
             F.lit(m).alias("model"), F.lit(_first_column(models, m)).alias("column_name"),
             F.col(_first_column(models, m)).cast("long").alias("key_value"))
-        for m in CHECKED_MODELS
+        for m in CHECKED_MODELS if only is None or m in only
     ])
     return (
         keys.where(F.col("key_value").isNotNull())
@@ -169,10 +177,12 @@ def not_null_checks(models=None) -> list[tuple[str, str | None]]:
     return firsts + EXTRA_NOT_NULL
 
 
-def check_not_null(models) -> DataFrame:
+def check_not_null(models, only: set[str] | None = None) -> DataFrame:
     """Rows with a NULL in a column that must always be filled (no shuffle)."""
     frames = []
     for name, column in not_null_checks():
+        if only is not None and name not in only:
+            continue
         df = models.model(name)
         column = column or df.columns[0]
         frames.append(null_rows(df, column).select(
@@ -181,24 +191,27 @@ def check_not_null(models) -> DataFrame:
     return _union(frames)
 
 
-def check_relationship(models) -> DataFrame:
+def check_relationship(models, only: set[str] | None = None) -> DataFrame:
     """Child rows whose foreign key matches no parent key.
 
     Children and parent keys of all nine relationships are united and tagged
     with the relationship, so one anti join checks them all.
     """
+    relationships = [r for r in RELATIONSHIPS if only is None or r[0] in only]
+    if not relationships:
+        return None
     children = _union([
         models.model(child).where(F.col(column).isNotNull()).select(
             F.lit(child).alias("model"), F.lit(column).alias("column_name"),
             F.col(models.model(child).columns[0]).cast("long").alias("row_key"),
             F.col(column).cast("long").alias("missing_value"))
-        for child, column, _, _ in RELATIONSHIPS
+        for child, column, _, _ in relationships
     ])
     parents = _union([
         models.model(parent).select(
             F.lit(child).alias("_child"), F.lit(column).alias("_column"),
             F.col(key).cast("long").alias("_key"))
-        for child, column, parent, key in RELATIONSHIPS
+        for child, column, parent, key in relationships
     ])
     matched = (
         (children["model"] == parents["_child"]) & (children["column_name"] == parents["_column"])
@@ -255,17 +268,15 @@ def quality_report(models, only_models: set[str] | None = None) -> DataFrame:
             F.concat(F.lit(prefix), F.col("model"), F.lit("_"), F.col("column_name"))
             .alias("check_name"), "failures")
 
-    def scoped(df: DataFrame) -> DataFrame:
-        return df if only_models is None else df.where(F.col("model").isin(sorted(only_models)))
-
     parts = [
-        counted(scoped(check_unique(models)), "unique_"),
-        counted(scoped(check_not_null(models)), "not_null_"),
-        counted(scoped(check_relationship(models)), "relationships_"),
+        counted(check_unique(models, only_models), "unique_"),
+        counted(check_not_null(models, only_models), "not_null_"),
     ]
-    owners = {name: owner for name, owner, _ in _business_owners()}
+    relationships = check_relationship(models, only_models)
+    if relationships is not None:
+        parts.append(counted(relationships, "relationships_"))
     for name in BUSINESS_CHECKS:
-        if only_models is None or owners[name] in only_models:
+        if only_models is None or BUSINESS_CHECK_OWNERS[name] in only_models:
             parts.append(business_check(models, name).agg(F.count(F.lit(1)).alias("failures"))
                          .select(F.lit(name).alias("check_name"), "failures"))
     counts = _union(parts)
@@ -281,16 +292,6 @@ def quality_report(models, only_models: set[str] | None = None) -> DataFrame:
     )
 
 
-def _business_owners():
-    return [
-        ("check_one_primary_item", "fct_order_items", None),
-        ("check_primary_product_matches", "fct_order_items", None),
-        ("check_order_totals", "fct_order_items", None),
-        ("check_refund_within_price", "fct_refunds", None),
-        ("check_session_has_landing_page", "fct_sessions", None),
-    ]
-
-
 def _check_owners() -> list[tuple[str, str]]:
     """Every check name with the model whose build it belongs to."""
     out = []
@@ -299,7 +300,7 @@ def _check_owners() -> list[tuple[str, str]]:
         out += [(f"unique_{m}_{key}", m), (f"not_null_{m}_{key}", m)]
     out += [(f"not_null_{m}_{c}", m) for m, c in EXTRA_NOT_NULL]
     out += [(f"relationships_{child}_{column}", child) for child, column, _, _ in RELATIONSHIPS]
-    out += [(name, owner) for name, owner, _ in _business_owners()]
+    out += [(name, BUSINESS_CHECK_OWNERS[name]) for name in BUSINESS_CHECKS]
     return out
 
 
