@@ -129,9 +129,8 @@ def funnel_dropoff_by_landing_page(spark: SparkSession, folder: str) -> DataFram
 
 # data checks
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All 42 checks; the session and order facts, read by several checks with
-    different columns, are computed once."""
-    return quality.quality_report(models(spark, folder).materialize("fct_sessions", "fct_orders"))
+    """All 42 checks, each with its failure count."""
+    return quality.quality_report(models(spark, folder))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,29 +95,6 @@ class ShopModels:
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def materialize(self, *names: str) -> "ShopModels":
-        """Write the named models once as Parquet and read them back.
-
-        Used when several queries of one job read the same expensive model
-        with different columns, which keeps Spark from sharing a shuffle
-        between them.  The tables go to a fresh folder under the session's
-        shared checkpoint root, which also cuts their lineage.
-        """
-        from clickcart.session import new_run_id, work_folder
-
-        spark = self.spark
-        folder = work_folder(spark, "models", new_run_id())
-        for name in names:
-            self.model(name).write.parquet(f"{folder}/{name}")
-            self.__dict__[name] = spark.read.parquet(f"{folder}/{name}")
-        return self
-
-    @property
-    def spark(self) -> SparkSession:
-        if isinstance(self.raw, _LazyRaw):
-            return self.raw._spark
-        return next(iter(self.raw.values())).sparkSession
-
 
 class _LazyRaw(dict):
     """Raw tables read from a folder on first use."""
