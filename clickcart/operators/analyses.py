@@ -20,6 +20,15 @@ from clickcart.functions import (
 )
 
 
+def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df``.
+
+    ``totals`` must be a global aggregate (exactly one row), so broadcasting
+    it is bounded and the join keeps ``df``'s rows one for one.
+    """
+    return df.join(F.broadcast(totals), how="inner")
+
+
 def channel_performance_by_month(fct_sessions: DataFrame) -> DataFrame:
     """Sessions, orders, revenue and conversion by month, source and campaign,
     ranked within each month by conversion and by volume.
@@ -111,10 +120,15 @@ def refund_risk_by_product(fct_order_items: DataFrame, fct_refunds: DataFrame,
     )
     # The mean over all products is a scalar subquery: one partial sum per
     # task, not a window that would gather the whole catalogue in one task.
-    totals = per_product.agg(F.struct(F.sum("_cents").alias("cents"),
-                                      F.count(F.lit(1)).alias("n"))).scalar()
-    total_cents = totals.getField("cents")
-    products = totals.getField("n")
+    # The mean over all products comes from a one-row aggregate attached to
+    # every product row by broadcast: one partial sum per task, no window
+    # gathering the catalogue in one task, and the totals are plain columns
+    # that later filters cannot duplicate.
+    totals = per_product.agg(F.sum("_cents").alias("_all_cents"),
+                             F.count(F.lit(1)).alias("_all_products"))
+    per_product = attach_totals(per_product, totals)
+    total_cents = F.col("_all_cents")
+    products = F.col("_all_products")
     return per_product.select(
         "product_name", "items_sold", "items_refunded", "refund_rate_pct",
         "total_refunded_usd", "total_margin_usd",

@@ -11,6 +11,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickcart.operators.analyses import attach_totals
+
 
 def underinvested_channels(channel_performance: DataFrame, top: int = 3) -> DataFrame:
     """Channel-months among the ``top`` converters of their month whose
@@ -32,15 +34,16 @@ def funnel_leak_opportunity(funnel: DataFrame, fct_sessions: DataFrame,
         .orderBy("pct_retained_from_prior_step", "step_number")
         .limit(1)
     )
-    # Site totals as one scalar subquery over the session fact.
-    totals = fct_sessions.agg(F.struct(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("is_converted_session")).alias("converted"),
-        F.sum("revenue_usd").alias("revenue"),
-    )).scalar()
-    rows = totals.getField("rows").cast("double")
-    converted = totals.getField("converted").cast("double")
-    revenue = totals.getField("revenue").cast("double")
+    # Site totals: a one-row aggregate attached by broadcast.
+    totals = fct_sessions.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("is_converted_session")).alias("_converted"),
+        F.sum("revenue_usd").alias("_revenue"),
+    )
+    worst = attach_totals(worst, totals)
+    rows = F.col("_rows").cast("double")
+    converted = F.col("_converted").cast("double")
+    revenue = F.col("_revenue").cast("double")
     lost = (F.col("sessions_prior_step") - F.col("sessions_reaching_step")).cast("long")
     site_rate = F.try_divide(converted, rows)
     aov = F.try_divide(revenue, converted)

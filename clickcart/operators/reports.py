@@ -236,12 +236,16 @@ def session_revenue_reconciliation(fct_sessions: DataFrame, fct_orders: DataFram
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum("price_usd"), zero).cast("decimal(20,2)").alias("revenue"))).scalar()
     order_revenue = F.coalesce(F.sum("price_usd"), zero).cast("decimal(20,2)")
-    return fct_orders.agg(order_revenue.alias("order_revenue_usd")).select(
-        session_revenue.alias("session_revenue_usd"),
+    # Each subquery is bound to one column so it runs once.
+    base = fct_orders.agg(order_revenue.alias("order_revenue_usd")).select(
+        session_revenue.alias("session_revenue_usd"), "order_revenue_usd",
+        orphan_totals.alias("_orphans"))
+    return base.select(
+        "session_revenue_usd",
         "order_revenue_usd",
-        orphan_totals.getField("n").alias("orphan_orders"),
-        orphan_totals.getField("revenue").alias("orphan_revenue_usd"),
-        (F.col("order_revenue_usd") - orphan_totals.getField("revenue") - session_revenue)
+        F.col("_orphans.n").alias("orphan_orders"),
+        F.col("_orphans.revenue").alias("orphan_revenue_usd"),
+        (F.col("order_revenue_usd") - F.col("_orphans.revenue") - F.col("session_revenue_usd"))
         .alias("difference_usd"),
     )
 

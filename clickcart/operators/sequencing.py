@@ -14,11 +14,15 @@ groups into ordered chunks first:
    with no split point stays one chunk.  The split points are broadcast:
    their size is bounded by construction.
 3. Number, count and look ahead inside ``(group, chunk)``; this is the only
-   shuffle of the data, and no chunk is much larger than ``rows_per_chunk``.
-4. For the few groups that were split, add up chunk sizes into offsets and
-   carry each chunk's first value back to the end of the chunk before it.
-   That table has at most one row per split point and group, so it is
-   broadcast back as well.
+   shuffle of the full rows, and no chunk is much larger than ``rows_per_chunk``.
+4. For the few groups that were split, count each chunk and find its first
+   value with an aggregate combined map-side, add chunk sizes up into
+   offsets and carry each chunk's first value back to the end of the chunk
+   before it.  That table has at most one row per split point and group, so
+   it is broadcast back as well.
+
+The split points and offsets are small tables written once to the shared
+checkpoint folder, so the sample is drawn once and every use agrees.
 
 When the input is smaller than one chunk nothing can be hot, the sampling
 pass is skipped and the plain window is used.
@@ -80,7 +84,7 @@ def sequence_within(
             .withColumn(following, F.lead(value).over(ordered))
         )
 
-    points = _split_points(df, group, order, rows_per_chunk, total_rows)
+    points = _written(_split_points(df, group, order, rows_per_chunk, total_rows), "split_points")
     row_key: Column = F.struct(*[F.col(c) for c in order])
     chunk = F.when(F.col("_points").isNull(), F.lit(0)).otherwise(
         F.size(F.filter("_points", lambda p: p <= row_key))
@@ -98,22 +102,25 @@ def sequence_within(
         .withColumn("_lnext", F.lead(value).over(in_chunk_ordered))
     )
 
+    # Size and first value of each chunk of a split group, from an aggregate
+    # combined map-side (one row per chunk and task), not from the windowed
+    # shuffle above; at most one row per split point and group.
     split_groups = points.select(F.col("_g").alias("_sg"))
     heads = (
-        local.join(F.broadcast(split_groups), local[group].eqNullSafe(split_groups["_sg"]), "left_semi")
-        .where(F.col("_lrn") == 1)
-        .select(F.col(group).alias("_sg"), F.col("_chunk").alias("_sc"), "_lcnt",
-                F.col(value).alias("_first"))
+        chunked.join(F.broadcast(split_groups), chunked[group].eqNullSafe(split_groups["_sg"]),
+                     "left_semi")
+        .groupBy(F.col(group).alias("_sg"), F.col("_chunk").alias("_sc"))
+        .agg(F.count(F.lit(1)).alias("_ccnt"), F.min_by(value, row_key).alias("_first"))
     )
     along = Window.partitionBy("_sg").orderBy("_sc")
-    offsets = heads.select(
+    offsets = _written(heads.select(
         "_sg", "_sc",
         F.coalesce(
-            F.sum("_lcnt").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("_ccnt").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
-        F.sum("_lcnt").over(Window.partitionBy("_sg")).alias("_gtotal"),
+        F.sum("_ccnt").over(Window.partitionBy("_sg")).alias("_gtotal"),
         F.lead("_first").over(along).alias("_cnext"),
-    )
+    ), "chunk_offsets")
     joined = local.join(
         F.broadcast(offsets),
         local[group].eqNullSafe(offsets["_sg"]) & (local["_chunk"] == offsets["_sc"]),
@@ -128,6 +135,17 @@ def sequence_within(
     )
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a small helper table once to the shared checkpoint folder and
+    read it back, so it is computed once however often the plan uses it."""
+    from clickcart.session import new_run_id, work_folder
+
+    spark = df.sparkSession
+    path = work_folder(spark, "sequencing", new_run_id(), name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def sequence_pageviews(stage_pageviews: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
     """Each session's pageviews numbered by (created_at, website_pageview_id),
     with the session's total, the next URL and landing and exit flags."""
