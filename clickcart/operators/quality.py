@@ -82,6 +82,22 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_key: st
     )
 
 
+def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """One row, ``violations``: child rows whose non-NULL ``column`` matches no
+    parent key.  Child keys are counted first, combined map-side, so a key
+    shared by a large share of rows reaches the anti join as one row per task."""
+    keys = parent.select(F.col(parent_key).alias("_parent_key"))
+    per_value = (
+        child.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    return (
+        per_value.join(keys, F.col("_value") == F.col("_parent_key"), "left_anti")
+        .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("violations"))
+    )
+
+
 # business rules
 def check_one_primary_item(fct_order_items: DataFrame) -> DataFrame:
     """Orders whose count of primary items is not one.  Only primary items are
@@ -220,6 +236,33 @@ def check_relationship(models, only: set[str] | None = None) -> DataFrame:
     return children.join(parents, matched, "left_anti")
 
 
+def relationship_failures(models, only: set[str] | None = None) -> DataFrame | None:
+    """(check_name, failures) for the relationship checks.
+
+    Child keys of every relationship are counted per value first (combined
+    map-side), then one anti join against the tagged parent keys finds the
+    values without parent and sums their rows.
+    """
+    relationships = [r for r in RELATIONSHIPS if only is None or r[0] in only]
+    if not relationships:
+        return None
+    values = _union([
+        models.model(child).where(F.col(column).isNotNull()).select(
+            F.lit(f"relationships_{child}_{column}").alias("check_name"),
+            F.col(column).cast("long").alias("_value"))
+        for child, column, _, _ in relationships
+    ]).groupBy("check_name", "_value").agg(F.count(F.lit(1)).alias("_rows"))
+    parents = _union([
+        models.model(parent).select(
+            F.lit(f"relationships_{child}_{column}").alias("_check"),
+            F.col(key).cast("long").alias("_key"))
+        for child, column, parent, key in relationships
+    ])
+    matched = (values["check_name"] == parents["_check"]) & (values["_value"] == parents["_key"])
+    return values.join(parents, matched, "left_anti").groupBy("check_name").agg(
+        F.sum("_rows").cast("long").alias("failures"))
+
+
 def check_names() -> list[str]:
     """The 42 checks of the report, in report order."""
     names = []
@@ -272,9 +315,9 @@ def quality_report(models, only_models: set[str] | None = None) -> DataFrame:
         counted(check_unique(models, only_models), "unique_"),
         counted(check_not_null(models, only_models), "not_null_"),
     ]
-    relationships = check_relationship(models, only_models)
+    relationships = relationship_failures(models, only_models)
     if relationships is not None:
-        parts.append(counted(relationships, "relationships_"))
+        parts.append(relationships)
     for name in BUSINESS_CHECKS:
         if only_models is None or BUSINESS_CHECK_OWNERS[name] in only_models:
             parts.append(business_check(models, name).agg(F.count(F.lit(1)).alias("failures"))
@@ -341,8 +384,7 @@ def check_source_constraints(raw: dict[str, DataFrame]) -> DataFrame:
                     "_c.column_name", "_c.violations")
             )
     for child, column, parent in SOURCE_FOREIGN_KEYS:
-        orphans = orphan_rows(raw[child], column, raw[parent], primary_key(parent))
-        frames.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+        frames.append(orphan_count(raw[child], column, raw[parent], primary_key(parent)).select(
             F.lit(child).alias("table_name"), F.lit("foreign_key").alias("constraint_type"),
             F.lit(column).alias("column_name"), "violations"))
     return _union(frames)
