@@ -146,9 +146,7 @@ def funnel_dropoff_by_landing_page(stage_pageviews: DataFrame, funnel_steps: Dat
              F.max(step).alias("top_step"))
         .where(F.col("top_step").isNotNull())
     )
-    return reach_from_tops(tops, funnel_steps, by=["landing_page"]).orderBy(
-        "landing_page", "step_number"
-    )
+    return reach_from_tops(tops, funnel_steps, by=["landing_page"])
 
 
 # Reference SQL (DuckDB) for the funnel, as common table expressions over

@@ -324,14 +324,12 @@ def quality_report(models, only_models: set[str] | None = None) -> DataFrame:
                          .select(F.lit(name).alias("check_name"), "failures"))
     counts = _union(parts)
     names = [n for n, owner in _check_owners() if only_models is None or owner in only_models]
-    catalog = counts.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)],
-                                                  "check_name string, _order int")
+    catalog = counts.sparkSession.createDataFrame([(n,) for n in names], "check_name string")
     return (
         catalog.join(F.broadcast(counts.groupBy("check_name").agg(F.sum("failures").alias("failures"))),
                      "check_name", "left")
-        .select("check_name", F.coalesce("failures", F.lit(0)).cast("long").alias("failures"), "_order")
-        .select("check_name", "failures", (F.col("failures") == 0).alias("passed"), "_order")
-        .orderBy("_order").drop("_order")
+        .select("check_name", F.coalesce("failures", F.lit(0)).cast("long").alias("failures"))
+        .select("check_name", "failures", (F.col("failures") == 0).alias("passed"))
     )
 
 

@@ -115,7 +115,7 @@ def monthly_revenue_summary(stage_orders: DataFrame, stage_refunds: DataFrame) -
         F.coalesce("refunds", zero.cast("long")).alias("refunds"),
         refunded.alias("refunded_usd"),
         (revenue - refunded).alias("net_revenue_usd"),
-    ).orderBy("revenue_month")
+    )
 
 
 def product_monthly_sales(fct_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def repeat_purchase_intervals(sequence_user_orders: DataFrame) -> DataFrame:
         F.when(F.col("with_next_order") > 0,
                div_round_half_away(F.col("_days") * 10, F.col("with_next_order")) / F.lit(10.0))
         .alias("avg_days_to_next_order"),
-    ).orderBy("user_order_sequence")
+    )
 
 
 def top_sessions_by_pageviews(stage_pageviews: DataFrame, k: int = 20) -> DataFrame:
@@ -221,7 +221,7 @@ def order_size_distribution(stage_orders: DataFrame, stage_order_items: DataFram
         "item_count", "orders", "mismatched_orders",
         round_half_away(F.col("_revenue").cast("double") / F.col("orders").cast("double"))
         .alias("avg_order_value_usd"),
-    ).orderBy("item_count")
+    )
 
 
 def session_revenue_reconciliation(fct_sessions: DataFrame, fct_orders: DataFrame) -> DataFrame:
