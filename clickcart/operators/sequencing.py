@@ -40,6 +40,32 @@ DEFAULT_ROWS_PER_CHUNK = 4_000_000
 SAMPLE_ROWS_PER_CHUNK = 16
 
 
+# Halving steps of the split-point search; enough for 2**32 points.
+SEARCH_STEPS = 32
+
+
+def points_at_or_below(points: Column, key: Column) -> Column:
+    """How many entries of the ascending array ``points`` are <= ``key``.
+
+    A binary search written with the ``aggregate`` higher-order function:
+    the state (lo, hi) brackets the answer and each of ``SEARCH_STEPS``
+    steps halves the bracket, so a row costs a few dozen comparisons however
+    many split points its group has.
+    """
+    def step(acc, _):
+        lo, hi = acc.getField("lo"), acc.getField("hi")
+        mid = ((lo + hi + 1) / 2).cast("int")
+        return (
+            F.when(lo >= hi, acc)
+            .when(F.element_at(points, mid) <= key,
+                  F.struct(mid.alias("lo"), hi.alias("hi")))
+            .otherwise(F.struct(lo.alias("lo"), (mid - 1).alias("hi")))
+        )
+
+    start = F.struct(F.lit(0).alias("lo"), F.size(points).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SEARCH_STEPS)), start, step).getField("lo")
+
+
 def _split_points(df: DataFrame, group: str, order: list[str], rows_per_chunk: int,
                   total_rows: int) -> DataFrame:
     chunks = math.ceil(total_rows / rows_per_chunk)
@@ -87,7 +113,7 @@ def sequence_within(
     points = _written(_split_points(df, group, order, rows_per_chunk, total_rows), "split_points")
     row_key: Column = F.struct(*[F.col(c) for c in order])
     chunk = F.when(F.col("_points").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_points", lambda p: p <= row_key))
+        points_at_or_below(F.col("_points"), row_key)
     )
     chunked = (
         df.join(F.broadcast(points), df[group].eqNullSafe(points["_g"]), "left")

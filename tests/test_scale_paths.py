@@ -67,3 +67,18 @@ def test_session_fact_plan_has_one_pageview_scan_and_no_python(spark, small):
 def test_pageview_scan_reads_only_needed_columns(spark, small):
     plan = jobs.funnel_dropoff(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<website_session_id:bigint,pageview_url:string>" in plan
+
+
+def test_split_point_search_matches_counting(spark):
+    import random
+
+    from clickcart.operators.sequencing import points_at_or_below
+
+    rng = random.Random(3)
+    rows = []
+    for n in [0, 1, 2, 3, 7, 100, 1000]:
+        points = sorted(rng.sample(range(5000), n))
+        for key in [-1, 0, 2500, 4999, 5000] + points[:3] + [rng.randrange(-5, 5005) for _ in range(20)]:
+            rows.append((points, key, sum(p <= key for p in points)))
+    df = spark.createDataFrame(rows, "points array<long>, key long, want int")
+    assert df.where(points_at_or_below(F.col("points"), F.col("key")) != F.col("want")).count() == 0
