@@ -95,6 +95,19 @@ class ShopModels:
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def register_views(self, layers=("staging", "intermediate", "mart")) -> list[str]:
+        """Register the models of the given layers as temporary views named
+        after them, so they can be queried with ``spark.sql``.  Views are lazy:
+        nothing runs until a query reads them."""
+        names = {"staging": STAGING_MODELS, "intermediate": INTERMEDIATE_MODELS,
+                 "mart": MART_MODELS}
+        registered = []
+        for layer in layers:
+            for name in names[layer]:
+                self.model(name).createOrReplaceTempView(name)
+                registered.append(name)
+        return registered
+
 
 class _LazyRaw(dict):
     """Raw tables read from a folder on first use."""

@@ -8,16 +8,14 @@ from pyspark.sql import types as T
 from clickcart.schemas import ALL_SCHEMAS
 from clickcart.sources.tables import table_path
 
-# A marker no source value uses, so that a quoted empty CSV field stays ''
-# while an unquoted empty field is NULL.
-_NULL_SENTINEL = "\u0000NULL\u0000"
-
-
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV with a header, by column position, with the given schema.
 
     Values that do not fit the schema fail the read (FAILFAST) instead of
-    turning into NULLs.  Doubled quotes inside quoted fields are quotes.
+    turning into NULLs.  Doubled quotes inside quoted fields are quotes, an
+    unquoted empty field is NULL and a quoted empty field is ''.  Blanks
+    around values are kept.  Records are one line each, which keeps large
+    files splittable across tasks.
     """
     return (
         spark.read.schema(schema)

@@ -149,3 +149,28 @@ def test_cross_sell_null_row_counts_orders_without_cross_sells(spark):
     out = sorted(rows(reports.cross_sell_attach_rates(ShopModels(raw).fct_order_items)),
                  key=lambda r: (r[1] is None, r[1] or 0))
     assert out == [(5, 6, 2, 1, 50.0), (5, None, 2, 1, 50.0)]
+
+
+def test_leak_value_with_a_target_retention(spark):
+    from clickcart.operators import impact
+
+    funnel_rows = spark.createDataFrame(
+        [(1, "home", 100, None, None), (2, "product", 60, 100, 60.0), (3, "cart", 30, 60, 50.0)],
+        "step_number int, step_name string, sessions_reaching_step long, "
+        "sessions_prior_step long, pct_retained_from_prior_step double")
+    raw = raw_tables(spark, website_sessions=[session(i) for i in range(1, 11)],
+                     shop_orders=[order(1, 1, 30), order(2, 2, 50)])
+    fct = ShopModels(raw).fct_sessions
+    row = impact.funnel_leak_opportunity(funnel_rows, fct, target_pct=60).collect()[0]
+    assert (row.step_number, row.lost_sessions) == (3, 30)
+    assert row.site_conversion_rate == 0.2 and row.avg_order_value_usd == 40.0
+    assert abs(row.lost_revenue_usd - 240.0) < 1e-9
+    assert abs(row.extra_orders - (60 - 50) / 100 * 60 * (2 / 30)) < 1e-12
+    assert impact.funnel_leak_opportunity(funnel_rows, fct).collect()[0].extra_orders is None
+
+
+def test_model_views_answer_sql(spark, small):
+    models = ShopModels.from_folder(spark, small)
+    assert "fct_sessions" in models.register_views()
+    via_sql = spark.sql("SELECT count(*) FROM fct_sessions WHERE is_converted_session").collect()[0][0]
+    assert via_sql == models.fct_sessions.where("is_converted_session").count()

@@ -57,3 +57,24 @@ def test_load_audit_counts_every_row(spark, data_root):
     counts = dict(map(tuple, jobs.load_audit(spark, folder).collect()))
     assert len(counts) == 7
     assert counts["website_pageviews"] == spark.read.parquet(f"{folder}/website_pageviews.parquet").count()
+
+
+def test_csv_snapshot_equals_the_parquet_tables(spark, small):
+    from clickcart.schemas import SOURCE_SCHEMAS
+
+    landing = tempfile.mkdtemp(prefix="csv-landing-")
+    for name in SOURCE_SCHEMAS:
+        (read_source(spark, small, name).coalesce(1).write
+         .option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+         .csv(f"{landing}/{name}.csv"))
+    root = tempfile.mkdtemp(prefix="csv-raw-")
+    counts = dict(map(tuple, snapshot.raw_snapshot_load(spark, landing, root, fmt="csv").collect()))
+    run = storage.latest_run(spark, root)
+    for name in SOURCE_SCHEMAS:
+        source = read_source(spark, small, name)
+        loaded = spark.read.parquet(f"{run}/{name}")
+        assert counts[name] == source.count()
+        assert [f.dataType for f in loaded.schema] == [f.dataType for f in source.schema]
+        assert loaded.exceptAll(source).count() == 0 and source.exceptAll(loaded).count() == 0
