@@ -17,6 +17,31 @@ from clickcart.functions import pct
 # A funnel definition larger than this is not a lookup any more.
 MAX_LOOKUP_ROWS = 1000
 
+# The shop's purchase funnel: (step_number, step_name, url_pattern), one row
+# per URL prefix; step 2 has two prefixes.
+DEFAULT_FUNNEL_STEPS = [
+    (1, "home_or_lander", "/"),
+    (2, "product_page", "/products"),
+    (2, "product_page", "/the-"),
+    (3, "cart", "/cart"),
+    (4, "shipping", "/shipping"),
+    (5, "billing", "/billing"),
+    (6, "thank_you", "/thank-you"),
+]
+
+
+def funnel_steps(spark, path: str | None = None) -> DataFrame:
+    """The funnel lookup from a CSV or Parquet file, or the default one."""
+    from clickcart.schemas import FUNNEL_STEPS
+
+    if path is None:
+        return spark.createDataFrame(DEFAULT_FUNNEL_STEPS, FUNNEL_STEPS)
+    if path.endswith(".csv"):
+        from clickcart.sources.files import load_csv
+
+        return load_csv(spark, path, FUNNEL_STEPS)
+    return spark.read.schema(FUNNEL_STEPS).parquet(path)
+
 
 def funnel_lookup(funnel_steps: DataFrame) -> list[tuple[int, str, str]]:
     """The distinct (step_number, step_name, url_pattern) rows of the lookup."""

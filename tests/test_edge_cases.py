@@ -174,3 +174,11 @@ def test_model_views_answer_sql(spark, small):
     assert "fct_sessions" in models.register_views()
     via_sql = spark.sql("SELECT count(*) FROM fct_sessions WHERE is_converted_session").collect()[0][0]
     assert via_sql == models.fct_sessions.where("is_converted_session").count()
+
+
+def test_default_funnel_lookup_matches_the_given_one(spark, small):
+    from clickcart.sources.tables import read_source
+
+    given = sorted(map(tuple, read_source(spark, small, "funnel_steps").collect()))
+    assert sorted(map(tuple, funnel.funnel_steps(spark).collect())) == given
+    assert sorted(map(tuple, funnel.funnel_steps(spark, f"{small}/funnel_steps.parquet").collect())) == given
