@@ -54,6 +54,9 @@ def apply_session_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
@@ -63,17 +66,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     error, because a machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None)
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="clickcart-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="clickcart-ckpt-")
+        sc.setCheckpointDir(folder)
+        _LOCAL_ROOTS[app] = folder
+    return _LOCAL_ROOTS[app]
 
 
 def work_folder(spark: SparkSession, *parts: str) -> str:
