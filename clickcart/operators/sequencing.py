@@ -40,17 +40,18 @@ DEFAULT_ROWS_PER_CHUNK = 4_000_000
 SAMPLE_ROWS_PER_CHUNK = 16
 
 
-# Halving steps of the split-point search; enough for 2**32 points.
-SEARCH_STEPS = 32
+def search_steps(longest: int) -> int:
+    """Halving steps that settle a search over at most ``longest`` entries."""
+    return max(1, int(longest).bit_length())
 
 
-def points_at_or_below(points: Column, key: Column) -> Column:
+def points_at_or_below(points: Column, key: Column, steps: int = 32) -> Column:
     """How many entries of the ascending array ``points`` are <= ``key``.
 
     A binary search written with the ``aggregate`` higher-order function:
-    the state (lo, hi) brackets the answer and each of ``SEARCH_STEPS``
-    steps halves the bracket, so a row costs a few dozen comparisons however
-    many split points its group has.
+    the state (lo, hi) brackets the answer and each of ``steps`` steps halves
+    the bracket, so ``search_steps(n)`` steps settle an array of ``n``
+    entries and a row costs a few comparisons however hot its group.
     """
     def step(acc, _):
         lo, hi = acc.getField("lo"), acc.getField("hi")
@@ -63,7 +64,7 @@ def points_at_or_below(points: Column, key: Column) -> Column:
         )
 
     start = F.struct(F.lit(0).alias("lo"), F.size(points).alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SEARCH_STEPS)), start, step).getField("lo")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(int(steps))), start, step).getField("lo")
 
 
 def _split_points(df: DataFrame, group: str, order: list[str], rows_per_chunk: int,
@@ -111,9 +112,12 @@ def sequence_within(
         )
 
     points = _written(_split_points(df, group, order, rows_per_chunk, total_rows), "split_points")
+    # The split-point table is small (about one row per chunk); its longest
+    # array fixes how many search steps a row needs.
+    longest = points.agg(F.max(F.size("_points"))).first()[0] or 0
     row_key: Column = F.struct(*[F.col(c) for c in order])
     chunk = F.when(F.col("_points").isNull(), F.lit(0)).otherwise(
-        points_at_or_below(F.col("_points"), row_key)
+        points_at_or_below(F.col("_points"), row_key, search_steps(longest))
     )
     chunked = (
         df.join(F.broadcast(points), df[group].eqNullSafe(points["_g"]), "left")

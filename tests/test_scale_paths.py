@@ -72,7 +72,7 @@ def test_pageview_scan_reads_only_needed_columns(spark, small):
 def test_split_point_search_matches_counting(spark):
     import random
 
-    from clickcart.operators.sequencing import points_at_or_below
+    from clickcart.operators.sequencing import points_at_or_below, search_steps
 
     rng = random.Random(3)
     rows = []
@@ -82,3 +82,6 @@ def test_split_point_search_matches_counting(spark):
             rows.append((points, key, sum(p <= key for p in points)))
     df = spark.createDataFrame(rows, "points array<long>, key long, want int")
     assert df.where(points_at_or_below(F.col("points"), F.col("key")) != F.col("want")).count() == 0
+    tight = points_at_or_below(F.col("points"), F.col("key"), search_steps(1000))
+    assert df.where(tight != F.col("want")).count() == 0
+    assert [search_steps(n) for n in (0, 1, 2, 3, 4, 1000)] == [1, 1, 2, 2, 3, 10]
