@@ -2,7 +2,9 @@
 
 Each applied batch produces a new version of the stored state in its own
 folder, ``<root>/versions/<batch>-<attempt>``, committed by a marker only
-after every table of the version is written.  A batch is applied only when
+after every table of the version is written.  The state tables are written
+first and read back, so the fact rows are rebuilt from the written state
+rather than by recomputing the merge.  A batch is applied only when
 it is the one after the newest committed version, so a batch counts exactly
 once even when the job stops midway and is run again: an uncommitted
 attempt is ignored and the batch is redone in a fresh folder.
@@ -55,10 +57,17 @@ class VersionedState:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(f"{done[-1][1]}/{name}")
 
-    def commit(self, batch: int, tables: dict[str, DataFrame]) -> None:
-        folder = f"{self.root}/versions/{batch:06d}-{new_run_id()}"
-        for name, df in tables.items():
-            df.write.parquet(f"{folder}/{name}")
+    def begin(self, batch: int) -> str:
+        """A fresh, not yet visible folder for the version of ``batch``."""
+        return f"{self.root}/versions/{batch:06d}-{new_run_id()}"
+
+    def write(self, folder: str, name: str, df: DataFrame) -> DataFrame:
+        """Write one table of a version and return it read back, so later
+        tables of the same version build on the written rows."""
+        df.write.parquet(f"{folder}/{name}")
+        return self.spark.read.parquet(f"{folder}/{name}")
+
+    def commit(self, folder: str, batch: int) -> None:
         storage.commit_run(self.spark, folder, str(batch))
 
 
@@ -102,12 +111,13 @@ def apply_session_batch(spark: SparkSession, root: str, batch: int, sessions: Da
     prev = _empty_session_state(spark) if last < 0 else {
         n: state.table(n) for n in ("sessions", "pages", "orders", "fct_sessions")}
 
+    folder = state.begin(batch)
     new_sessions = staging.stage_sessions(sessions)
     new_views = staging.stage_pageviews(pageviews)
     new_orders = staging.stage_orders(orders)
-    all_sessions = prev["sessions"].unionByName(new_sessions)
-    all_pages = _merge_summaries(prev["pages"], _page_summary(new_views))
-    all_orders = prev["orders"].unionByName(new_orders)
+    all_sessions = state.write(folder, "sessions", prev["sessions"].unionByName(new_sessions))
+    all_pages = state.write(folder, "pages", _merge_summaries(prev["pages"], _page_summary(new_views)))
+    all_orders = state.write(folder, "orders", prev["orders"].unionByName(new_orders))
 
     affected = (
         new_sessions.select("website_session_id")
@@ -133,12 +143,8 @@ def apply_session_batch(spark: SparkSession, root: str, batch: int, sessions: Da
             "order_id", "revenue_usd", F.col("order_id").isNotNull().alias("is_converted_session"))
     )
     kept = prev["fct_sessions"].join(affected, "website_session_id", "left_anti")
-    state.commit(batch, {
-        "sessions": all_sessions,
-        "pages": all_pages,
-        "orders": all_orders,
-        "fct_sessions": kept.unionByName(rebuilt).select(*FCT_SESSIONS_COLUMNS),
-    })
+    state.write(folder, "fct_sessions", kept.unionByName(rebuilt).select(*FCT_SESSIONS_COLUMNS))
+    state.commit(folder, batch)
     return True
 
 
@@ -164,10 +170,11 @@ def apply_order_batch(spark: SparkSession, root: str, batch: int, orders: DataFr
     prev = _empty_order_state(spark, products) if last < 0 else {
         n: state.table(n) for n in ("sessions", "orders", "fct_orders")}
 
+    folder = state.begin(batch)
     new_sessions = staging.stage_sessions(sessions)
     new_orders = staging.stage_orders(orders)
-    all_sessions = prev["sessions"].unionByName(new_sessions)
-    all_orders = prev["orders"].unionByName(new_orders)
+    all_sessions = state.write(folder, "sessions", prev["sessions"].unionByName(new_sessions))
+    all_orders = state.write(folder, "orders", prev["orders"].unionByName(new_orders))
     arrived = new_sessions.select("website_session_id")
     affected = (
         new_orders.select("order_id")
@@ -178,9 +185,6 @@ def apply_order_batch(spark: SparkSession, root: str, batch: int, orders: DataFr
         all_orders.join(affected, "order_id", "left_semi"), all_sessions,
         staging.stage_products(products))
     kept = prev["fct_orders"].join(affected, "order_id", "left_anti")
-    state.commit(batch, {
-        "sessions": all_sessions,
-        "orders": all_orders,
-        "fct_orders": kept.unionByName(rebuilt),
-    })
+    state.write(folder, "fct_orders", kept.unionByName(rebuilt))
+    state.commit(folder, batch)
     return True
