@@ -263,17 +263,6 @@ def relationship_failures(models, only: set[str] | None = None) -> DataFrame | N
         F.sum("_rows").cast("long").alias("failures"))
 
 
-def check_names() -> list[str]:
-    """The 42 checks of the report, in report order."""
-    names = []
-    for m in CHECKED_MODELS:
-        key = _MODEL_KEYS[m]
-        names += [f"unique_{m}_{key}", f"not_null_{m}_{key}"]
-    names += [f"not_null_{m}_{c}" for m, c in EXTRA_NOT_NULL]
-    names += [f"relationships_{child}_{column}" for child, column, _, _ in RELATIONSHIPS]
-    return names + BUSINESS_CHECKS
-
-
 _MODEL_KEYS = {
     "stage_sessions": "website_session_id", "stage_pageviews": "website_pageview_id",
     "stage_products": "product_id", "stage_orders": "order_id",

@@ -1,12 +1,12 @@
 """Spark session settings and shared storage locations.
 
-The settings below matter for correctness (UTC session zone, ANSI mode) and
-for scale (adaptive execution, size-checked broadcasts, skew handling).
+The settings below matter for correctness (a fixed session zone, zone-less
+timestamps read as such) and for scale (adaptive execution, size-checked
+broadcasts, skew handling, partition sizes, stream state off the heap).
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,16 +47,6 @@ def build_session(master: str | None = None, app_name: str = "clickcart",
     return spark
 
 
-def apply_session_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
-    for key, value in DEFAULT_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
-_LOCAL_ROOTS: dict[str, str] = {}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
@@ -94,6 +84,3 @@ def new_run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
-def env_or_none(name: str | None) -> str | None:
-    return os.environ.get(name) if name else None
-

@@ -1,5 +1,5 @@
 """Reading the shop's source tables from files or a database, and snapshotting them."""
 
-from clickcart.sources.tables import ShopTables, read_source, read_sources
+from clickcart.sources.tables import read_source, read_sources
 
-__all__ = ["ShopTables", "read_source", "read_sources"]
+__all__ = ["read_source", "read_sources"]

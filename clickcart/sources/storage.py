@@ -39,22 +39,6 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
-    fs, p = _fs_and_path(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):

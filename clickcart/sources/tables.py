@@ -8,8 +8,6 @@ pushdown still apply to every downstream query.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcart.schemas import ALL_SCHEMAS
@@ -28,16 +26,3 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_sources(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
     return {n: read_source(spark, folder, n) for n in (names or ALL_SCHEMAS)}
-
-
-@dataclass
-class ShopTables:
-    """Lazy handles on the seven input tables of one folder."""
-
-    spark: SparkSession
-    folder: str
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in ALL_SCHEMAS:
-            return read_source(self.spark, self.folder, name)
-        raise AttributeError(name)

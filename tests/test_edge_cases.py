@@ -182,3 +182,19 @@ def test_default_funnel_lookup_matches_the_given_one(spark, small):
     given = sorted(map(tuple, read_source(spark, small, "funnel_steps").collect()))
     assert sorted(map(tuple, funnel.funnel_steps(spark).collect())) == given
     assert sorted(map(tuple, funnel.funnel_steps(spark, f"{small}/funnel_steps.parquet").collect())) == given
+
+
+def test_single_table_checks(spark):
+    raw = raw_tables(
+        spark,
+        website_sessions=[session(1), session(2)],
+        website_pageviews=[pageview(1, 1, "/a"), pageview(1, 1, "/a"), pageview(2, 9, "/b"),
+                           pageview(3, None, "/c")],
+    )
+    m = ShopModels(raw)
+    assert rows(quality.duplicate_keys(m.stage_pageviews, "website_pageview_id")) == [(1, 2)]
+    assert rows(quality.null_rows(m.stage_pageviews, "website_session_id")) == [(3,)]
+    assert rows(quality.orphan_rows(m.stage_pageviews, "website_session_id",
+                                    m.stage_sessions, "website_session_id")) == [(2, 9)]
+    assert rows(quality.orphan_count(m.stage_pageviews, "website_session_id",
+                                     m.stage_sessions, "website_session_id")) == [(1,)]

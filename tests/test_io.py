@@ -78,3 +78,22 @@ def test_csv_snapshot_equals_the_parquet_tables(spark, small):
         assert counts[name] == source.count()
         assert [f.dataType for f in loaded.schema] == [f.dataType for f in source.schema]
         assert loaded.exceptAll(source).count() == 0 and source.exceptAll(loaded).count() == 0
+
+
+def test_warehouse_rerun_publishes_identical_marts(spark, small):
+    from clickcart.plans import warehouse
+    from clickcart.sources.tables import read_sources
+
+    root = tempfile.mkdtemp(prefix="warehouse-test-")
+    raw = read_sources(spark, small)
+    first_log = sorted(map(tuple, warehouse.build_warehouse(spark, raw, root).collect()))
+    first_run = storage.latest_run(spark, root)
+    second_log = sorted(map(tuple, warehouse.build_warehouse(spark, raw, root).collect()))
+    assert first_log == second_log and len(first_log) == 13
+    assert storage.latest_run(spark, root) != first_run
+    for mart in ["dim_products", "fct_sessions", "fct_orders", "fct_order_items", "fct_refunds"]:
+        old = spark.read.parquet(f"{first_run}/{mart}")
+        new = warehouse.published_mart(spark, root, mart)
+        assert old.exceptAll(new).count() == 0 and new.exceptAll(old).count() == 0
+    checks = warehouse.published_checks(spark, root)
+    assert checks.count() == 42
