@@ -99,27 +99,30 @@ def refund_risk_by_product(fct_order_items: DataFrame, fct_refunds: DataFrame,
     unweighted mean rate of all sold products.
 
     Items are paired with every refund row of theirs, so an item refunded
-    twice counts twice.  Equal product names stay separate rows.
+    twice counts twice in items sold, items refunded and margin.  Equal
+    product names stay separate rows.
     """
-    items = fct_order_items.select("order_item_id", "product_id", "margin_usd")
-    refunds = fct_refunds.select(
-        "order_item_id", F.col("order_item_refund_id").alias("_refund_id"), "refund_amount_usd"
-    )
+    # Each item pairs with every refund row of its own, or stands alone.  The
+    # pairs are never built: refunds are counted and summed per item first
+    # (combined map-side), and each item then counts max(1, refunds) times.
+    per_item = fct_refunds.groupBy("order_item_id").agg(
+        F.count(F.lit(1)).alias("_refunds"), F.sum("refund_amount_usd").alias("_refunded"))
+    items = fct_order_items.select("order_item_id", "product_id", "margin_usd").join(
+        per_item, "order_item_id", "left")
+    refunds = F.coalesce(F.col("_refunds"), F.lit(0).cast("long"))
+    pairs = F.greatest(refunds, F.lit(1).cast("long"))
     per_product = (
-        items.join(refunds, "order_item_id", "left")
-        .groupBy("product_id")
+        items.groupBy("product_id")
         .agg(
-            F.count(F.lit(1)).alias("items_sold"),
-            F.count("_refund_id").alias("items_refunded"),
-            F.coalesce(F.sum("refund_amount_usd"), F.lit(0)).alias("total_refunded_usd"),
-            F.sum("margin_usd").alias("total_margin_usd"),
+            F.sum(pairs).alias("items_sold"),
+            F.sum(refunds).alias("items_refunded"),
+            F.coalesce(F.sum("_refunded"), F.lit(0)).cast("decimal(20,2)").alias("total_refunded_usd"),
+            F.sum(F.col("margin_usd") * pairs).cast("decimal(21,2)").alias("total_margin_usd"),
         )
         .join(dim_products.select("product_id", "product_name"), "product_id")
         .withColumn("refund_rate_pct", pct("items_refunded", "items_sold"))
         .withColumn("_cents", to_cents("refund_rate_pct"))
     )
-    # The mean over all products is a scalar subquery: one partial sum per
-    # task, not a window that would gather the whole catalogue in one task.
     # The mean over all products comes from a one-row aggregate attached to
     # every product row by broadcast: one partial sum per task, no window
     # gathering the catalogue in one task, and the totals are plain columns
