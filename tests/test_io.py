@@ -97,3 +97,17 @@ def test_warehouse_rerun_publishes_identical_marts(spark, small):
         assert old.exceptAll(new).count() == 0 and new.exceptAll(old).count() == 0
     checks = warehouse.published_checks(spark, root)
     assert checks.count() == 42
+
+
+def test_quarantine_writes_deduplicated_and_surplus_tables(spark, data_root):
+    from clickcart.operators import dedup
+
+    raw = read_source(spark, f"{data_root}/odd", "website_pageviews")
+    folder = tempfile.mkdtemp(prefix="quarantine-test-")
+    report = dedup.quarantine_pageview_duplicates(raw, f"{folder}/kept", f"{folder}/surplus")
+    kept = spark.read.parquet(f"{folder}/kept")
+    surplus = spark.read.parquet(f"{folder}/surplus")
+    both = kept.unionByName(surplus)
+    assert both.exceptAll(raw).count() == 0 and raw.exceptAll(both).count() == 0
+    assert kept.count() == kept.distinct().count()
+    assert report.agg(F.sum(F.col("copies") - 1)).collect()[0][0] == surplus.count() > 0
