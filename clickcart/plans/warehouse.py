@@ -2,8 +2,9 @@
 
 Models are built layer by layer.  Marts are written as tables in the run's
 folder and every later model and check reads the written copy, so the
-expensive session fact is computed once.  After each model its data checks
-run and their results are written with the run.  The run is committed only
+expensive session fact is computed once.  After each model is built its data
+checks run (on a small thread pool, overlapping the next model's build) and
+their results are written with the run.  The run is committed only
 when every mart and check result is written, so readers never see a mix of
 old and new marts; a rerun publishes a new, identical run.  Failing checks
 are reported, not repaired.
@@ -22,24 +23,40 @@ LAYERS = [("staging", STAGING_MODELS), ("intermediate", INTERMEDIATE_MODELS), ("
 
 
 def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str,
-                    rows_per_chunk: int | None = None) -> DataFrame:
+                    rows_per_chunk: int | None = None, check_threads: int = 4) -> DataFrame:
     """Build all models from ``raw``, publish the marts under ``root`` and
-    return one row per model: model, layer and row_count."""
+    return one row per model: model, layer and row_count.
+
+    Models are built in dependency order on the calling thread.  Each
+    model's checks are submitted to a small thread pool as soon as the model
+    (and so every model it refers to) is built; Spark runs those small jobs
+    alongside the next model's build.  The run is committed after every
+    check result is written.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     run = storage.start_run(root)
     models = ShopModels(raw, rows_per_chunk=rows_per_chunk)
     models.funnel_steps.write.parquet(f"{run}/funnel_steps")
     log = []
-    for layer, names in LAYERS:
-        for name in names:
-            df = models.model(name)
-            if layer == "mart":
-                df.write.parquet(f"{run}/{name}")
-                df = spark.read.parquet(f"{run}/{name}")
-                models.__dict__[name] = df
-            log.append((name, layer, df.count()))
-            if quality_checked(name):
-                quality.quality_report(models, only_models={name}).write.parquet(
-                    f"{run}/checks/{name}")
+
+    def run_checks(name: str) -> None:
+        quality.quality_report(models, only_models={name}).write.parquet(f"{run}/checks/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, check_threads)) as pool:
+        pending = []
+        for layer, names in LAYERS:
+            for name in names:
+                df = models.model(name)
+                if layer == "mart":
+                    df.write.parquet(f"{run}/{name}")
+                    df = spark.read.parquet(f"{run}/{name}")
+                    models.__dict__[name] = df
+                log.append((name, layer, df.count()))
+                if quality_checked(name):
+                    pending.append(pool.submit(run_checks, name))
+        for job in pending:
+            job.result()
     spark.read.parquet(*[f"{run}/checks/{n}" for _, names in LAYERS for n in names
                          if quality_checked(n)]).write.parquet(f"{run}/quality_report")
     spark.createDataFrame(log, "model string, layer string, row_count long") \

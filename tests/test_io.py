@@ -95,8 +95,11 @@ def test_warehouse_rerun_publishes_identical_marts(spark, small):
         old = spark.read.parquet(f"{first_run}/{mart}")
         new = warehouse.published_mart(spark, root, mart)
         assert old.exceptAll(new).count() == 0 and new.exceptAll(old).count() == 0
-    checks = warehouse.published_checks(spark, root)
-    assert checks.count() == 42
+    from clickcart.plans import jobs
+
+    stored = sorted(map(tuple, warehouse.published_checks(spark, root).collect()))
+    assert len(stored) == 42
+    assert stored == sorted(map(tuple, jobs.quality_report(spark, small).collect()))
 
 
 def test_quarantine_writes_deduplicated_and_surplus_tables(spark, data_root):
