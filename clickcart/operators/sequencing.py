@@ -10,9 +10,10 @@ groups into ordered chunks first:
    sorted sample as a split point.  The sample has a fixed number of rows
    per chunk, so the split points are bounded by the number of chunks.
 2. Give each row the number of split points of its group at or below its
-   order key.  That chunk id preserves order inside the group, and a group
-   with no split point stays one chunk.  The split points are broadcast:
-   their size is bounded by construction.
+   order key, found by binary search over the group's sorted points.  That
+   chunk id preserves order inside the group, and a group with no split
+   point stays one chunk.  The split points are broadcast: their size is
+   bounded by construction.
 3. Number, count and look ahead inside ``(group, chunk)``; this is the only
    shuffle of the full rows, and no chunk is much larger than ``rows_per_chunk``.
 4. For the few groups that were split, count each chunk and find its first
