@@ -156,6 +156,27 @@ def refund_adjusted_margin_by_product(fct_order_items: DataFrame, fct_refunds: D
     )
 
 
+def refund_rate_by_sale_month(fct_order_items: DataFrame, fct_refunds: DataFrame,
+                              dim_products: DataFrame) -> DataFrame:
+    """Refund rate per product by the month its items were sold.
+
+    An item counts as refunded when at least one refund row names it,
+    however many; refunds are reduced to one flag per item before the join.
+    """
+    refunded = fct_refunds.select("order_item_id").distinct().withColumn("_refunded", F.lit(True))
+    per_month = (
+        fct_order_items.select("order_item_id", "product_id", "ordered_at")
+        .join(refunded, "order_item_id", "left")
+        .groupBy("product_id", month_start("ordered_at").alias("sales_month"))
+        .agg(F.count(F.lit(1)).alias("items_sold"),
+             F.count("_refunded").alias("items_refunded"))
+    )
+    return per_month.join(dim_products.select("product_id", "product_name"), "product_id", "left").select(
+        "product_id", "sales_month", "product_name", "items_sold", "items_refunded",
+        pct("items_refunded", "items_sold").alias("refund_rate_pct"),
+    )
+
+
 def repeat_purchase_intervals(sequence_user_orders: DataFrame) -> DataFrame:
     """Orders reaching each order number, how many have a next order, and the
     mean calendar days until it (one decimal)."""
@@ -395,6 +416,16 @@ refund_adjusted_margin_by_product AS (
   FROM fct_order_items i LEFT JOIN item_refunds r USING (order_item_id)
   LEFT JOIN dim_products d ON d.product_id = i.product_id
   GROUP BY 1, 2),
+refund_rate_by_sale_month AS (
+  SELECT i.product_id, CAST(date_trunc('month', i.ordered_at) AS TIMESTAMP) AS sales_month,
+         d.product_name, count(*) AS items_sold,
+         count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM fct_refunds r WHERE r.order_item_id = i.order_item_id)) AS items_refunded,
+         round(count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM fct_refunds r WHERE r.order_item_id = i.order_item_id))::DOUBLE
+           / count(*) * 100 * 100) / 100 AS refund_rate_pct
+  FROM fct_order_items i LEFT JOIN dim_products d ON d.product_id = i.product_id
+  GROUP BY 1, 2, 3),
 repeat_purchase_intervals AS (
   SELECT user_order_sequence, count(*) AS orders, count(next_order_at) AS with_next_order,
          CASE WHEN count(next_order_at) > 0 THEN
@@ -493,6 +524,7 @@ TRAFFIC_BY_HOUR_AND_WEEKDAY_SQL = with_reports("SELECT * FROM traffic_by_hour_an
 MONTHLY_REVENUE_SUMMARY_SQL = with_reports("SELECT * FROM monthly_revenue_summary")
 PRODUCT_MONTHLY_SALES_SQL = with_reports("SELECT * FROM product_monthly_sales")
 REFUND_ADJUSTED_MARGIN_BY_PRODUCT_SQL = with_reports("SELECT * FROM refund_adjusted_margin_by_product")
+REFUND_RATE_BY_SALE_MONTH_SQL = with_reports("SELECT * FROM refund_rate_by_sale_month")
 REPEAT_PURCHASE_INTERVALS_SQL = with_reports("SELECT * FROM repeat_purchase_intervals")
 TOP_SESSIONS_BY_PAGEVIEWS_SQL = with_reports("SELECT * FROM top_sessions_by_pageviews")
 REFUND_DELAY_BY_PRODUCT_SQL = with_reports("SELECT * FROM refund_delay_by_product")

@@ -209,6 +209,11 @@ def refund_adjusted_margin_by_product(spark: SparkSession, folder: str) -> DataF
     return reports.refund_adjusted_margin_by_product(m.fct_order_items, m.fct_refunds, m.dim_products)
 
 
+def refund_rate_by_sale_month(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return reports.refund_rate_by_sale_month(m.fct_order_items, m.fct_refunds, m.dim_products)
+
+
 def repeat_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.repeat_purchase_intervals(models(spark, folder).sequence_user_orders)
 
