@@ -295,6 +295,36 @@ def user_activity_summary(stage_sessions: DataFrame, stage_orders: DataFrame) ->
     )
 
 
+def channel_first_touch_ltv(stage_sessions: DataFrame, stage_orders: DataFrame) -> DataFrame:
+    """Customers grouped by the cleaned source and campaign of their first
+    session (by created_at, then id): customers, mean lifetime revenue and
+    mean orders per customer.  Untagged first sessions (NULL source) form
+    their own group; customers without a known session are left out.
+
+    First touch and lifetime values are each one aggregate per customer,
+    combined map-side, so a customer with very many sessions or orders costs
+    one partial row per task.
+    """
+    touch = F.struct(F.col("utm_source").alias("source"), F.col("utm_campaign").alias("campaign"))
+    first = stage_sessions.groupBy("user_id").agg(
+        F.min_by(touch, F.struct("created_at", "website_session_id")).alias("_first"))
+    value = stage_orders.groupBy("user_id").agg(
+        F.sum("price_usd").alias("_revenue"), F.count(F.lit(1)).alias("_orders"))
+    grouped = (
+        value.join(first, "user_id")
+        .groupBy(F.col("_first.source").alias("first_utm_source"),
+                 F.col("_first.campaign").alias("first_utm_campaign"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("_revenue").alias("_revenue"),
+             F.sum("_orders").alias("_orders"))
+    )
+    per_customer = F.col("customers").cast("double")
+    return grouped.select(
+        "first_utm_source", "first_utm_campaign", "customers",
+        round_half_away(F.col("_revenue").cast("double") / per_customer).alias("avg_ltv_revenue_usd"),
+        round_half_away(F.col("_orders").cast("double") / per_customer).alias("avg_orders_per_customer"),
+    )
+
+
 def cross_sell_attach_rates(fct_order_items: DataFrame) -> DataFrame:
     """For orders with exactly one primary item: per primary product, the
     share of its orders that also contain each other product, and the share
@@ -480,6 +510,19 @@ user_activity_summary AS (
          coalesce(o.orders, 0) AS orders, coalesce(o.revenue_usd, 0) AS revenue_usd,
          o.first_order_at
   FROM user_visits v FULL JOIN user_orders o USING (user_id)),
+first_touch AS (
+  SELECT user_id, utm_source, utm_campaign FROM (
+    SELECT user_id, utm_source, utm_campaign,
+           row_number() OVER (PARTITION BY user_id ORDER BY created_at, website_session_id) AS n
+    FROM stage_sessions) WHERE n = 1),
+channel_first_touch_ltv AS (
+  SELECT f.utm_source AS first_utm_source, f.utm_campaign AS first_utm_campaign,
+         count(*) AS customers,
+         round(sum(o.revenue)::DOUBLE / count(*) * 100) / 100 AS avg_ltv_revenue_usd,
+         round(sum(o.orders)::DOUBLE / count(*) * 100) / 100 AS avg_orders_per_customer
+  FROM (SELECT user_id, sum(price_usd) AS revenue, count(*) AS orders FROM stage_orders GROUP BY 1) o
+  JOIN first_touch f USING (user_id)
+  GROUP BY 1, 2),
 single_primary_orders AS (
   SELECT order_id, max(CASE WHEN is_primary_item THEN product_id END) AS primary_product_id
   FROM fct_order_items GROUP BY 1
@@ -531,5 +574,6 @@ REFUND_DELAY_BY_PRODUCT_SQL = with_reports("SELECT * FROM refund_delay_by_produc
 ORDER_SIZE_DISTRIBUTION_SQL = with_reports("SELECT * FROM order_size_distribution")
 SESSION_REVENUE_RECONCILIATION_SQL = with_reports("SELECT * FROM session_revenue_reconciliation")
 USER_ACTIVITY_SUMMARY_SQL = with_reports("SELECT * FROM user_activity_summary")
+CHANNEL_FIRST_TOUCH_LTV_SQL = with_reports("SELECT * FROM channel_first_touch_ltv")
 CROSS_SELL_ATTACH_RATES_SQL = with_reports("SELECT * FROM cross_sell_attach_rates")
 PRODUCT_LAUNCH_RAMP_SQL = with_reports("SELECT * FROM product_launch_ramp")

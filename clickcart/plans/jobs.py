@@ -242,6 +242,11 @@ def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.user_activity_summary(m.stage_sessions, m.stage_orders)
 
 
+def channel_first_touch_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return reports.channel_first_touch_ltv(m.stage_sessions, m.stage_orders)
+
+
 def cross_sell_attach_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cross_sell_attach_rates(models(spark, folder).fct_order_items)
 
