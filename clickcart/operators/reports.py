@@ -325,6 +325,28 @@ def channel_first_touch_ltv(stage_sessions: DataFrame, stage_orders: DataFrame)
     )
 
 
+def session_duration_by_channel(stage_sessions: DataFrame, stage_pageviews: DataFrame) -> DataFrame:
+    """Time from first to last pageview per session, summarised by cleaned
+    source and device: sessions with pageviews, mean and longest duration in
+    seconds.  A single pageview lasts 0 seconds."""
+    spans = (
+        stage_pageviews.where(F.col("website_session_id").isNotNull())
+        .groupBy("website_session_id")
+        .agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"))
+        .select("website_session_id",
+                (F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("_last")).cast("double")
+                 / F.lit(1e6)).alias("_seconds"))
+    )
+    return (
+        stage_sessions.select("website_session_id", "utm_source", "device_type")
+        .join(spans, "website_session_id")
+        .groupBy("utm_source", "device_type")
+        .agg(F.count(F.lit(1)).alias("sessions"),
+             round_half_away(F.avg("_seconds")).alias("avg_duration_seconds"),
+             F.max("_seconds").alias("max_duration_seconds"))
+    )
+
+
 def cross_sell_attach_rates(fct_order_items: DataFrame) -> DataFrame:
     """For orders with exactly one primary item: per primary product, the
     share of its orders that also contain each other product, and the share
@@ -523,6 +545,16 @@ channel_first_touch_ltv AS (
   FROM (SELECT user_id, sum(price_usd) AS revenue, count(*) AS orders FROM stage_orders GROUP BY 1) o
   JOIN first_touch f USING (user_id)
   GROUP BY 1, 2),
+session_spans AS (
+  SELECT website_session_id,
+         (epoch_us(max(created_at)) - epoch_us(min(created_at))) / 1e6 AS seconds
+  FROM stage_pageviews WHERE website_session_id IS NOT NULL GROUP BY 1),
+session_duration_by_channel AS (
+  SELECT s.utm_source, s.device_type, count(*) AS sessions,
+         round(avg(p.seconds) * 100) / 100 AS avg_duration_seconds,
+         max(p.seconds) AS max_duration_seconds
+  FROM stage_sessions s JOIN session_spans p USING (website_session_id)
+  GROUP BY 1, 2),
 single_primary_orders AS (
   SELECT order_id, max(CASE WHEN is_primary_item THEN product_id END) AS primary_product_id
   FROM fct_order_items GROUP BY 1
@@ -575,5 +607,6 @@ ORDER_SIZE_DISTRIBUTION_SQL = with_reports("SELECT * FROM order_size_distributio
 SESSION_REVENUE_RECONCILIATION_SQL = with_reports("SELECT * FROM session_revenue_reconciliation")
 USER_ACTIVITY_SUMMARY_SQL = with_reports("SELECT * FROM user_activity_summary")
 CHANNEL_FIRST_TOUCH_LTV_SQL = with_reports("SELECT * FROM channel_first_touch_ltv")
+SESSION_DURATION_BY_CHANNEL_SQL = with_reports("SELECT * FROM session_duration_by_channel")
 CROSS_SELL_ATTACH_RATES_SQL = with_reports("SELECT * FROM cross_sell_attach_rates")
 PRODUCT_LAUNCH_RAMP_SQL = with_reports("SELECT * FROM product_launch_ramp")

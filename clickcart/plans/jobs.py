@@ -247,6 +247,11 @@ def channel_first_touch_ltv(spark: SparkSession, folder: str) -> DataFrame:
     return reports.channel_first_touch_ltv(m.stage_sessions, m.stage_orders)
 
 
+def session_duration_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return reports.session_duration_by_channel(m.stage_sessions, m.stage_pageviews)
+
+
 def cross_sell_attach_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cross_sell_attach_rates(models(spark, folder).fct_order_items)
 
