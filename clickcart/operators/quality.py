@@ -355,21 +355,19 @@ def check_source_constraints(raw: dict[str, DataFrame]) -> DataFrame:
             F.count_if(F.col(key).isNull()).alias("_key_nulls"),
             *[F.count_if(F.col(c).isNull()).alias(c) for c in columns],
         )
+        constraint_rows = [
+            F.struct(F.lit("primary_key").alias("constraint_type"), F.lit(key).alias("column_name"),
+                     (F.col("_key_nulls") + dup_rows.scalar()).cast("long").alias("violations"))
+        ] + [
+            F.struct(F.lit("not_null").alias("constraint_type"), F.lit(c).alias("column_name"),
+                     F.col(c).cast("long").alias("violations"))
+            for c in columns
+        ]
         frames.append(
-            nulls.select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("constraint_type"),
-                         F.lit(key).alias("column_name"),
-                         (F.col("_key_nulls") + dup_rows.scalar()).cast("long").alias("violations"))
+            nulls.select(F.explode(F.array(*constraint_rows)).alias("_c")).select(
+                F.lit(table).alias("table_name"), "_c.constraint_type", "_c.column_name",
+                "_c.violations")
         )
-        if columns:
-            stacked = F.explode(F.array(*[
-                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("violations"))
-                for c in columns
-            ]))
-            frames.append(
-                nulls.select(stacked.alias("_c")).select(
-                    F.lit(table).alias("table_name"), F.lit("not_null").alias("constraint_type"),
-                    "_c.column_name", "_c.violations")
-            )
     for child, column, parent in SOURCE_FOREIGN_KEYS:
         frames.append(orphan_count(raw[child], column, raw[parent], primary_key(parent)).select(
             F.lit(child).alias("table_name"), F.lit("foreign_key").alias("constraint_type"),
