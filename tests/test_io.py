@@ -114,3 +114,25 @@ def test_quarantine_writes_deduplicated_and_surplus_tables(spark, data_root):
     assert both.exceptAll(raw).count() == 0 and raw.exceptAll(both).count() == 0
     assert kept.count() == kept.distinct().count()
     assert report.agg(F.sum(F.col("copies") - 1)).collect()[0][0] == surplus.count() > 0
+
+
+def test_database_tables_read_in_key_ranges_with_credentials_from_environment(spark, small, monkeypatch):
+    from clickcart.schemas import WEBSITE_PAGEVIEWS
+    from clickcart.session import new_run_id
+    from clickcart.sources.database import connection_properties, read_database_table
+
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    url = f"jdbc:derby:memory:io{new_run_id().replace('-', '')};create=true"
+    # Made-up credentials for the test; the embedded database does not check them,
+    # but it names the default schema after the user, so the table is made by that user.
+    monkeypatch.setenv("TEST_SHOP_USER", "reader")
+    monkeypatch.setenv("TEST_SHOP_PASSWORD", "not-a-real-secret")
+    props = connection_properties("TEST_SHOP_USER", "TEST_SHOP_PASSWORD", driver=driver)
+    assert props["user"] == "reader" and props["password"] == "not-a-real-secret"
+    source = read_source(spark, small, "website_pageviews")
+    source.write.jdbc(url, "website_pageviews", properties=props)
+    loaded = read_database_table(spark, url, "website_pageviews", WEBSITE_PAGEVIEWS, props,
+                                 num_partitions=3)
+    assert loaded.rdd.getNumPartitions() == 3
+    assert [f.dataType for f in loaded.schema] == [f.dataType for f in source.schema]
+    assert loaded.exceptAll(source).count() == 0 and source.exceptAll(loaded).count() == 0
