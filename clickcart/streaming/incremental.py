@@ -13,7 +13,11 @@ A merge touches only the keys a batch affects: their fact rows are
 recomputed from the accumulated state and replace the old rows; every other
 row is carried over unchanged.  The per-session pageview state is a
 mergeable summary (first and last pageview as ``(created_at, id, url)``
-structs and a row count), so pageviews are never re-read.
+structs and a row count), so pageviews are never re-read.  For the session
+fact, the state that only grows (sessions, pageview summaries, orders) is
+stored as each batch's own rows in its version; reads take the union of
+the committed versions, filtered to the affected sessions before any
+aggregation, so only the fact table itself is rewritten per batch.
 """
 
 from __future__ import annotations
@@ -57,6 +61,14 @@ class VersionedState:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(f"{done[-1][1]}/{name}")
 
+    def deltas(self, name: str, schema) -> DataFrame:
+        """The union of table ``name`` over every committed version: for
+        append-only state each version stores only its own batch's rows."""
+        folders = [f"{folder}/{name}" for _, folder in self.committed()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def begin(self, batch: int) -> str:
         """A fresh, not yet visible folder for the version of ``batch``."""
         return f"{self.root}/versions/{batch:06d}-{new_run_id()}"
@@ -108,20 +120,24 @@ def apply_session_batch(spark: SparkSession, root: str, batch: int, sessions: Da
         return False
     if batch != last + 1:
         raise ValueError(f"batch {batch} follows {last}; batches must be applied in order")
-    prev = _empty_session_state(spark) if last < 0 else {
-        n: state.table(n) for n in ("sessions", "pages", "orders", "fct_sessions")}
+    empty = _empty_session_state(spark)
+    prev_fct = empty["fct_sessions"] if last < 0 else state.table("fct_sessions")
 
+    # Sessions, per-session pageview summaries and orders only ever grow, so
+    # each version stores just its batch's rows; the fact rows of affected
+    # sessions are rebuilt from all committed rows of those sessions.
     folder = state.begin(batch)
-    new_sessions = staging.stage_sessions(sessions)
+    new_sessions = state.write(folder, "sessions", staging.stage_sessions(sessions))
     new_views = staging.stage_pageviews(pageviews)
-    new_orders = staging.stage_orders(orders)
-    all_sessions = state.write(folder, "sessions", prev["sessions"].unionByName(new_sessions))
-    all_pages = state.write(folder, "pages", _merge_summaries(prev["pages"], _page_summary(new_views)))
-    all_orders = state.write(folder, "orders", prev["orders"].unionByName(new_orders))
+    new_pages = state.write(folder, "pages", _page_summary(new_views))
+    new_orders = state.write(folder, "orders", staging.stage_orders(orders))
+    all_sessions = state.deltas("sessions", empty["sessions"].schema).unionByName(new_sessions)
+    all_pages = _merge_summaries(state.deltas("pages", empty["pages"].schema), new_pages)
+    all_orders = state.deltas("orders", empty["orders"].schema).unionByName(new_orders)
 
     affected = (
         new_sessions.select("website_session_id")
-        .unionByName(new_views.select("website_session_id"))
+        .unionByName(new_pages.select("website_session_id"))
         .unionByName(new_orders.select("website_session_id"))
         .where(F.col("website_session_id").isNotNull())
         .distinct()
@@ -142,7 +158,7 @@ def apply_session_batch(spark: SparkSession, root: str, batch: int, sessions: Da
             F.coalesce("pageview_count", F.lit(0).cast("long")).alias("pageview_count"),
             "order_id", "revenue_usd", F.col("order_id").isNotNull().alias("is_converted_session"))
     )
-    kept = prev["fct_sessions"].join(affected, "website_session_id", "left_anti")
+    kept = prev_fct.join(affected, "website_session_id", "left_anti")
     state.write(folder, "fct_sessions", kept.unionByName(rebuilt).select(*FCT_SESSIONS_COLUMNS))
     state.commit(folder, batch)
     return True
