@@ -13,9 +13,9 @@ A merge touches only the keys a batch affects: their fact rows are
 recomputed from the accumulated state and replace the old rows; every other
 row is carried over unchanged.  The per-session pageview state is a
 mergeable summary (first and last pageview as ``(created_at, id, url)``
-structs and a row count), so pageviews are never re-read.  For the session
-fact, the state that only grows (sessions, pageview summaries, orders) is
-stored as each batch's own rows in its version; reads take the union of
+structs and a row count), so pageviews are never re-read.  The state that
+only grows (sessions, pageview summaries, orders) is stored as each batch's
+own rows in its version; reads take the union of
 the committed versions, filtered to the affected sessions before any
 aggregation, so only the fact table itself is rewritten per batch.
 """
@@ -183,14 +183,16 @@ def apply_order_batch(spark: SparkSession, root: str, batch: int, orders: DataFr
         return False
     if batch != last + 1:
         raise ValueError(f"batch {batch} follows {last}; batches must be applied in order")
-    prev = _empty_order_state(spark, products) if last < 0 else {
-        n: state.table(n) for n in ("sessions", "orders", "fct_orders")}
+    empty = _empty_order_state(spark, products)
+    prev_fct = empty["fct_orders"] if last < 0 else state.table("fct_orders")
 
+    # Sessions and orders only grow: each version stores its batch's rows,
+    # and reads take the committed versions plus this batch.
     folder = state.begin(batch)
-    new_sessions = staging.stage_sessions(sessions)
-    new_orders = staging.stage_orders(orders)
-    all_sessions = state.write(folder, "sessions", prev["sessions"].unionByName(new_sessions))
-    all_orders = state.write(folder, "orders", prev["orders"].unionByName(new_orders))
+    new_sessions = state.write(folder, "sessions", staging.stage_sessions(sessions))
+    new_orders = state.write(folder, "orders", staging.stage_orders(orders))
+    all_sessions = state.deltas("sessions", empty["sessions"].schema).unionByName(new_sessions)
+    all_orders = state.deltas("orders", empty["orders"].schema).unionByName(new_orders)
     arrived = new_sessions.select("website_session_id")
     affected = (
         new_orders.select("order_id")
@@ -200,7 +202,7 @@ def apply_order_batch(spark: SparkSession, root: str, batch: int, orders: DataFr
     rebuilt = marts.fct_orders(
         all_orders.join(affected, "order_id", "left_semi"), all_sessions,
         staging.stage_products(products))
-    kept = prev["fct_orders"].join(affected, "order_id", "left_anti")
+    kept = prev_fct.join(affected, "order_id", "left_anti")
     state.write(folder, "fct_orders", kept.unionByName(rebuilt))
     state.commit(folder, batch)
     return True
