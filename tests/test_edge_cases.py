@@ -198,3 +198,35 @@ def test_single_table_checks(spark):
                                     m.stage_sessions, "website_session_id")) == [(2, 9)]
     assert rows(quality.orphan_count(m.stage_pageviews, "website_session_id",
                                      m.stage_sessions, "website_session_id")) == [(1,)]
+
+
+def test_session_merge_handles_late_rows_reruns_and_stopped_attempts(spark):
+    import tempfile
+
+    from clickcart.sources import storage
+    from clickcart.streaming import incremental
+
+    root = tempfile.mkdtemp(prefix="merge-test-")
+    batches = [
+        dict(website_sessions=[session(1)], website_pageviews=[pageview(1, 2, "/home", 1)],
+             shop_orders=[]),
+        dict(website_sessions=[session(2)], website_pageviews=[pageview(2, 1, "/cart")],
+             shop_orders=[order(10, 1, 25)]),
+        dict(website_sessions=[], website_pageviews=[pageview(3, 2, "/cart", 2)],
+             shop_orders=[order(11, 1, 5)]),
+    ]
+    for number, rows_of_batch in enumerate(batches):
+        raw = raw_tables(spark, **rows_of_batch)
+        args = (raw["website_sessions"], raw["website_pageviews"], raw["shop_orders"])
+        if number == 1:
+            # An attempt that stopped before its commit leaves a folder nobody reads.
+            spark.range(1).write.parquet(incremental.VersionedState(spark, root).begin(1) + "/sessions")
+        assert incremental.apply_session_batch(spark, root, number, *args)
+        assert not incremental.apply_session_batch(spark, root, number, *args)
+    merged = incremental.VersionedState(spark, root).table("fct_sessions")
+    everything = raw_tables(spark, **{k: sum((b[k] for b in batches), []) for k in batches[0]})
+    expected = ShopModels(everything).fct_sessions
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, expected.collect()))
+    assert merged.where("website_session_id = 1 AND order_id IS NULL").count() == 0
+    assert len(incremental.VersionedState(spark, root).committed()) == 3
+    assert storage.exists(spark, root)
