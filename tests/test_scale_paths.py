@@ -85,3 +85,35 @@ def test_split_point_search_matches_counting(spark):
     tight = points_at_or_below(F.col("points"), F.col("key"), search_steps(1000))
     assert df.where(tight != F.col("want")).count() == 0
     assert [search_steps(n) for n in (0, 1, 2, 3, 4, 1000)] == [1, 1, 2, 2, 3, 10]
+
+
+READ_ONLY_JOBS = [
+    "stage_sessions", "stage_pageviews", "sequence_pageviews", "sequence_user_orders",
+    "fct_sessions", "fct_orders", "channel_performance_by_month", "funnel_dropoff",
+    "conversion_moving_average", "refund_risk_by_product", "ltv_by_first_product",
+    "underinvested_channels", "funnel_leak_opportunity", "conversion_trend_change",
+    "excess_refunds", "cohort_ltv_gap", "funnel_dropoff_by_landing_page", "quality_report",
+    "check_source_constraints", "landing_page_bounce_rates", "page_transitions",
+    "exit_page_rates", "conversion_by_device_and_repeat", "traffic_by_hour_and_weekday",
+    "monthly_revenue_summary", "product_monthly_sales", "refund_adjusted_margin_by_product",
+    "refund_rate_by_sale_month", "repeat_purchase_intervals", "top_sessions_by_pageviews",
+    "refund_delay_by_product", "order_size_distribution", "session_revenue_reconciliation",
+    "user_activity_summary", "channel_first_touch_ltv", "session_duration_by_channel",
+    "cross_sell_attach_rates", "product_launch_ramp", "approx_users_by_channel_month",
+    "approx_session_depth_quantiles", "approx_top_pages",
+]
+
+
+def test_no_python_evaluation_in_batch_plans(spark, small):
+    for name in READ_ONLY_JOBS:
+        plan = getattr(jobs, name)(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "InPandas" not in plan, name
+
+
+def test_split_path_shuffles_the_rows_once(spark, medium):
+    seq = ShopModels.from_folder(spark, medium, rows_per_chunk=2000).sequence_pageviews
+    seq.write.format("noop").mode("overwrite").save()
+    final = seq._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    row_shuffles = [line for line in final.split("\n")
+                    if "Exchange hashpartitioning(website_session_id" in line and "_chunk" in line]
+    assert len(row_shuffles) == 1
