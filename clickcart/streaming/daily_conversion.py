@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickcart.functions import day_start, pct
 from clickcart.schemas import SHOP_ORDERS, WEBSITE_SESSIONS
-from clickcart.streaming.sink import EpochSink
+from clickcart.streaming.sink import EpochSink, stream_session
 
 SESSION_DAYS_SCHEMA = "session_date timestamp_ntz, sessions long"
 MATCHES_SCHEMA = "website_session_id long, session_date timestamp_ntz, order_id long"
@@ -54,9 +54,12 @@ def _start(df: DataFrame, publish, checkpoint: str, available_now: bool, interva
 
 def start_daily_conversion(spark: SparkSession, sessions_folder: str, orders_folder: str,
                            state_root: str, files_per_batch: int | None = 1,
-                           available_now: bool = True, interval: str = "1 minute") -> list[StreamingQuery]:
+                           available_now: bool = True, interval: str = "1 minute",
+                           state_partitions: int | None = None) -> list[StreamingQuery]:
+    streams = stream_session(spark, state_partitions)
+
     def stream(schema, folder):
-        reader = spark.readStream.schema(schema)
+        reader = streams.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(folder)
@@ -96,8 +99,9 @@ def current_daily_conversion(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def run_daily_conversion(spark: SparkSession, sessions_folder: str, orders_folder: str,
-                         state_root: str, files_per_batch: int | None = 1) -> DataFrame:
+                         state_root: str, files_per_batch: int | None = 1,
+                         state_partitions: int | None = None) -> DataFrame:
     for query in start_daily_conversion(spark, sessions_folder, orders_folder, state_root,
-                                        files_per_batch):
+                                        files_per_batch, state_partitions=state_partitions):
         query.awaitTermination()
     return current_daily_conversion(spark, state_root)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickcart.functions import clean_tag
 from clickcart.operators.funnel import funnel_from_reach, funnel_lookup, reached_steps
 from clickcart.schemas import WEBSITE_PAGEVIEWS
-from clickcart.streaming.sink import EpochSink
+from clickcart.streaming.sink import EpochSink, stream_session
 
 REACH_SCHEMA = "step_number int, sessions_reaching_step long"
 
@@ -40,9 +40,10 @@ def reach_stream(pageviews: DataFrame, funnel_steps: DataFrame) -> DataFrame:
 
 def start_funnel_reach(spark: SparkSession, source_folder: str, funnel_steps: DataFrame,
                        state_root: str, files_per_batch: int | None = 1,
-                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                       available_now: bool = True, interval: str = "1 minute",
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Start the stream over Parquet files arriving in ``source_folder``."""
-    reader = spark.readStream.schema(WEBSITE_PAGEVIEWS)
+    reader = stream_session(spark, state_partitions).readStream.schema(WEBSITE_PAGEVIEWS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     sink = EpochSink(f"{state_root}/reach")
@@ -63,7 +64,9 @@ def current_funnel(spark: SparkSession, state_root: str, funnel_steps: DataFrame
 
 
 def run_funnel_reach(spark: SparkSession, source_folder: str, funnel_steps: DataFrame,
-                     state_root: str, files_per_batch: int | None = 1) -> DataFrame:
+                     state_root: str, files_per_batch: int | None = 1,
+                     state_partitions: int | None = None) -> DataFrame:
     """Process every file available now, then return the current funnel."""
-    start_funnel_reach(spark, source_folder, funnel_steps, state_root, files_per_batch).awaitTermination()
+    start_funnel_reach(spark, source_folder, funnel_steps, state_root, files_per_batch,
+                       state_partitions=state_partitions).awaitTermination()
     return current_funnel(spark, state_root, funnel_steps)

@@ -41,3 +41,22 @@ class EpochSink:
         if not folders:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(f"{folders[-1]}/data")
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A child session for stateful streams, sharing the application.
+
+    A stream's state is split into ``spark.sql.shuffle.partitions`` parts,
+    fixed at its first start; that should follow the size of the state, not
+    the batch jobs' setting.  The child session gets its own value (the
+    cluster's default parallelism unless given) and keeps state in RocksDB,
+    leaving the caller's session unchanged.
+    """
+    child = spark.newSession()
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    child.conf.set("spark.sql.shuffle.partitions", str(int(parts)))
+    child.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    return child
