@@ -60,16 +60,26 @@ def exit_page_rates(stage_pageviews: DataFrame) -> DataFrame:
     )
 
 
+def _per_session(fct_sessions: DataFrame, keys) -> DataFrame:
+    """One row per session and grouping key: whether it has an order, and its
+    revenue.  Counting sessions from these rows needs no distinct aggregate,
+    so each fact row is shuffled once."""
+    return fct_sessions.groupBy("website_session_id", *keys).agg(
+        F.max(F.col("order_id").isNotNull().cast("int")).alias("_converted"),
+        F.sum("revenue_usd").alias("_revenue"),
+    )
+
+
 def conversion_by_device_and_repeat(fct_sessions: DataFrame) -> DataFrame:
     """Sessions, converted sessions, conversion rate and revenue by device
     type and new versus repeat visitor."""
     return (
-        fct_sessions.groupBy("device_type", "is_repeat_session")
+        _per_session(fct_sessions, ["device_type", "is_repeat_session"])
+        .groupBy("device_type", "is_repeat_session")
         .agg(
-            F.count_distinct("website_session_id").alias("sessions"),
-            F.count_distinct(F.when(F.col("order_id").isNotNull(), F.col("website_session_id")))
-            .alias("converted_sessions"),
-            F.sum("revenue_usd").alias("revenue_usd"),
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum("_converted").cast("long").alias("converted_sessions"),
+            F.sum("_revenue").cast("decimal(20,2)").alias("revenue_usd"),
         )
         .select("device_type", "is_repeat_session", "sessions", "converted_sessions",
                 pct("converted_sessions", "sessions").alias("conversion_rate_pct"), "revenue_usd")
@@ -78,16 +88,16 @@ def conversion_by_device_and_repeat(fct_sessions: DataFrame) -> DataFrame:
 
 def traffic_by_hour_and_weekday(fct_sessions: DataFrame) -> DataFrame:
     """Sessions and conversion by ISO weekday (1 = Monday) and hour of session start."""
+    keyed = fct_sessions.select(
+        "website_session_id", "order_id", "revenue_usd",
+        (F.weekday("session_started_at") + 1).cast("int").alias("weekday"),
+        F.hour("session_started_at").cast("int").alias("hour_of_day"),
+    )
     return (
-        fct_sessions.groupBy(
-            (F.weekday("session_started_at") + 1).cast("int").alias("weekday"),
-            F.hour("session_started_at").cast("int").alias("hour_of_day"),
-        )
-        .agg(
-            F.count_distinct("website_session_id").alias("sessions"),
-            F.count_distinct(F.when(F.col("order_id").isNotNull(), F.col("website_session_id")))
-            .alias("converted_sessions"),
-        )
+        _per_session(keyed, ["weekday", "hour_of_day"])
+        .groupBy("weekday", "hour_of_day")
+        .agg(F.count(F.lit(1)).alias("sessions"),
+             F.sum("_converted").cast("long").alias("converted_sessions"))
         .withColumn("conversion_rate_pct", pct("converted_sessions", "sessions"))
     )
 
