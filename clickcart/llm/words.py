@@ -160,3 +160,28 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_B
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Cut batches of sorted rows between runs of equal keys instead of inside
+    them; yields tables and the offsets of their runs.  Keys are numbers."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if len(batch):
+            waiting.append(batch)
+            table = pa.Table.from_batches(waiting).combine_chunks()
+            offsets = _run_offsets(table, keys)
+            if len(offsets) > 2:
+                yield table.slice(0, offsets[-2]), offsets[:-1]
+                waiting = table.slice(offsets[-2]).to_batches()
+    if waiting:
+        table = pa.Table.from_batches(waiting).combine_chunks()
+        yield table, _run_offsets(table, keys)
+
+
+def _run_offsets(table: pa.Table, keys: tuple[str, ...]) -> np.ndarray:
+    new = np.zeros(len(table) - 1, dtype=bool)
+    for key in keys:
+        values = table.column(key).to_numpy()
+        new |= values[1:] != values[:-1]
+    return np.concatenate([[0], np.flatnonzero(new) + 1, [len(table)]])
