@@ -71,6 +71,13 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def word_ends(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The byte position after every word, from the words' starts."""
+    gaps = np.flatnonzero(_IS_GAP[data])
+    next_gap = np.append(gaps, len(data))[np.searchsorted(gaps, starts)]
+    return np.minimum(next_gap, offsets[np.searchsorted(offsets, starts, side="right")])
+
+
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the end of every word of one text."""
     edges = np.flatnonzero(np.diff(~_IS_GAP[data], prepend=False, append=False))
