@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickcart.llm.samples import sample_by_label
-from clickcart.llm.tables import fold, key_type
+from clickcart.llm.tables import fold
 from clickcart.llm.words import by_bytes, mix, text_bytes
 
 UNDETERMINED = "und"
@@ -116,28 +117,42 @@ def classify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     has no letter is ``und`` with score 0, and so is every text if the model
     has learned no language.
     """
+    return _classified(documents.select("doc_id", "text"), model).select("row.doc_id", "lang_pred", "score")
+
+
+def keep_known(documents: DataFrame, model: LanguageModel, least_score: float) -> DataFrame:
+    """The documents that have a letter and score at least ``least_score`` for
+    some language; all columns stay as they are."""
+    found = _classified(documents, model).where((F.col("score") >= least_score) & F.col("has_letter"))
+    return found.select(*(F.col(f"row.`{name}`") for name in documents.columns))
+
+
+def _classified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
-        for batch in by_bytes(batches, "text"):
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                best = np.full(len(part), len(names) - 1)
-                score = np.zeros(len(part))
-                known = part.column("has_letter").to_numpy(zero_copy_only=False).astype(bool)
-                if model.languages and known.any():
-                    scores = model.scores(part.column("text"))
-                    best[known] = scores.argmax(axis=1)[known]
-                    score[known] = np.clip(scores.max(axis=1), 0, 1)[known]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)],
-                    ["doc_id", "lang_pred", "score"])
+        for batch in batches:
+            flat = batch.append_column("text", batch.column("row").field("text"))
+            for piece in by_bytes([flat], "text"):
+                for at in range(0, len(piece), TEXTS_AT_ONCE):
+                    part = piece.slice(at, TEXTS_AT_ONCE)
+                    best = np.full(len(part), len(names) - 1)
+                    score = np.zeros(len(part))
+                    known = part.column("has_letter").to_numpy(zero_copy_only=False).astype(bool)
+                    if model.languages and known.any():
+                        scores = model.scores(part.column("text"))
+                        best[known] = scores.argmax(axis=1)[known]
+                        score[known] = np.clip(scores.max(axis=1), 0, 1)[known]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("row"), part.column("has_letter"), pa.array(names[best], pa.string()),
+                         pa.array(score)], ["row", "has_letter", "lang_pred", "score"])
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    return documents.select("doc_id", "text", has_letter).mapInArrow(
-        predict, f"doc_id {key_type(documents, 'doc_id')}, lang_pred string, score double")
+    rows = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"), has_letter)
+    schema = StructType().add("row", rows.schema["row"].dataType).add("has_letter", "boolean")
+    return rows.mapInArrow(predict, schema.add("lang_pred", "string").add("score", "double"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -233,6 +233,14 @@ def link_texts(documents: DataFrame, words_per_shingle: int = 5, percent: int =
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+def remove_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates: the one with the
+    smallest doc_id, once.  Rows with a null id stay."""
+    kept = link_texts(documents).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
+    return (documents.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+            .union(documents.where("doc_id is null")))
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: pairs of words, 80 % alike."""
     return link_texts(spark.read.parquet(f"{folder}/documents.parquet"), words_per_shingle=2)

@@ -105,12 +105,13 @@ def _joined_words(texts: pa.Array, kept: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(cuts), pa.py_buffer(out)]).cast(pa.string())
 
 
-def remove_repeats(documents: DataFrame, words: int = 50) -> DataFrame:
+def remove_repeats(documents: DataFrame, words: int = 50, untouched_as_is: bool = False) -> DataFrame:
     """Take out every word that lies in a window of ``words`` words which also
     starts in a document with a smaller doc_id.
 
     Returns row (all columns but text), n_words, n_removed and kept (the words
-    left, joined by single spaces).  Windows are judged on the texts as they
+    left, joined by single spaces; with ``untouched_as_is`` a text that loses
+    nothing stays as it was).  Windows are judged on the texts as they
     come in.  Null texts have no words.  Rows with the same id don't take words
     from each other, and a null id counts as later than all others.
     """
@@ -171,8 +172,11 @@ def remove_repeats(documents: DataFrame, words: int = 50) -> DataFrame:
         kept = np.cumsum(change)[:-1] == 0
         left = np.concatenate([[0], np.cumsum(kept)])[group.offsets]
         n_words = np.diff(group.offsets)
-        return pa.table([group.table.column("row"), pa.array(n_words), pa.array(n_words - np.diff(left)),
-                         _joined_words(group.table.column("text"), kept)], schema=arrow)
+        n_removed = pa.array(n_words - np.diff(left))
+        texts = _joined_words(group.table.column("text"), kept)
+        if untouched_as_is:
+            texts = pc.if_else(pc.equal(n_removed, 0), group.table.column("text"), texts)
+        return pa.table([group.table.column("row"), pa.array(n_words), n_removed, texts], schema=arrow)
 
     return dealt.groupBy("group").cogroup(replies.groupBy("group")).applyInArrow(remove, schema)
 
