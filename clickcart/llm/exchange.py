@@ -84,9 +84,21 @@ def received(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], numbers[order]
 
 
-def answered(sent: DataFrame, merge: Merge, ranges: int) -> DataFrame:
-    """Merge what all groups have sent about each hash, and answer them.  Rows
-    of a range from ``ranges`` on are notes of a group to itself."""
+def in_order(table: pa.Table, width: int) -> np.ndarray:
+    """The numbers of answers without hashes, in the order of the question."""
+    ranges = table.column("range").to_numpy()
+    blobs = table.column("numbers").to_pylist()
+    parts = [_from_planes(blobs[i], np.int64).reshape(width, -1).T for i in np.argsort(ranges)]
+    return np.concatenate(parts) if parts else np.empty((0, width), np.int64)
+
+
+def answered(sent: DataFrame, merge: Merge, ranges: int, with_hashes: bool = True) -> DataFrame:
+    """Merge what all groups have sent about each hash, and answer them.
+
+    Answers hold the hashes chosen by ``merge``, or without hashes the numbers
+    of all hashes in the order in which the group has sent them.  Rows of a
+    range from ``ranges`` on are notes of a group to itself.
+    """
     def answer(table: pa.Table) -> pa.Table:
         if table.column("range")[0].as_py() >= ranges:
             return table
@@ -103,7 +115,9 @@ def answered(sent: DataFrame, merge: Merge, ranges: int) -> DataFrame:
         out, at = [], 0
         for row, (own, _) in zip(rows, parts):
             chosen = wanted[at:at + len(own)]
-            if chosen.any():
+            if not with_hashes:
+                out.append((*row[:2], b"", _to_planes(merged[at:at + len(own)].T.ravel())))
+            elif chosen.any():
                 out.append((*row[:2], *pack(own[chosen], merged[at:at + len(own)][chosen])))
             at += len(own)
         return as_table(out)

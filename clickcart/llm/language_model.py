@@ -4,8 +4,8 @@ The model is as large as the corpus is varied, so it is never gathered.  Each
 group of documents counts its words and word pairs and sends each once; the
 totals come back to the groups that hold the same ones.  A second exchange adds
 up what follows and what precedes each word.  A scoring task then holds the
-part of the model that its documents need, as sorted arrays of hashes in an
-unnamed file that it maps into memory.
+part of the model that its documents need: sorted arrays of hashes, and the
+numbers of each in unnamed files that it maps into memory.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from clickcart.llm.words import mix, word_hashes
 GROUP_BYTES = 8 << 20
 # Hashes of the tokens that stand before and after every text, and of the
 # entry under which totals of the whole corpus are added up.
-BEFORE, AFTER, TOTALS = (np.uint64(value) for value in (0xB0, 0xE0, 0x70))
+TOTALS, BEFORE, AFTER = (np.uint64(value) for value in (1, 2, 3))
 LOWER_DISCOUNT = 0.75
 
 
@@ -41,6 +41,12 @@ def mapped(values: np.ndarray) -> np.ndarray:
         return np.memmap(file, dtype=values.dtype, mode="r", shape=values.shape)
 
 
+def short(hashes: np.ndarray) -> np.ndarray:
+    """The first 56 bits of hashes.  Two of ten million different entries
+    share them once in a thousand corpora, and a message is a sixth shorter."""
+    return hashes & ~np.uint64(0xFF)
+
+
 class Group:
     """The words and word pairs of one group of documents."""
 
@@ -54,7 +60,7 @@ class Group:
         trained = np.repeat(table.column("trained").to_numpy(), self.sizes)
         self.words, places = np.unique(np.concatenate([tokens, before]), return_inverse=True)
         self.token, previous = places[:len(tokens)], places[len(tokens):]
-        pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+        pairs = short(mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens))
         self.pairs, first, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
         self.pair_before, self.pair_token = previous[first], self.token[first]
         self.word_counts = np.bincount(self.token[trained], minlength=len(self.words))
@@ -63,18 +69,18 @@ class Group:
         self.pair_counts = np.bincount(self.pair[trained], minlength=len(self.pairs))
 
     def count_message(self) -> tuple[np.ndarray, np.ndarray]:
-        hashes = np.concatenate([mix(self.words), self.pairs])
-        order = np.argsort(hashes)
+        hashes, order = np.concatenate([short(mix(self.words)), self.pairs]), self._count_order()
         return hashes[order], np.concatenate([self.word_counts, self.pair_counts])[order, None]
 
-    def totals(self, hashes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def totals(self, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts in all groups, and whether this group is the first to have
         the entry, of words and then pairs."""
-        own = np.concatenate([self.word_counts, self.pair_counts])
-        known, at = exchange.find(np.concatenate([mix(self.words), self.pairs]), hashes)
-        if not len(hashes):
-            return own, np.ones(len(own), bool)
-        return np.where(known, numbers[at, 0], own), np.where(known, numbers[at, 1] > 0, True)
+        back = np.empty((len(self.words) + len(self.pairs), 2), np.int64)
+        back[self._count_order()] = answers
+        return back[:, 0], back[:, 1] > 0
+
+    def _count_order(self) -> np.ndarray:
+        return np.argsort(np.concatenate([short(mix(self.words)), self.pairs]), kind="stable")
 
     def context_message(self, totals: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each word: how many different words follow it once, twice and
@@ -92,9 +98,9 @@ class Group:
         real = self.words != BEFORE
         numbers[0] = [*((seen == times).sum() for times in range(1, 5)), self.word_counts[real].sum(),
                       (first[:size] & (word_totals > 0) & real).sum(), mine.sum()]
+        # All words' hashes are larger than the reserved ones.
         hashes = np.concatenate([[TOTALS], self.words]).astype(np.uint64)
-        order = np.argsort(hashes)
-        return hashes[order], numbers[order]
+        return hashes, numbers
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -139,10 +145,10 @@ def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
         if not len(table):
             return exchange.as_table([])
         number, group = table.column("group")[0].as_py(), Group(table)
-        totals, first = group.totals(*exchange.received(replies))
+        totals, first = group.totals(exchange.in_order(replies, 2))
         rows = exchange.message(number, *group.context_message(totals, first), groups)
-        # The totals are needed again for scoring; their order is the group's own.
-        own = exchange.pack(np.arange(len(totals), dtype=np.uint64), totals[:, None])
+        # The totals are needed again for scoring, in the group's own order.
+        own = exchange.pack(np.empty(0, np.uint64), totals)
         return exchange.as_table([*rows, (number, groups + number, *own)])
 
     schema = StructType().add("row", dealt.schema["row"].dataType)
@@ -156,14 +162,9 @@ def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
             return arrow.empty_table()
         group = Group(table)
         notes = pc.greater_equal(replies.column("range"), groups)
-        totals = mapped(exchange.received(replies.filter(notes))[1][:, 0])
-        hashes, numbers = (mapped(part) for part in exchange.received(replies.filter(pc.invert(notes))))
-        # What no other group has asked about is known here.
-        own_hashes, merged = group.context_message(totals, np.ones(len(totals), bool))
-        known, at = exchange.find(own_hashes, hashes)
-        merged[known] = numbers[at[known]]
-        corpus = merged[np.searchsorted(own_hashes, TOTALS)]
-        contexts = merged[np.searchsorted(own_hashes, group.words)]
+        totals = mapped(exchange.in_order(replies.filter(notes), 1)[:, 0])
+        merged = mapped(exchange.in_order(replies.filter(pc.invert(notes)), 7))
+        corpus, contexts = merged[0], merged[1:]
         tokens, words, pairs = corpus[4:].tolist()
         counts, pair_counts = totals[:len(group.words)], totals[len(group.words):]
 
@@ -185,9 +186,9 @@ def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
             pa.array(np.full(len(starts), tokens)), pa.array(np.add.reduceat(base[group.token], starts)),
             pa.array(np.add.reduceat(chance[group.pair], starts))], schema=arrow)
 
-    counted = exchange.answered(dealt.groupBy("group").applyInArrow(count, exchange.SCHEMA), add_up, groups)
+    counted = exchange.answered(dealt.groupBy("group").applyInArrow(count, exchange.SCHEMA), add_up, groups, with_hashes=False)
     contexts = exchange.answered(dealt.groupBy("group").cogroup(counted.groupBy("group")).applyInArrow(
-        count_contexts, exchange.SCHEMA), add_contexts, groups)
+        count_contexts, exchange.SCHEMA), add_contexts, groups, with_hashes=False)
     return dealt.groupBy("group").cogroup(contexts.groupBy("group")).applyInArrow(score, schema)
 
 

@@ -82,8 +82,7 @@ def fit(labelled: DataFrame, rows_per_language: int = 800, landmarks_per_languag
                 yield pa.RecordBatch.from_arrays(
                     [part.column("lang"), pa.array([row.tobytes() for row in bits], pa.binary())], ["lang", "grams"])
 
-    sample = sample_by_label(labelled.select("doc_id", "text", "lang").where("text is not null"),
-                             "doc_id", "lang", rows_per_language)
+    sample = sample_by_label(labelled, labelled, "lang", rows_per_language)
     rows = sorted((row.lang, bytes(row.grams)) for row in
                   sample.select("lang", "text").mapInArrow(describe, "lang string, grams binary").collect())
     languages = sorted({lang for lang, _ in rows})

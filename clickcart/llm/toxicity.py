@@ -102,9 +102,9 @@ class ToxicityModel:
         return logistic(sums[offsets[1:]] - sums[offsets[:-1]] + self.bias)
 
 
-def fit(labelled: DataFrame, rows_per_label: int = 5000, passes: int = 4) -> ToxicityModel:
-    """Learn from doc_id, text and toxic (0 or 1) of up to ``rows_per_label``
-    rows of each label; rows with nulls are left out.
+def fit(documents: DataFrame, labels: DataFrame, rows_per_label: int = 5000, passes: int = 4) -> ToxicityModel:
+    """Learn from the texts of up to ``rows_per_label`` documents of each
+    label toxic (0 or 1); rows with nulls are left out.
 
     The sample is bounded, so one task can go over it again and again; only
     the weights come back.  Without any rows every score is one half.
@@ -128,8 +128,7 @@ def fit(labelled: DataFrame, rows_per_label: int = 5000, passes: int = 4) -> Tox
             "columns": pa.array([columns.tolist()], pa.list_(pa.int64())),
             "weights": pa.array([weights.tolist()], pa.list_(pa.float64())), "bias": [bias]})
 
-    sample = sample_by_label(labelled.select("doc_id", "text", "toxic").where("text is not null"),
-                             "doc_id", "toxic", rows_per_label)
+    sample = sample_by_label(documents, labels, "toxic", rows_per_label)
     described = sample.select(F.xxhash64("doc_id", F.lit(1)).alias("place"), F.col("toxic").cast("double"), "text")
     described = described.mapInArrow(describe, "place long, toxic double, columns binary")
     row = (described.repartition(1).sortWithinPartitions("place", "columns")
@@ -159,6 +158,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     of them; ``held_out`` marks the other third."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = fit(documents.select("doc_id", "text").join(labels.where(fold("doc_id", 3) != 1), "doc_id"))
+    model = fit(documents, labels.where(fold("doc_id", 3) != 1))
     return score_toxicity(documents, model).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted")

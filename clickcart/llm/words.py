@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 # The same definition for Spark's regular expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-PIECE_BYTES = 4 << 20
+BATCH_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 _IS_GAP = np.zeros(256, dtype=bool)
 _IS_GAP[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -157,7 +158,7 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
                                  [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+def by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``most`` bytes of a text
     column, or one longer text."""
     for batch in batches:
