@@ -19,8 +19,8 @@ from clickcart.llm import byte_bpe, languages, mixing, near_texts, repeated_pass
 from clickcart.llm.tables import stored
 from clickcart.llm.vocabulary import default_rank_file, read_ranks
 
-# Texts of one language score near 1, texts half in another one over 0.35.
-LEAST_LANGUAGE_SCORE = 0.3
+# Whole texts score near 1; only a word or two of no language stay below this.
+LEAST_LANGUAGE_SCORE = 0.1
 
 
 def with_length(documents: DataFrame) -> DataFrame:
