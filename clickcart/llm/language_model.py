@@ -75,9 +75,9 @@ class Group:
     def totals(self, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts in all groups, and whether this group is the first to have
         the entry, of words and then pairs."""
-        back = np.empty((len(self.words) + len(self.pairs), 2), np.int64)
-        back[self._count_order()] = answers
-        return back[:, 0], back[:, 1] > 0
+        back = np.empty(len(answers), np.int64)
+        back[self._count_order()] = answers[:, 0]
+        return back >> 1, back & 1 > 0
 
     def _count_order(self) -> np.ndarray:
         return np.argsort(np.concatenate([short(mix(self.words)), self.pairs]), kind="stable")
@@ -133,10 +133,10 @@ def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
         return exchange.as_table(exchange.message(number, *Group(table).count_message(), groups))
 
     def add_up(numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first = np.zeros(len(numbers), np.int64)
-        first[starts] = 1
-        sums = np.repeat(np.add.reduceat(numbers, starts), sizes, axis=0)
-        return np.column_stack([sums, first]), np.repeat(sizes > 1, sizes)
+        # The last bit tells the first of the groups; one number is sent back.
+        sums = 2 * np.repeat(np.add.reduceat(numbers, starts), sizes, axis=0)
+        sums[starts] += 1
+        return sums, np.repeat(sizes > 1, sizes)
 
     def add_contexts(numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.repeat(np.add.reduceat(numbers, starts), sizes, axis=0), np.repeat(sizes > 1, sizes)
@@ -145,7 +145,7 @@ def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
         if not len(table):
             return exchange.as_table([])
         number, group = table.column("group")[0].as_py(), Group(table)
-        totals, first = group.totals(exchange.in_order(replies, 2))
+        totals, first = group.totals(exchange.in_order(replies, 1))
         rows = exchange.message(number, *group.context_message(totals, first), groups)
         # The totals are needed again for scoring, in the group's own order.
         own = exchange.pack(np.empty(0, np.uint64), totals)
