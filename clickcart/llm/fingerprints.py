@@ -14,12 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from clickcart.llm.tables import key_type
+from clickcart.llm.tables import in_ranges, key_type
 from clickcart.llm.words import by_bytes, mix, word_bounds
 
 MINIMA = 64
@@ -131,12 +130,8 @@ def with_following(documents: DataFrame, count: int) -> DataFrame:
     approximate quantiles, so they hold about the same number of documents.
     """
     number = F.col("doc_id").cast("double").alias("number")
-    shares = [i / count for i in range(1, count)]
-    cuts = documents.select(number).approxQuantile("number", shares, 0.1 / count) if shares else []
-    ranges = Bucketizer(splits=[-float("inf"), *sorted(set(cuts)), float("inf")],
-                        inputCol="number", outputCol="range", handleInvalid="keep")
     # Null ids sort first: they go to a range before all others.
-    placed = ranges.transform(documents.select("doc_id", "text", number)).withColumn(
+    placed = in_ranges(documents.select("doc_id", "text", number), "number", count, "range").withColumn(
         "range", F.when(F.col("doc_id").isNull(), -1).otherwise(F.col("range")).cast("int")).drop("number")
     order = Window.orderBy("range")
     first = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -14,12 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcart.llm.components import components, local_components
-from clickcart.llm.tables import stored
+from clickcart.llm.tables import in_ranges, stored
 from clickcart.llm.words import binary_column
 
 TILE_ROWS = 4096
@@ -132,9 +131,7 @@ def _compare(classes: DataFrame, width: int, threshold: float) -> DataFrame:
     tiles = -(-count // TILE_ROWS)
     # A little noise lets vectors with the same first component be cut apart.
     order = turned.withColumn("order", F.col("first") + F.xxhash64("class_id") / 2.0**64 * 1e-6)
-    cuts = order.approxQuantile("order", [i / tiles for i in range(1, tiles)], 0.1 / tiles) if tiles > 1 else []
-    tiled = Bucketizer(splits=[-float("inf"), *sorted(set(cuts)), float("inf")], inputCol="order",
-                       outputCol="tile").transform(order).withColumn("tile", F.col("tile").cast("int"))
+    tiled = in_ranges(order, "order", tiles, "tile")
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("class_id").combine_chunks()

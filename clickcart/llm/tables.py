@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,5 +25,18 @@ def fold(key: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds, F.lit(0))
 
 
+def in_ranges(frame: DataFrame, column: str, count: int, name: str) -> DataFrame:
+    """Add the number of the range that a column's value falls into.  Ranges
+    come from approximate quantiles, so they hold about the same number of
+    rows; nulls have no number of their own and come last."""
+    shares = [i / count for i in range(1, count)]
+    cuts = sorted(set(frame.approxQuantile(column, shares, 0.1 / count))) if shares else []
+    if not cuts:
+        return frame.withColumn(name, F.lit(0))
+    ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol=column, outputCol=name,
+                        handleInvalid="keep")
+    return ranges.transform(frame).withColumn(name, F.col(name).cast("int"))
+
+
 def key_type(frame: DataFrame, column: str) -> str:
     return frame.schema[column].dataType.simpleString()

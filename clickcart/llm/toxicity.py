@@ -133,6 +133,8 @@ def fit(documents: DataFrame, labels: DataFrame, rows_per_label: int = 5000, pas
     described = described.mapInArrow(describe, "place long, toxic double, columns binary")
     row = (described.repartition(1).sortWithinPartitions("place", "columns")
            .mapInArrow(learn, "columns array<long>, weights array<double>, bias double").first())
+    if row is None:
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
     return ToxicityModel(np.array(row.columns, np.int64), np.array(row.weights), row.bias)
 
 
