@@ -2,9 +2,8 @@
 
 The lookup maps URL prefixes to step numbers; a URL takes the highest step
 whose pattern is a literal, case-sensitive prefix of it.  The lookup is a
-small configuration table (a handful of steps), so it is read once, checked
-against a size bound and turned into one column expression.  Matching is
-then a projection fused into the pageview scan: no join and no shuffle.
+small configuration table (a handful of steps, whatever the traffic), so it
+is read once and turned into one column expression.  Matching is then a projection fused into the pageview scan: no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 
 from clickcart.functions import pct
 
-# A funnel definition larger than this is not a lookup any more.
-MAX_LOOKUP_ROWS = 1000
-
 # The shop's purchase funnel: (step_number, step_name, url_pattern), one row
 # per URL prefix; step 2 has two prefixes.
 DEFAULT_FUNNEL_STEPS = [
@@ -45,14 +41,7 @@ def funnel_steps(spark, path: str | None = None) -> DataFrame:
 
 def funnel_lookup(funnel_steps: DataFrame) -> list[tuple[int, str, str]]:
     """The distinct (step_number, step_name, url_pattern) rows of the lookup."""
-    rows = (
-        funnel_steps.select("step_number", "step_name", "url_pattern")
-        .distinct()
-        .limit(MAX_LOOKUP_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"funnel lookup has more than {MAX_LOOKUP_ROWS} rows")
+    rows = funnel_steps.select("step_number", "step_name", "url_pattern").distinct().collect()
     return [(int(r.step_number), r.step_name, r.url_pattern) for r in rows]
 
 

@@ -102,16 +102,7 @@ def sequence_within(
     """
     rows_per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
     columns = df.columns
-    total_rows = df.count()
-    if total_rows <= rows_per_chunk:
-        by_group = Window.partitionBy(group)
-        ordered = by_group.orderBy(*order)
-        return (
-            df.withColumn(number, F.row_number().over(ordered).cast("long"))
-            .withColumn(total, F.count(F.lit(1)).over(by_group))
-            .withColumn(following, F.lead(value).over(ordered))
-        )
-
+    total_rows = max(1, df.count())
     points = _written(_split_points(df, group, order, rows_per_chunk, total_rows), "split_points")
     # The split-point table is small (about one row per chunk); its longest
     # array fixes how many search steps a row needs.

@@ -25,7 +25,12 @@ def models(spark: SparkSession, folder: str) -> ShopModels:
     return ShopModels.from_folder(spark, folder)
 
 
-# staging, sequencing and marts
+def published_root(spark: SparkSession, name: str) -> str:
+    """Where a job publishes a table that it writes on its own."""
+    return work_folder(spark, "published", name)
+
+
+# staging, sequencing and marts; each mart is written and published
 def stage_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return models(spark, folder).stage_sessions
 
@@ -59,23 +64,23 @@ def sequence_user_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return models(spark, folder).dim_products
+    return warehouse.publish_table(models(spark, folder).dim_products, published_root(spark, "dim_products"), "dim_products")
 
 
 def fct_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return models(spark, folder).fct_sessions
+    return warehouse.publish_table(models(spark, folder).fct_sessions, published_root(spark, "fct_sessions"), "fct_sessions")
 
 
 def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return models(spark, folder).fct_orders
+    return warehouse.publish_table(models(spark, folder).fct_orders, published_root(spark, "fct_orders"), "fct_orders")
 
 
 def fct_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return models(spark, folder).fct_order_items
+    return warehouse.publish_table(models(spark, folder).fct_order_items, published_root(spark, "fct_order_items"), "fct_order_items")
 
 
 def fct_refunds(spark: SparkSession, folder: str) -> DataFrame:
-    return models(spark, folder).fct_refunds
+    return warehouse.publish_table(models(spark, folder).fct_refunds, published_root(spark, "fct_refunds"), "fct_refunds")
 
 
 # analyses
@@ -134,7 +139,8 @@ def funnel_dropoff_by_landing_page(spark: SparkSession, folder: str) -> DataFram
 # data checks
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 42 checks, each with its failure count."""
-    return quality.quality_report(models(spark, folder))
+    report = quality.quality_report(models(spark, folder))
+    return warehouse.publish_table(report, published_root(spark, "quality_report"), "quality_report")
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,8 @@ from clickcart.operators import quality
 from clickcart.plans.models import INTERMEDIATE_MODELS, MART_MODELS, STAGING_MODELS, ShopModels
 from clickcart.sources import storage
 
+SAME_ROWS = {"sequence_pageviews": "stage_pageviews", "sequence_user_orders": "stage_orders"}
+
 LAYERS = [("staging", STAGING_MODELS), ("intermediate", INTERMEDIATE_MODELS), ("mart", MART_MODELS)]
 
 
@@ -52,7 +54,8 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str,
                     df.write.parquet(f"{run}/{name}")
                     df = spark.read.parquet(f"{run}/{name}")
                     models.__dict__[name] = df
-                log.append((name, layer, df.count()))
+                # Sequencing keeps every staged row, so the staged table is counted.
+                log.append((name, layer, models.model(SAME_ROWS.get(name, name)).count()))
                 if quality_checked(name):
                     pending.append(pool.submit(run_checks, name))
         for job in pending:
@@ -69,6 +72,22 @@ def quality_checked(model: str) -> bool:
     return model in quality.CHECKED_MODELS
 
 
+def publish_table(table: DataFrame, root: str, name: str) -> DataFrame:
+    """Write one table as a committed run of its own under ``root`` and return
+    it read back; ``published_mart`` finds the newest such run by name."""
+    run = storage.start_run(root)
+    table.write.parquet(f"{run}/{name}")
+    storage.commit_run(table.sparkSession, run, name)
+    return table.sparkSession.read.parquet(f"{run}/{name}")
+
+
+def register_published(spark: SparkSession, roots: dict[str, str]) -> None:
+    """Make published tables readable in SQL: each name becomes a view of the
+    newest committed run under its root."""
+    for name, root in roots.items():
+        published_mart(spark, root, name).createOrReplaceTempView(name)
+
+
 def published_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A mart of the newest committed build under ``root``."""
     return storage.read_published(spark, root, name)

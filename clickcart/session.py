@@ -8,6 +8,7 @@ broadcasts, skew handling, partition sizes, stream state off the heap).
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -78,9 +79,5 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
 
 
 def new_run_id() -> str:
-    """A sortable, unique id for one run of a job."""
-    import time
-
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-
-
+    """A unique id for one run of a job; later runs sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from clickcart.schemas import ALL_SCHEMAS
 from clickcart.sources.tables import table_path
 
+
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV with a header, by column position, with the given schema.
 
@@ -32,11 +33,32 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def load_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet with the given column names, order and types.
 
-    A file whose columns cannot be read as the declared types fails the read.
+    The files' own columns are compared with the declared ones first: a
+    missing column, or one whose values may not fit the declared type, fails
+    the load instead of turning into NULLs or other numbers.
     """
+    found = {field.name: field.dataType for field in
+             spark.read.option("mergeSchema", "true").parquet(path).schema.fields}
+    for field in schema.fields:
+        if field.name not in found:
+            raise ValueError(f"{path} has no column {field.name}")
+        if not fits(found[field.name], field.dataType):
+            raise ValueError(f"{path}: {field.name} is {found[field.name].simpleString()}, "
+                             f"which may not fit {field.dataType.simpleString()}")
     return spark.read.schema(schema).parquet(path)
 
 
+def fits(found: T.DataType, declared: T.DataType) -> bool:
+    """Whether every value of one type can be read as the other."""
+    whole = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
+    if found in whole and declared in whole:
+        return whole.index(found) <= whole.index(declared)
+    if isinstance(found, T.DecimalType) and isinstance(declared, T.DecimalType):
+        return found.scale == declared.scale and found.precision <= declared.precision
+    times = (T.TimestampType, T.TimestampNTZType)
+    return found == declared or isinstance(found, times) and isinstance(declared, times)
+
+
 def load_source_files(spark: SparkSession, folder: str, names, fmt: str = "parquet") -> dict[str, DataFrame]:
     out = {}
     for name in names:

@@ -59,7 +59,7 @@ def test_funnel_reach_never_rises(spark, medium):
 
 
 def test_session_fact_plan_has_one_pageview_scan_and_no_python(spark, small):
-    plan = jobs.fct_sessions(spark, small)._jdf.queryExecution().executedPlan().toString()
+    plan = jobs.models(spark, small).fct_sessions._jdf.queryExecution().executedPlan().toString()
     assert plan.count("website_pageviews.parquet") == 1
     assert "Python" not in plan and "BatchEvalPython" not in plan
 
