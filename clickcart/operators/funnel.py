@@ -111,33 +111,6 @@ def reach_from_tops(tops: DataFrame, funnel_steps: DataFrame,
     )
 
 
-def funnel_from_reach(reach: DataFrame, funnel_steps: DataFrame) -> DataFrame:
-    """Funnel rows from (step_number, sessions_reaching_step) counts."""
-    names = step_names(funnel_steps)
-    joined = reach.join(F.broadcast(names), "step_number").where(F.col("sessions_reaching_step") > 0)
-    prior = F.lag("sessions_reaching_step").over(Window.orderBy("step_number"))
-    return joined.select(
-        F.col("step_number").cast("int").alias("step_number"), "step_name",
-        F.col("sessions_reaching_step").cast("long").alias("sessions_reaching_step"),
-        prior.cast("long").alias("sessions_prior_step"),
-        pct(F.col("sessions_reaching_step"), prior).alias("pct_retained_from_prior_step"),
-    ).orderBy("step_number")
-
-
-def reached_steps(pageviews: DataFrame, lookup: list[tuple[int, str, str]]) -> DataFrame:
-    """(website_session_id, step_number) for every lookup step at or below a
-    pageview's step: a session reaches every step up to its highest."""
-    steps = sorted({s for s, _, _ in lookup})
-    step = step_of_url(F.col("pageview_url"), lookup)
-    return (
-        pageviews.where(F.col("website_session_id").isNotNull())
-        .select("website_session_id", step.alias("_step"))
-        .select("website_session_id",
-                F.explode(F.filter(F.array(*[F.lit(s) for s in steps]),
-                                   lambda x: x <= F.col("_step"))).alias("step_number"))
-    )
-
-
 def funnel_dropoff(stage_pageviews: DataFrame, funnel_steps: DataFrame) -> DataFrame:
     """Sessions reaching each funnel step and the share kept from the step before."""
     lookup = funnel_lookup(funnel_steps)

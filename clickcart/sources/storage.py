@@ -11,6 +11,7 @@ stores and local disks.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcart.session import new_run_id
@@ -39,6 +40,27 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def write_once(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Create a small file, whole, unless there is one of that name.  Returns
+    False when there is; of several writers at a time, one succeeds.  The
+    folder must be on a file system that renames without replacing."""
+    draft = f"{folder}/_{name}-{new_run_id()}"
+    write_marker(spark, draft, text)
+    fs, source = _fs_and_path(spark, draft)
+    _, target = _fs_and_path(spark, f"{folder}/{name}")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        files.rename(fs.makeQualified(source), fs.makeQualified(target), no_options)
+    except Py4JJavaError as error:
+        fs.delete(source, False)
+        if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        return False
+    return True
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):

@@ -1,56 +1,46 @@
 """Funnel reach per step, kept up to date while pageviews arrive as a stream.
 
-Each pageview is expanded to the steps it proves a session reached (every
-step up to its own).  A streaming de-duplication on (session, step) keeps
-each pair once, whatever order or lateness the rows arrive in, and a count
-per step gives the reach.  There is no watermark on purpose: a session's
-top step can rise at any time, so no row is ever dropped as late.  The
-state holds at most one entry per session and step.  Progress and state
-live in the checkpoint folder, so a restarted query resumes without loss or
-double counting; each micro-batch publishes the full (small) reach table to
-an epoch-keyed sink.
+Each micro-batch is reduced to the highest step of each of its sessions before
+any row is moved, so a session with very many pageviews costs no more than
+others, and these top steps are published under the batch's id.  The reach is
+counted from the highest of each session's published top steps.  That holds in
+whatever order and however late pageviews arrive, and for repeated ones, so no
+row is ever dropped as late and the stream keeps no state of its own.  Progress
+lives in the checkpoint folder: a restarted query neither loses nor
+double-counts a batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickcart.functions import clean_tag
-from clickcart.operators.funnel import funnel_from_reach, funnel_lookup, reached_steps
+from clickcart.operators.funnel import funnel_lookup, reach_from_tops, session_top_steps
 from clickcart.schemas import WEBSITE_PAGEVIEWS
-from clickcart.streaming.sink import EpochSink, stream_session
+from clickcart.streaming.sink import EpochSink
 
-REACH_SCHEMA = "step_number int, sessions_reaching_step long"
-
-
-def reach_stream(pageviews: DataFrame, funnel_steps: DataFrame) -> DataFrame:
-    """Streaming reach counts per step from a stream of raw pageviews."""
-    lookup = funnel_lookup(funnel_steps)
-    cleaned = pageviews.select("website_session_id",
-                               clean_tag("pageview_url").alias("pageview_url"))
-    return (
-        reached_steps(cleaned, lookup)
-        .dropDuplicates(["website_session_id", "step_number"])
-        .groupBy("step_number")
-        .count()
-        .withColumnRenamed("count", "sessions_reaching_step")
-    )
+TOPS_SCHEMA = "website_session_id long, top_step int"
 
 
 def start_funnel_reach(spark: SparkSession, source_folder: str, funnel_steps: DataFrame,
                        state_root: str, files_per_batch: int | None = 1,
-                       available_now: bool = True, interval: str = "1 minute",
-                       state_partitions: int | None = None) -> StreamingQuery:
+                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Start the stream over Parquet files arriving in ``source_folder``."""
-    reader = stream_session(spark, state_partitions).readStream.schema(WEBSITE_PAGEVIEWS)
+    lookup = funnel_lookup(funnel_steps)
+    sink = EpochSink(f"{state_root}/tops")
+
+    def publish(pageviews: DataFrame, epoch: int) -> None:
+        sink.write(session_top_steps(pageviews, lookup), epoch)
+
+    reader = spark.readStream.schema(WEBSITE_PAGEVIEWS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    sink = EpochSink(f"{state_root}/reach")
     writer = (
-        reach_stream(reader.parquet(source_folder), funnel_steps)
-        .writeStream.outputMode("complete")
-        .foreachBatch(lambda df, epoch: sink.write(df, epoch))
+        reader.parquet(source_folder)
+        .select("website_session_id", clean_tag("pageview_url").alias("pageview_url"))
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{state_root}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -59,14 +49,13 @@ def start_funnel_reach(spark: SparkSession, source_folder: str, funnel_steps: Da
 
 def current_funnel(spark: SparkSession, state_root: str, funnel_steps: DataFrame) -> DataFrame:
     """The funnel as of the latest published micro-batch."""
-    reach = EpochSink(f"{state_root}/reach").read_latest(spark, REACH_SCHEMA)
-    return funnel_from_reach(reach, funnel_steps)
+    published = EpochSink(f"{state_root}/tops").read_all(spark, TOPS_SCHEMA)
+    tops = published.groupBy("website_session_id").agg(F.max("top_step").alias("top_step"))
+    return reach_from_tops(tops, funnel_steps).orderBy("step_number")
 
 
 def run_funnel_reach(spark: SparkSession, source_folder: str, funnel_steps: DataFrame,
-                     state_root: str, files_per_batch: int | None = 1,
-                     state_partitions: int | None = None) -> DataFrame:
+                     state_root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Process every file available now, then return the current funnel."""
-    start_funnel_reach(spark, source_folder, funnel_steps, state_root, files_per_batch,
-                       state_partitions=state_partitions).awaitTermination()
+    start_funnel_reach(spark, source_folder, funnel_steps, state_root, files_per_batch).awaitTermination()
     return current_funnel(spark, state_root, funnel_steps)

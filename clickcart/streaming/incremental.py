@@ -1,23 +1,17 @@
 """Maintaining the session and order facts by merging batches of new rows.
 
-Each applied batch produces a new version of the stored state in its own
-folder, ``<root>/versions/<batch>-<attempt>``, committed by a marker only
-after every table of the version is written.  The state tables are written
-first and read back, so the fact rows are rebuilt from the written state
-rather than by recomputing the merge.  A batch is applied only when
-it is the one after the newest committed version, so a batch counts exactly
-once even when the job stops midway and is run again: an uncommitted
-attempt is ignored and the batch is redone in a fresh folder.
-
-A merge touches only the keys a batch affects: their fact rows are
-recomputed from the accumulated state and replace the old rows; every other
-row is carried over unchanged.  The per-session pageview state is a
-mergeable summary (first and last pageview as ``(created_at, id, url)``
-structs and a row count), so pageviews are never re-read.  The state that
-only grows (sessions, pageview summaries, orders) is stored as each batch's
-own rows in its version; reads take the union of
-the committed versions, filtered to the affected sessions before any
-aggregation, so only the fact table itself is rewritten per batch.
+Each batch is written by an attempt in a folder of its own,
+``<root>/versions/<batch>-<attempt>``, and counts once ``<root>/commits``
+names that attempt.  A commit can't be replaced, so of two attempts at one
+batch, also overlapping ones, exactly one counts; a stopped attempt is ignored
+and its batch is redone.
+
+Nothing is rewritten.  An attempt holds its batch's own sessions, orders and
+pageview summaries, and the fact rows of the keys that they change, all marked
+with the batch.  Readers take a key's rows from the last batch that wrote any.
+A session or order delivered again replaces what came before.  Pageviews are
+summarised per session (first and last view, number of rows), so they are never
+read again; repeated pageviews count, as they do in the session fact.
 """
 
 from __future__ import annotations
@@ -36,51 +30,72 @@ FCT_SESSIONS_COLUMNS = [
 ]
 
 
+# The key by which the rows of each fact are replaced.
+FACT_KEYS = {"fct_sessions": "website_session_id", "fct_orders": "order_id"}
+
+
 class VersionedState:
-    """Committed versions of a set of tables, one per applied batch."""
+    """Tables kept as the rows that each applied batch has written."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def committed(self) -> list[tuple[int, str]]:
-        out = []
-        for name in storage.subfolders(self.spark, f"{self.root}/versions"):
-            folder = f"{self.root}/versions/{name}"
-            if storage.exists(self.spark, f"{folder}/{storage.MARKER}"):
-                out.append((int(name.split("-")[0]), folder))
-        return sorted(out)
+        """Applied batches, in order, with the folder of the attempt that counts."""
+        commits = f"{self.root}/commits"
+        if not storage.exists(self.spark, commits):
+            return []
+        rows = self.spark.read.schema("batch int, attempt string").csv(commits).collect()
+        return sorted((r.batch, f"{self.root}/versions/{r.attempt}") for r in rows)
 
     def last_batch(self) -> int:
         done = self.committed()
         return done[-1][0] if done else -1
 
-    def table(self, name: str) -> DataFrame:
-        done = self.committed()
-        if not done:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(f"{done[-1][1]}/{name}")
+    def is_next(self, batch: int) -> bool:
+        """Whether ``batch`` is still to be applied; batches come in order."""
+        last = self.last_batch()
+        if batch > last + 1:
+            raise ValueError(f"batch {batch} follows {last}; batches must be applied in order")
+        return batch > last
 
-    def deltas(self, name: str, schema) -> DataFrame:
-        """The union of table ``name`` over every committed version: for
-        append-only state each version stores only its own batch's rows."""
+    def table(self, name: str) -> DataFrame:
+        """The current rows of a fact."""
         folders = [f"{folder}/{name}" for _, folder in self.committed()]
         if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        rows = self.spark.read.parquet(*folders)
+        key = FACT_KEYS[name]
+        last = rows.groupBy(key).agg(F.max("batch").alias("batch"))
+        return rows.join(last, [key, "batch"], "left_semi").drop("batch")
 
     def begin(self, batch: int) -> str:
-        """A fresh, not yet visible folder for the version of ``batch``."""
+        """A fresh, not yet visible folder for an attempt at ``batch``."""
         return f"{self.root}/versions/{batch:06d}-{new_run_id()}"
 
-    def write(self, folder: str, name: str, df: DataFrame) -> DataFrame:
-        """Write one table of a version and return it read back, so later
-        tables of the same version build on the written rows."""
-        df.write.parquet(f"{folder}/{name}")
+    def write(self, folder: str, name: str, df: DataFrame, batch: int) -> DataFrame:
+        """Write a batch's rows of one table and return them read back, so
+        later tables of the same attempt build on the written rows."""
+        df.withColumn("batch", F.lit(batch)).write.parquet(f"{folder}/{name}")
         return self.spark.read.parquet(f"{folder}/{name}")
 
-    def commit(self, folder: str, batch: int) -> None:
-        storage.commit_run(self.spark, folder, str(batch))
+    def with_earlier(self, folder: str, name: str) -> DataFrame:
+        """An attempt's rows of one table and those of all applied batches."""
+        return self.spark.read.parquet(*(f"{f}/{name}" for f in [folder, *(f for _, f in self.committed())]))
+
+    def commit(self, folder: str, batch: int) -> bool:
+        """Make an attempt count, unless another one at the batch already does."""
+        attempt = folder.rsplit("/", 1)[-1]
+        return storage.write_once(self.spark, f"{self.root}/commits", f"{batch:06d}", f"{batch},{attempt}\n")
+
+
+def newest(rows: DataFrame, key: str) -> DataFrame:
+    """One row a key, from the last batch that has it.  Of several in that
+    batch, the greatest by its columns in order."""
+    others = [c for c in rows.columns if c not in (key, "batch")]
+    return rows.groupBy(key).agg(F.max(F.struct("batch", *others)).alias("row")).select(
+        key, *(f"row.{c}" for c in others))
 
 
 def _page_summary(stage_pageviews: DataFrame) -> DataFrame:
@@ -93,116 +108,74 @@ def _page_summary(stage_pageviews: DataFrame) -> DataFrame:
     )
 
 
-def _merge_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
-    return old.unionByName(new).groupBy("website_session_id").agg(
-        F.min("first_view").alias("first_view"), F.max("last_view").alias("last_view"),
-        F.sum("pageview_count").alias("pageview_count"))
-
-
-def _empty_session_state(spark: SparkSession) -> dict[str, DataFrame]:
-    from clickcart.schemas import SHOP_ORDERS, WEBSITE_PAGEVIEWS, WEBSITE_SESSIONS
-
-    sessions = staging.stage_sessions(spark.createDataFrame([], WEBSITE_SESSIONS))
-    pages = _page_summary(staging.stage_pageviews(spark.createDataFrame([], WEBSITE_PAGEVIEWS)))
-    orders = staging.stage_orders(spark.createDataFrame([], SHOP_ORDERS))
-    fct = marts.fct_sessions(sessions, staging.stage_pageviews(
-        spark.createDataFrame([], WEBSITE_PAGEVIEWS)), orders)
-    return {"sessions": sessions, "pages": pages, "orders": orders, "fct_sessions": fct}
-
-
 def apply_session_batch(spark: SparkSession, root: str, batch: int, sessions: DataFrame,
                         pageviews: DataFrame, orders: DataFrame) -> bool:
     """Merge one batch of raw sessions, pageviews and orders into the stored
     session fact.  Returns False when the batch was already applied."""
     state = VersionedState(spark, root)
-    last = state.last_batch()
-    if batch <= last:
+    if not state.is_next(batch):
         return False
-    if batch != last + 1:
-        raise ValueError(f"batch {batch} follows {last}; batches must be applied in order")
-    empty = _empty_session_state(spark)
-    prev_fct = empty["fct_sessions"] if last < 0 else state.table("fct_sessions")
-
-    # Sessions, per-session pageview summaries and orders only ever grow, so
-    # each version stores just its batch's rows; the fact rows of affected
-    # sessions are rebuilt from all committed rows of those sessions.
     folder = state.begin(batch)
-    new_sessions = state.write(folder, "sessions", staging.stage_sessions(sessions))
-    new_views = staging.stage_pageviews(pageviews)
-    new_pages = state.write(folder, "pages", _page_summary(new_views))
-    new_orders = state.write(folder, "orders", staging.stage_orders(orders))
-    all_sessions = state.deltas("sessions", empty["sessions"].schema).unionByName(new_sessions)
-    all_pages = _merge_summaries(state.deltas("pages", empty["pages"].schema), new_pages)
-    all_orders = state.deltas("orders", empty["orders"].schema).unionByName(new_orders)
+    new_sessions = state.write(folder, "sessions", staging.stage_sessions(sessions), batch)
+    new_pages = state.write(folder, "pages", _page_summary(staging.stage_pageviews(pageviews)), batch)
+    new_orders = state.write(folder, "orders", staging.stage_orders(orders), batch)
+    all_orders = state.with_earlier(folder, "orders")
 
+    # An order delivered again may have left another session.
+    order_sessions = all_orders.join(new_orders.select("order_id"), "order_id", "left_semi")
     affected = (
         new_sessions.select("website_session_id")
         .unionByName(new_pages.select("website_session_id"))
-        .unionByName(new_orders.select("website_session_id"))
+        .unionByName(order_sessions.select("website_session_id"))
         .where(F.col("website_session_id").isNotNull())
         .distinct()
     )
-    pages = all_pages.join(affected, "website_session_id", "left_semi").select(
-        "website_session_id", F.col("first_view.pageview_url").alias("landing_page"),
-        F.col("last_view.pageview_url").alias("exit_page"), "pageview_count")
-    touched = all_sessions.join(affected, "website_session_id", "left_semi")
-    order_rows = all_orders.join(affected, "website_session_id", "left_semi").select(
+    touched = newest(state.with_earlier(folder, "sessions").join(affected, "website_session_id", "left_semi"),
+                     "website_session_id")
+    pages = (
+        state.with_earlier(folder, "pages").join(affected, "website_session_id", "left_semi")
+        .groupBy("website_session_id")
+        .agg(F.min("first_view").alias("first"), F.max("last_view").alias("last"),
+             F.sum("pageview_count").alias("pageview_count"))
+        .select("website_session_id", F.col("first.pageview_url").alias("landing_page"),
+                F.col("last.pageview_url").alias("exit_page"), "pageview_count")
+    )
+    order_rows = newest(all_orders, "order_id").join(affected, "website_session_id", "left_semi").select(
         "website_session_id", "order_id", F.col("price_usd").alias("revenue_usd"))
     rebuilt = (
         touched.join(pages, "website_session_id", "left")
         .join(order_rows, "website_session_id", "left")
-        .select(
-            "website_session_id", F.col("created_at").alias("session_started_at"), "user_id",
-            "is_repeat_session", "utm_source", "utm_campaign", "utm_content", "device_type",
-            "http_referer", "landing_page", "exit_page",
-            F.coalesce("pageview_count", F.lit(0).cast("long")).alias("pageview_count"),
-            "order_id", "revenue_usd", F.col("order_id").isNotNull().alias("is_converted_session"))
+        .withColumn("session_started_at", F.col("created_at"))
+        .withColumn("pageview_count", F.coalesce("pageview_count", F.lit(0).cast("long")))
+        .withColumn("is_converted_session", F.col("order_id").isNotNull())
     )
-    kept = prev_fct.join(affected, "website_session_id", "left_anti")
-    state.write(folder, "fct_sessions", kept.unionByName(rebuilt).select(*FCT_SESSIONS_COLUMNS))
-    state.commit(folder, batch)
-    return True
-
-
-def _empty_order_state(spark: SparkSession, products: DataFrame) -> dict[str, DataFrame]:
-    from clickcart.schemas import SHOP_ORDERS, WEBSITE_SESSIONS
-
-    sessions = staging.stage_sessions(spark.createDataFrame([], WEBSITE_SESSIONS))
-    orders = staging.stage_orders(spark.createDataFrame([], SHOP_ORDERS))
-    return {"sessions": sessions, "orders": orders,
-            "fct_orders": marts.fct_orders(orders, sessions, staging.stage_products(products))}
+    state.write(folder, "fct_sessions", rebuilt.select(*FCT_SESSIONS_COLUMNS), batch)
+    return state.commit(folder, batch)
 
 
 def apply_order_batch(spark: SparkSession, root: str, batch: int, orders: DataFrame,
                       sessions: DataFrame, products: DataFrame) -> bool:
     """Upsert one batch of raw orders and sessions into the stored order
-    fact; orders whose session arrives later get their channel then."""
+    fact; orders whose session arrives later get their channel then.
+    Returns False when the batch was already applied."""
     state = VersionedState(spark, root)
-    last = state.last_batch()
-    if batch <= last:
+    if not state.is_next(batch):
         return False
-    if batch != last + 1:
-        raise ValueError(f"batch {batch} follows {last}; batches must be applied in order")
-    empty = _empty_order_state(spark, products)
-    prev_fct = empty["fct_orders"] if last < 0 else state.table("fct_orders")
-
-    # Sessions and orders only grow: each version stores its batch's rows,
-    # and reads take the committed versions plus this batch.
     folder = state.begin(batch)
-    new_sessions = state.write(folder, "sessions", staging.stage_sessions(sessions))
-    new_orders = state.write(folder, "orders", staging.stage_orders(orders))
-    all_sessions = state.deltas("sessions", empty["sessions"].schema).unionByName(new_sessions)
-    all_orders = state.deltas("orders", empty["orders"].schema).unionByName(new_orders)
+    new_sessions = state.write(folder, "sessions", staging.stage_sessions(sessions), batch)
+    new_orders = state.write(folder, "orders", staging.stage_orders(orders), batch)
+    all_orders = state.with_earlier(folder, "orders")
     arrived = new_sessions.select("website_session_id")
     affected = (
         new_orders.select("order_id")
         .unionByName(all_orders.join(arrived, "website_session_id", "left_semi").select("order_id"))
         .distinct()
     )
-    rebuilt = marts.fct_orders(
-        all_orders.join(affected, "order_id", "left_semi"), all_sessions,
-        staging.stage_products(products))
-    kept = prev_fct.join(affected, "order_id", "left_anti")
-    state.write(folder, "fct_orders", kept.unionByName(rebuilt))
-    state.commit(folder, batch)
-    return True
+    touched = newest(all_orders.join(affected, "order_id", "left_semi"), "order_id")
+    their_sessions = newest(
+        state.with_earlier(folder, "sessions").join(
+            touched.select("website_session_id"), "website_session_id", "left_semi"),
+        "website_session_id")
+    state.write(folder, "fct_orders",
+                marts.fct_orders(touched, their_sessions, staging.stage_products(products)), batch)
+    return state.commit(folder, batch)

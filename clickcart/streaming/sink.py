@@ -2,8 +2,8 @@
 
 Each micro-batch writes its output under its own batch id and then a commit
 marker.  A batch that Spark re-runs after a failure carries the same id and
-the same rows, so it overwrites its own folder and nothing is counted twice;
-a batch without marker is ignored by readers.
+the same rows: it is left as it is if its marker stands, and written anew if
+not.  A batch without marker is ignored by readers.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ class EpochSink:
 
     def write(self, df: DataFrame, epoch: int) -> None:
         folder = self._folder(epoch)
+        if storage.exists(df.sparkSession, f"{folder}/{storage.MARKER}"):
+            return
         df.write.mode("overwrite").parquet(f"{folder}/data")
         storage.write_marker(df.sparkSession, f"{folder}/{storage.MARKER}", str(epoch))
 

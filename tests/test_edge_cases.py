@@ -8,7 +8,7 @@ from clickcart.functions import clean_tag, div_round_half_away, pct, round_half_
 from clickcart.operators import analyses, funnel, quality, reports
 from clickcart.plans.models import ShopModels
 from tests.tables import (
-    FUNNEL_STEPS, item, money, order, pageview, raw_tables, refund, session,
+    FUNNEL_STEPS, at, item, money, order, pageview, raw_tables, refund, session,
 )
 
 
@@ -230,3 +230,69 @@ def test_session_merge_handles_late_rows_reruns_and_stopped_attempts(spark):
     assert merged.where("website_session_id = 1 AND order_id IS NULL").count() == 0
     assert len(incremental.VersionedState(spark, root).committed()) == 3
     assert storage.exists(spark, root)
+
+
+def test_session_merge_replaces_sessions_and_orders_delivered_again(spark):
+    import tempfile
+
+    from clickcart.streaming import incremental
+
+    root = tempfile.mkdtemp(prefix="merge-test-")
+    batches = [
+        dict(website_sessions=[session(1), session(2)], shop_orders=[order(10, 1, 20), order(11, 1, 7)]),
+        dict(website_sessions=[session(2, device="mobile")], shop_orders=[order(10, 2, 30)]),
+        dict(website_pageviews=[pageview(1, 1, "/home")]),
+    ]
+    for number, rows_of_batch in enumerate(batches):
+        raw = raw_tables(spark, **rows_of_batch)
+        assert incremental.apply_session_batch(
+            spark, root, number, raw["website_sessions"], raw["website_pageviews"], raw["shop_orders"])
+    merged = incremental.VersionedState(spark, root).table("fct_sessions")
+    found = merged.select("website_session_id", "device_type", "order_id", "revenue_usd", "pageview_count")
+    assert sorted(rows(found)) == [(1, "desktop", 11, money(7), 1), (2, "mobile", 10, money(30), 0)]
+
+
+def test_order_merge_counts_one_of_two_overlapping_attempts(spark, monkeypatch):
+    import tempfile
+
+    from clickcart.streaming import incremental
+
+    root = tempfile.mkdtemp(prefix="merge-test-")
+    products = raw_tables(spark, products=[(1, at(), "Bear")])["products"]
+
+    def apply(number, sessions, orders):
+        raw = raw_tables(spark, website_sessions=sessions, shop_orders=orders)
+        return incremental.apply_order_batch(
+            spark, root, number, raw["shop_orders"], raw["website_sessions"], products)
+
+    assert apply(0, [], [order(1, 5, 20), order(2, 6, 9)])
+    assert apply(1, [session(5)], [order(2, 6, 10)])
+    # A second attempt that started before the first one's commit.
+    with monkeypatch.context() as late:
+        late.setattr(incremental.VersionedState, "is_next", lambda self, batch: True)
+        assert not apply(1, [session(5)], [order(2, 6, 11)])
+    merged = incremental.VersionedState(spark, root).table("fct_orders")
+    assert sorted(rows(merged.select("order_id", "price_usd", "utm_source"))) == [
+        (1, money(20), "ads"), (2, money(10), None)]
+
+
+def test_funnel_stream_equals_the_batch_funnel_with_one_hot_session(spark):
+    import tempfile
+
+    from clickcart.streaming import funnel_reach
+
+    root = tempfile.mkdtemp(prefix="funnel-test-")
+    steps = funnel.funnel_steps(spark)
+    arrivals = [
+        [pageview(i, 1, "/products", i) for i in range(500)] + [pageview(900, 2, " /Cart ", 5)],
+        [pageview(901, 1, "/cart", -60), pageview(902, None, "/billing"), pageview(902, None, "/billing"),
+         pageview(903, 3, "/home"), pageview(904, 2, "/home", 9)],
+    ]
+    for views in arrivals:
+        raw_tables(spark, website_pageviews=views)["website_pageviews"].coalesce(1).write.mode(
+            "append").parquet(f"{root}/input")
+        streamed = funnel_reach.run_funnel_reach(spark, f"{root}/input", steps, f"{root}/state")
+    everything = ShopModels(raw_tables(spark, website_pageviews=sum(arrivals, [])))
+    assert rows(streamed) == rows(funnel.funnel_dropoff(everything.stage_pageviews, steps))
+    assert [r[:3] for r in rows(streamed)] == [
+        (1, "home_or_lander", 3), (2, "product_page", 2), (3, "cart", 2)]
