@@ -175,7 +175,9 @@ def confirmed_links(documents: DataFrame, grouped: DataFrame, words_per_shingle:
     tiles = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.transform(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block")),
         lambda other: F.least(other, "block") * F.col("blocks") + F.greatest(other, "block")))
-    placed = placed.select("id", "component", tiles.alias("tiles"))
+    # Written first: where few texts have a partner, Spark then sends their ids
+    # to the texts instead of moving all texts.
+    placed = stored(placed.select("id", "component", tiles.alias("tiles")), "placed")
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(placed, F.col("doc_id") == F.col("id"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
