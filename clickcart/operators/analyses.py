@@ -2,7 +2,7 @@
 
 Rates are percentages rounded to two places, halves away from zero; means of
 rounded rates are taken exactly in whole hundredths.  Windows without a
-partition run over already aggregated rows (days, steps), never raw data.
+partition run over already aggregated rows (days, steps, products), never raw data.
 """
 
 from __future__ import annotations
@@ -123,13 +123,11 @@ def refund_risk_by_product(fct_order_items: DataFrame, fct_refunds: DataFrame,
         .withColumn("refund_rate_pct", pct("items_refunded", "items_sold"))
         .withColumn("_cents", to_cents("refund_rate_pct"))
     )
-    # The mean over all products comes from a one-row aggregate attached to
-    # every product row by broadcast: one partial sum per task, no window
-    # gathering the catalogue in one task, and the totals are plain columns
-    # that later filters cannot duplicate.
-    totals = per_product.agg(F.sum("_cents").alias("_all_cents"),
-                             F.count(F.lit(1)).alias("_all_products"))
-    per_product = attach_totals(per_product, totals)
+    # The mean over all products is a window over one row per product, so the
+    # join of items and refunds runs once.
+    catalogue = Window.partitionBy()
+    per_product = (per_product.withColumn("_all_cents", F.sum("_cents").over(catalogue))
+                   .withColumn("_all_products", F.count(F.lit(1)).over(catalogue)))
     total_cents = F.col("_all_cents")
     products = F.col("_all_products")
     return per_product.select(

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickcart.session import new_run_id, work_folder
+
 # Surplus copies generated from one chunk row.
 COPIES_PER_CHUNK = 100_000
 
@@ -34,9 +36,14 @@ def deduplicated(raw: DataFrame) -> DataFrame:
 
 def surplus_copies(raw: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """``copies - 1`` rows for every repeated row."""
-    columns = raw.columns
+    return surplus_of(copy_counts(raw), copies_per_chunk)
+
+
+def surplus_of(counted: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """``copies - 1`` rows for every distinct row of ``copy_counts``."""
+    columns = [name for name in counted.columns if name != "copies"]
     extra = F.col("copies") - 1
-    chunks = repeated_rows(raw).select(
+    chunks = counted.where(F.col("copies") > 1).select(
         *columns, "copies",
         F.explode(F.sequence(F.lit(0).cast("long"),
                              F.floor((extra - 1) / F.lit(copies_per_chunk)).cast("long"))).alias("_chunk"),
@@ -51,13 +58,19 @@ def surplus_copies(raw: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) ->
 
 def quarantine_pageview_duplicates(raw: DataFrame, deduplicated_path: str,
                                    quarantine_path: str) -> DataFrame:
-    """Write the deduplicated pageviews and the quarantined surplus copies;
-    return the report of repeated rows (read back from what was written)."""
-    deduplicated(raw).write.mode("overwrite").parquet(deduplicated_path)
-    surplus_copies(raw).write.mode("overwrite").parquet(quarantine_path)
+    """Write the deduplicated pageviews and the quarantined surplus copies to
+    two new folders; return the report of repeated rows.
+
+    The rows are grouped once: their counts are written to the shared work
+    folder, and both tables and the report are read from there.
+    """
     spark = raw.sparkSession
-    quarantined = spark.read.parquet(quarantine_path)
-    return quarantined.groupBy(*raw.columns).agg((F.count(F.lit(1)) + 1).alias("copies"))
+    counts_path = work_folder(spark, "copy_counts", new_run_id())
+    copy_counts(raw).write.parquet(counts_path)
+    counted = spark.read.parquet(counts_path)
+    counted.drop("copies").write.parquet(deduplicated_path)
+    surplus_of(counted).write.parquet(quarantine_path)
+    return counted.where(F.col("copies") > 1)
 
 
 # Reference SQL (DuckDB): repeated raw pageview rows with their copy counts.

@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickcart.operators.prefilter import likely_among
 from clickcart.schemas import SOURCE_FOREIGN_KEYS, SOURCE_SCHEMAS, primary_key, required_columns
 
 DEFAULT_TOLERANCE = Decimal("0.01")
@@ -207,22 +208,20 @@ def check_not_null(models, only: set[str] | None = None) -> DataFrame:
     return _union(frames)
 
 
-def check_relationship(models, only: set[str] | None = None) -> DataFrame:
-    """Child rows whose foreign key matches no parent key.
+def _values_without_parent(models, relationships) -> DataFrame:
+    """Foreign key values that no parent has, with the number of their rows:
+    model, column_name, missing_value and rows.
 
-    Children and parent keys of all nine relationships are united and tagged
-    with the relationship, so one anti join checks them all.
+    Child keys of every relationship are counted per value first (combined
+    map-side), so a value that very many rows hold reaches the anti join as
+    one row.
     """
-    relationships = [r for r in RELATIONSHIPS if only is None or r[0] in only]
-    if not relationships:
-        return None
-    children = _union([
+    values = _union([
         models.model(child).where(F.col(column).isNotNull()).select(
             F.lit(child).alias("model"), F.lit(column).alias("column_name"),
-            F.col(models.model(child).columns[0]).cast("long").alias("row_key"),
             F.col(column).cast("long").alias("missing_value"))
         for child, column, _, _ in relationships
-    ])
+    ]).groupBy("model", "column_name", "missing_value").agg(F.count(F.lit(1)).alias("rows"))
     parents = _union([
         models.model(parent).select(
             F.lit(child).alias("_child"), F.lit(column).alias("_column"),
@@ -230,37 +229,42 @@ def check_relationship(models, only: set[str] | None = None) -> DataFrame:
         for child, column, parent, key in relationships
     ])
     matched = (
-        (children["model"] == parents["_child"]) & (children["column_name"] == parents["_column"])
-        & (children["missing_value"] == parents["_key"])
+        (values["model"] == parents["_child"]) & (values["column_name"] == parents["_column"])
+        & (values["missing_value"] == parents["_key"])
     )
-    return children.join(parents, matched, "left_anti")
+    return values.join(parents, matched, "left_anti")
 
 
-def relationship_failures(models, only: set[str] | None = None) -> DataFrame | None:
-    """(check_name, failures) for the relationship checks.
+def check_relationship(models, only: set[str] | None = None) -> DataFrame:
+    """Child rows whose foreign key matches no parent key.
 
-    Child keys of every relationship are counted per value first (combined
-    map-side), then one anti join against the tagged parent keys finds the
-    values without parent and sums their rows.
+    The values without a parent are found first, for all nine relationships
+    together; then only rows that may hold one of them are shuffled.
     """
     relationships = [r for r in RELATIONSHIPS if only is None or r[0] in only]
     if not relationships:
         return None
-    values = _union([
+    children = _union([
         models.model(child).where(F.col(column).isNotNull()).select(
-            F.lit(f"relationships_{child}_{column}").alias("check_name"),
-            F.col(column).cast("long").alias("_value"))
+            F.lit(child).alias("model"), F.lit(column).alias("column_name"),
+            F.col(models.model(child).columns[0]).cast("long").alias("row_key"),
+            F.col(column).cast("long").alias("missing_value"))
         for child, column, _, _ in relationships
-    ]).groupBy("check_name", "_value").agg(F.count(F.lit(1)).alias("_rows"))
-    parents = _union([
-        models.model(parent).select(
-            F.lit(f"relationships_{child}_{column}").alias("_check"),
-            F.col(key).cast("long").alias("_key"))
-        for child, column, parent, key in relationships
     ])
-    matched = (values["check_name"] == parents["_check"]) & (values["_value"] == parents["_key"])
-    return values.join(parents, matched, "left_anti").groupBy("check_name").agg(
-        F.sum("_rows").cast("long").alias("failures"))
+    key = ["model", "column_name", "missing_value"]
+    missing = _values_without_parent(models, relationships).select(*key)
+    return likely_among(children, missing, dict(zip(key, key))).join(missing, key, "left_semi").select(
+        "model", "column_name", "row_key", "missing_value")
+
+
+def relationship_failures(models, only: set[str] | None = None) -> DataFrame | None:
+    """(check_name, failures) for the relationship checks."""
+    relationships = [r for r in RELATIONSHIPS if only is None or r[0] in only]
+    if not relationships:
+        return None
+    name = F.concat(F.lit("relationships_"), F.col("model"), F.lit("_"), F.col("column_name"))
+    return _values_without_parent(models, relationships).groupBy(name.alias("check_name")).agg(
+        F.sum("rows").cast("long").alias("failures"))
 
 
 _MODEL_KEYS = {

@@ -205,20 +205,27 @@ def repeat_purchase_intervals(sequence_user_orders: DataFrame) -> DataFrame:
 
 
 def top_sessions_by_pageviews(stage_pageviews: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` sessions with the most pageview rows (ties by lower id)."""
-    per_session = (
+    """The ``k`` sessions with the most pageview rows (ties by lower id).
+
+    Sessions are ranked by their row counts alone; URLs and times are then
+    looked at for the ``k`` that stay, which are few enough to broadcast.
+    """
+    counts = (
         stage_pageviews.where(F.col("website_session_id").isNotNull())
-        .groupBy("website_session_id")
+        .groupBy("website_session_id").agg(F.count(F.lit(1)).alias("pageviews"))
+    )
+    order = [F.col("pageviews").desc(), F.col("website_session_id").asc()]
+    top = counts.orderBy(*order).limit(k)
+    details = (
+        stage_pageviews.join(F.broadcast(top), "website_session_id")
+        .groupBy("website_session_id", "pageviews")
         .agg(
-            F.count(F.lit(1)).alias("pageviews"),
             F.count_distinct("pageview_url").alias("distinct_urls"),
             F.min("created_at").alias("first_seen_at"),
             F.max("created_at").alias("last_seen_at"),
         )
     )
-    order = [F.col("pageviews").desc(), F.col("website_session_id").asc()]
-    top = per_session.orderBy(*order).limit(k)
-    return top.select(
+    return details.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("session_rank"),
         "website_session_id", "pageviews", "distinct_urls", "first_seen_at", "last_seen_at",
     )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from clickcart.operators import dedup, sequencing
+from clickcart.operators import dedup, reports, sequencing
+from clickcart.operators.prefilter import likely_among
 from clickcart.plans import jobs
 from clickcart.plans.models import ShopModels
 from clickcart.operators.sequencing import SEQUENCE_PAGEVIEWS_SQL, SEQUENCE_USER_ORDERS_SQL
@@ -117,3 +118,25 @@ def test_split_path_shuffles_the_rows_once(spark, medium):
     row_shuffles = [line for line in final.split("\n")
                     if "Exchange hashpartitioning(website_session_id" in line and "_chunk" in line]
     assert len(row_shuffles) == 1
+
+
+def test_likely_rows_hold_all_wanted_ones_and_few_others(spark):
+    rows = spark.range(-20000, 20000).selectExpr("if(id = 7, null, id) as key")
+    wanted = spark.range(-20000, 20000, 50)
+    got = {row.key for row in likely_among(rows, wanted, {"key": "id"}).collect()}
+    assert set(range(-20000, 20000, 50)) <= got
+    assert len(got) < 820
+    assert likely_among(rows, wanted.where("false"), {"key": "id"}).count() == 0
+
+
+def test_excess_refunds_join_items_and_refunds_once(spark, small):
+    plan = jobs.excess_refunds(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.split("\n") if "Join LeftOuter, (order_item_id" in line]) == 1
+
+
+def test_top_sessions_break_ties_by_id_and_count_urls_once(spark):
+    # Made up for the test: two sessions with three rows, one with a repeated URL and a NULL.
+    rows = [(9, "/a", 3), (9, "/a", 1), (9, None, 2), (4, "/a", 5), (4, "/b", 6), (4, "/c", 7), (5, "/a", 1), (None, "/a", 1)]
+    views = spark.createDataFrame(rows, "website_session_id long, pageview_url string, created_at long")
+    got = [tuple(row) for row in reports.top_sessions_by_pageviews(views, k=2).collect()]
+    assert got == [(1, 4, 3, 3, 5, 7), (2, 9, 3, 1, 1, 3)]
