@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcart.llm.components import components, local_components
-from clickcart.llm.tables import likely_among, stored
+from clickcart.llm.tables import stored
 from clickcart.llm.words import (
     binary_column, by_bytes, mix, sequence_hashes, sorted_distinct, whole_runs, word_hashes)
+from clickcart.operators.prefilter import likely_among
 
 # 24 bands of 4 minima: a pair that is 80 % alike shares no band once in 300,000.
 BANDS, BAND_ROWS = 24, 4
@@ -176,7 +177,7 @@ def confirmed_links(documents: DataFrame, grouped: DataFrame, words_per_shingle:
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block")),
         lambda other: F.least(other, "block") * F.col("blocks") + F.greatest(other, "block")))
     placed = placed.select("id", "component", tiles.alias("tiles"))
-    texts = likely_among(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id", grouped, "id")
+    texts = likely_among(documents.select(F.col("doc_id").cast("long"), "text"), grouped, {"doc_id": "id"})
     texts = texts.join(placed, F.col("doc_id") == F.col("id"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,26 +20,6 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def likely_among(frame: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
-    """Drop most rows whose key is not among the wanted ones, without a shuffle.
-
-    Every wanted key sets one of 2 ** 26 bits, chosen by its hash, and rows
-    whose bit is not set go.  No wanted row is lost, and some others stay, so a
-    join has to follow; it then moves few rows that it doesn't need.  The
-    broadcast bits are at most 2 ** 20 rows of two numbers, however many keys
-    there are; where keys set nearly all of them, nearly all rows stay.
-    """
-    def word(column: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(column), 44)
-
-    def bit(column: str) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(column).bitwiseAND(63).cast("int"))
-
-    bits = wanted.groupBy(word(wanted_key).alias("wanted_word")).agg(F.bit_or(bit(wanted_key)).alias("wanted_bits"))
-    return (frame.join(F.broadcast(bits), (word(key) == F.col("wanted_word"))
-                       & (F.col("wanted_bits").bitwiseAND(bit(key)) != 0), "left_semi"))
-
-
 def fold(key: str, folds: int) -> Column:
     """The fold of a row, from the CRC-32 of its key's text; null keys are in fold 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds, F.lit(0))

@@ -13,7 +13,6 @@ from clickcart.llm import (
     byte_bpe, fingerprints, language_model, languages, mixing, near_texts, near_vectors, repeated_passages,
     token_counts, toxicity)
 from clickcart.llm.components import components
-from clickcart.llm.tables import likely_among
 from clickcart.llm.vocabulary import default_rank_file, read_ranks
 from tests.llm.conftest import ROWS
 
@@ -197,12 +196,3 @@ def test_toxicity_is_learned_from_words(spark):
     assert {r.doc_id: r.predicted for r in toxicity.score_toxicity(asked, model).collect()} == {1: 1, 2: 0, 3: 0, 4: 0}
     unlearned = toxicity.fit(texts.limit(0), labels)
     assert {r.score for r in toxicity.score_toxicity(asked, unlearned).collect()} == {0.5}
-
-
-def test_likely_rows_hold_all_wanted_ones_and_few_others(spark):
-    rows = spark.range(-20000, 20000).selectExpr("if(id = 7, null, id) as key")
-    wanted = spark.range(-20000, 20000, 50)
-    got = {row.key for row in likely_among(rows, "key", wanted, "id").collect()}
-    assert set(range(-20000, 20000, 50)) <= got
-    assert len(got) < 820
-    assert likely_among(rows, "key", wanted.where("false"), "id").count() == 0
