@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ LONGEST_GRAM = 4
 HASHED_GRAMS = 1 << 13  # columns of a presence matrix
 TEXTS_AT_ONCE = 256
 PIECE = 1 << 20
+_HAS_LETTER = r"text rlike r'\p{L}'"
 
 # ASCII letters are folded to lower case; other ASCII characters count as spaces.
 _LETTERS = np.arange(256, dtype=np.uint64)
@@ -71,9 +73,11 @@ class LanguageModel:
 def fit(labelled: DataFrame, rows_per_language: int = 800, landmarks_per_language: int = 64,
         ridge: float = 1e-3) -> LanguageModel:
     """Learn from text and lang of up to ``rows_per_language`` labelled rows of
-    each language; nulls are left out.  Presence rows are computed by the
-    tasks; the sample's, one bit for each column, are gathered to solve the
-    regression."""
+    each language; nulls and texts without letters are left out, and texts
+    with the same n-grams count once.  A hash of the n-grams picks the
+    landmarks, so they are spread over the sample.  Presence rows are computed
+    by the tasks; the sample's, one bit for each column, are gathered to solve
+    the regression."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
             for at in range(0, len(batch), TEXTS_AT_ONCE):
@@ -82,9 +86,11 @@ def fit(labelled: DataFrame, rows_per_language: int = 800, landmarks_per_languag
                 yield pa.RecordBatch.from_arrays(
                     [part.column("lang"), pa.array([row.tobytes() for row in bits], pa.binary())], ["lang", "grams"])
 
-    sample = sample_by_label(labelled, labelled, "lang", rows_per_language)
-    rows = sorted((row.lang, bytes(row.grams)) for row in
-                  sample.select("lang", "text").mapInArrow(describe, "lang string, grams binary").collect())
+    lettered = labelled.where(_HAS_LETTER)
+    sample = sample_by_label(lettered, lettered, "lang", rows_per_language)
+    found = {(row.lang, bytes(row.grams)) for row in
+             sample.select("lang", "text").mapInArrow(describe, "lang string, grams binary").collect()}
+    rows = sorted(found, key=lambda row: (row[0], blake2b(row[1]).digest()))
     languages = sorted({lang for lang, _ in rows})
     if not rows:
         return LanguageModel([], np.zeros((0, HASHED_GRAMS), np.float32), np.zeros((0, 0), np.float32))
@@ -148,7 +154,7 @@ def _classified(documents: DataFrame, model: LanguageModel) -> DataFrame:
                         [part.column("row"), part.column("has_letter"), pa.array(names[best], pa.string()),
                          pa.array(score)], ["row", "has_letter", "lang_pred", "score"])
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
+    has_letter = F.coalesce(F.expr(_HAS_LETTER), F.lit(False)).alias("has_letter")
     rows = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"), has_letter)
     schema = StructType().add("row", rows.schema["row"].dataType).add("has_letter", "boolean")
     return rows.mapInArrow(predict, schema.add("lang_pred", "string").add("score", "double"))

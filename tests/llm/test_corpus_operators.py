@@ -133,6 +133,18 @@ def test_language_is_learned_and_und_without_letters(spark):
     assert {r.lang_pred for r in languages.classify(asked, unlearned).collect()} == {"und"}
 
 
+def test_languages_are_learned_beside_empty_and_repeated_texts(spark):
+    # Made-up sentences, among many empty texts and copies of one short text.
+    english, german = "the house and the tree stand there with them", "das haus und der baum stehen dort mit ihnen"
+    texts = [(text, lang) for lang, sentence in (("en", english), ("de", german))
+             for text in [""] * 100 + ["12 !"] * 100 + ["a"] * 100 + [f"{sentence} {i}" for i in range(20)]]
+    model = languages.fit(spark.createDataFrame([(i, *row) for i, row in enumerate(texts)],
+                                                "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, english), (2, german)], "doc_id long, text string")
+    got = {r.doc_id: (r.lang_pred, r.score > 0.8) for r in languages.classify(asked, model).collect()}
+    assert got == {1: ("en", True), 2: ("de", True)}
+
+
 def test_mixture_meets_its_targets(documents, nothing):
     plan = mixing.mixture_plan(documents).collect()
     total = sum(len(words(text)) for _, text, *_ in ROWS)
