@@ -75,12 +75,18 @@ def mixture_plan(documents: DataFrame, schedules: DataFrame | None = None) -> Da
     A source is passed over until its target is met; the last document taken
     is cut there, so each source delivers its target to the word.  Null texts
     have no words.  Documents follow each other by a hash of doc_id; rows with
-    the same id and size are interchangeable.  The cumulative sizes come from
-    sums over hash ranges, so that no task sees all of a large source.
+    the same id and size are interchangeable, and rows without an id are placed
+    by a hash of their text.  The cumulative sizes come from sums over hash
+    ranges, so that no task sees all of a large source.
     """
+    return _planned(documents.withColumn("mix_row", F.lit(0)), schedules).drop("mix_row")
+
+
+def _planned(documents: DataFrame, schedules: DataFrame | None) -> DataFrame:
+    """The plan of documents that have a number in ``mix_row``, with that number."""
     words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sizes = stored(documents.select("doc_id", "source", words.alias("size"), F.xxhash64("doc_id").alias("place")),
-                   "sizes")
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    sizes = stored(documents.select("mix_row", "doc_id", "source", words.alias("size"), place.alias("place")), "sizes")
     if schedules is None:
         schedules = source_schedules(sizes.select("source").distinct())
     # As many ranges as there are rows in a range, for the largest source.
@@ -93,7 +99,7 @@ def mixture_plan(documents: DataFrame, schedules: DataFrame | None = None) -> Da
     starts = sums.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
         F.col("s.source").alias("range_source"), F.col("range").alias("start_range"), "range_before",
         "source_size", "target", "start_weight", "end_weight")
-    in_range = (Window.partitionBy("source", "range").orderBy("place", "doc_id", "size")
+    in_range = (Window.partitionBy("source", "range").orderBy("place", "doc_id", "size", "mix_row")
                 .rowsBetween(Window.unboundedPreceding, -1))
     placed = sizes.withColumn("in_range", F.coalesce(F.sum("size").over(in_range), F.lit(0))).join(
         starts, F.col("source").eqNullSafe(F.col("range_source")) & (F.col("range") == F.col("start_range")))
@@ -102,7 +108,7 @@ def mixture_plan(documents: DataFrame, schedules: DataFrame | None = None) -> Da
     taken = sum((F.greatest(F.lit(0), F.least(F.col("size"), wanted - F.col("source_size") * turn - before))
                  for turn in range(MOST_REPEATS)), F.lit(0))
     time = training_time(F.try_divide(before, F.col("target")), F.col("start_weight"), F.col("end_weight"))
-    return placed.select("doc_id", "source", "size", "source_size", "target", before.alias("words_before"),
+    return placed.select("mix_row", "doc_id", "source", "size", "source_size", "target", before.alias("words_before"),
                          taken.cast("long").alias("taken"), "start_weight", "end_weight",
                          F.when(taken > 0, time).alias("position"))
 
@@ -113,21 +119,26 @@ def mix_documents(documents: DataFrame, schedules: DataFrame | None = None) -> D
     A document stands in the result once for each time that it is taken; where
     a source's target ends inside a document, that copy keeps only the words
     up to there.  Documents without words are not part of a mix by words.
+    Rows are told apart by a number written with them, so those that share an
+    id or have none are mixed like all others.
     """
-    plan = mixture_plan(documents, schedules).where("taken > 0")
+    rows = documents.select(F.monotonically_increasing_id().alias("mix_row"), F.struct(
+        *(F.col(f"`{name}`") for name in documents.columns)).alias("row"))
+    rows = stored(rows, "numbered")
+    plan = _planned(rows.select("mix_row", "row.doc_id", "row.source", "row.text"), schedules).where("taken > 0")
     left = F.round("target").cast("long") - F.col("words_before")
     turns = F.explode(F.sequence(F.lit(0), F.least(
         F.lit(MOST_REPEATS - 1), F.floor(F.try_divide(left - 1, F.col("source_size"))).cast("int"))))
     copies = plan.select("*", turns.alias("turn")).select(
-        F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("size").alias("mix_size"),
+        F.col("mix_row").alias("mix_id"), F.col("size").alias("mix_size"),
         F.least("size", left - F.col("turn") * F.col("source_size")).alias("mix_words"),
         training_time(F.try_divide(F.col("words_before") + F.col("turn") * F.col("source_size"), F.col("target")),
                       F.col("start_weight"), F.col("end_weight")).alias("mix_position"))
     cut = F.when(F.col("mix_words") < F.col("mix_size"), F.concat_ws(" ", F.slice(
-        F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0)), F.lit(1), F.col("mix_words").cast("int"))))
-    columns = [F.coalesce(cut, F.col("text")).alias("text") if name == "text" else F.col(f"`{name}`")
+        F.regexp_extract_all("row.text", F.lit(WORD_PATTERN), F.lit(0)), F.lit(1), F.col("mix_words").cast("int"))))
+    columns = [F.coalesce(cut, F.col("row.text")).alias("text") if name == "text" else F.col(f"row.`{name}`")
                for name in documents.columns]
-    return (documents.join(copies, F.col("doc_id") == F.col("mix_id")).orderBy("mix_position", "doc_id")
+    return (rows.join(copies, F.col("mix_row") == F.col("mix_id")).orderBy("mix_position", "row.doc_id", "mix_row")
             .select(*columns))
 
 

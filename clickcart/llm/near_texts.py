@@ -237,9 +237,20 @@ def link_texts(documents: DataFrame, words_per_shingle: int = 5, percent: int =
 
 def remove_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each group of near duplicates: the one with the
-    smallest doc_id, once.  Rows with a null id stay."""
-    kept = link_texts(documents).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
-    return (documents.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    smallest doc_id, once.  Rows with a null id stay.
+
+    Texts are linked by a hash of doc_id and text, so different texts that
+    share an id are documents of their own.
+    """
+    key = F.xxhash64("doc_id", "text")
+    known = documents.where("doc_id is not null")
+    links = link_texts(known.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    ids = known.select(key.alias("id_key"), F.col("doc_id").alias("id")).distinct()
+    kept = (links.distinct().join(ids, F.col("key") == F.col("id_key")).groupBy("component_id")
+            .agg(F.min(F.struct("id", "key"))["key"].alias("kept_key")).select("kept_key"))
+    rows = known.select(key.alias("key"), F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"))
+    return (rows.join(kept, F.col("key") == F.col("kept_key"), "left_semi").dropDuplicates(["key"])
+            .select(*(F.col(f"row.`{name}`") for name in documents.columns))
             .union(documents.where("doc_id is null")))
 
 

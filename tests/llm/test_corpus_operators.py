@@ -87,6 +87,15 @@ def test_near_texts_link_at_the_threshold(documents, nothing):
     assert near_texts.link_texts(nothing).count() == 0
 
 
+def test_different_texts_of_one_id_are_kept(spark):
+    # Made-up rows: id 2 has three texts, one of them twice and one like that of id 1.
+    rows = [(2, "red green blue"), (2, "one two three"), (2, "one two three"), (2, "up down left"), (1, "red green blue"),
+            (None, "red green blue")]
+    kept = near_texts.remove_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(
+        [(1, "red green blue"), (2, "one two three"), (2, "up down left"), (None, "red green blue")])
+
+
 def test_sets_are_linked_from_exactly_eighty_percent_on():
     base = np.arange(8, dtype=np.uint64)
     at, below = np.arange(10, dtype=np.uint64), np.arange(11, dtype=np.uint64)
@@ -160,6 +169,13 @@ def test_mixture_meets_its_targets(documents, nothing):
     assert mixing.mixture_plan(nothing).count() == 0
 
 
+def test_mixture_takes_rows_without_an_id_and_rows_that_share_one(spark):
+    # Made-up rows of a single source, whose target is its size: each comes once.
+    rows = [(None, "a b", "s"), (None, "c d e", "s"), (1, "f", "s"), (1, "f", "s"), (1, "g h", "s"), (2, "i", "s")]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert Counter(map(tuple, mixed)) == Counter(rows)
+
+
 def test_fingerprints_follow_the_next_document(documents, nothing):
     got = fingerprints.compare_with_edits(documents).collect()
     assert len(got) == len(ROWS)
