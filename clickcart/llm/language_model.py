@@ -1,11 +1,11 @@
-"""Scoring texts with an interpolated modified Kneser-Ney bigram model.
+"""Scoring texts with an interpolated modified Kneser-Ney model of word runs.
 
 The model is as large as the corpus is varied, so it is never gathered.  Each
-group of documents counts its words and word pairs and sends each once; the
-totals come back to the groups that hold the same ones.  A second exchange adds
-up what follows and what precedes each word.  A scoring task then holds the
-part of the model that its documents need: sorted arrays of hashes, and the
-numbers of each in unnamed files that it maps into memory.
+group of documents sends its different runs of words once, the longest first;
+the totals come back to the groups that hold the same ones.  From them follow
+what a group has to say about the runs one word shorter, and so on down to
+single words.  A scoring task then holds the part of the model that its
+documents need, in unnamed files that it maps into memory.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ from clickcart.llm import exchange
 from clickcart.llm.tables import fold
 from clickcart.llm.words import mix, word_hashes
 
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
+ORDER = 3
 # Hashes of the tokens that stand before and after every text, and of the
 # entry under which totals of the whole corpus are added up.
-TOTALS, BEFORE, AFTER = (np.uint64(value) for value in (1, 2, 3))
-LOWER_DISCOUNT = 0.75
+TOTALS, BEFORE, AFTER = (np.uint64(value) for value in (0, 2, 3))
 
 
 def mapped(values: np.ndarray) -> np.ndarray:
@@ -47,60 +47,97 @@ def short(hashes: np.ndarray) -> np.ndarray:
     return hashes & ~np.uint64(0xFF)
 
 
+class Runs:
+    """The different runs of one length in a group, sorted by hash.
+
+    ``entry`` has the run that ends at each token, or -1 where the text is too
+    short; ``context`` and ``suffix`` are the shorter runs without a run's last
+    and first word; ``opening`` tells runs that begin with the text.
+    """
+
+    def __init__(self, grams: np.ndarray, place: np.ndarray, trained: np.ndarray, length: int, shorter: Runs | None):
+        at = np.flatnonzero(place >= length - 1)
+        self.hashes, first, inverse = np.unique(short(mix(grams[at])), return_index=True, return_inverse=True)
+        self.entry = np.full(len(grams), -1)
+        self.entry[at] = inverse
+        first = at[first]
+        self.opening = place[first] == length - 1
+        self.counts = np.bincount(inverse[trained[at]], minlength=len(self.hashes))
+        if shorter:
+            self.context, self.suffix = shorter.entry[first - 1], shorter.entry[first]
+
+
 class Group:
-    """The words and word pairs of one group of documents."""
+    """The runs of up to ``order`` words of one group of documents."""
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, order: int):
         words, offsets = word_hashes(table.column("text"), fold_case=True)
-        self.sizes = np.diff(offsets) + 1
-        self.ends = np.cumsum(self.sizes)
+        self.order, self.sizes = order, np.diff(offsets) + 1
         tokens = np.insert(words, offsets[1:], AFTER)
-        before = np.concatenate([[BEFORE], tokens[:-1]]).astype(np.uint64)
-        before[self.ends[:-1]] = BEFORE
-        trained = np.repeat(table.column("trained").to_numpy(), self.sizes)
-        self.words, places = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        self.token, previous = places[:len(tokens)], places[len(tokens):]
-        pairs = short(mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens))
-        self.pairs, first, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
-        self.pair_before, self.pair_token = previous[first], self.token[first]
-        self.word_counts = np.bincount(self.token[trained], minlength=len(self.words))
-        starts = np.searchsorted(self.words, BEFORE)
-        self.word_counts[starts] += int(table.column("trained").to_numpy().sum())
-        self.pair_counts = np.bincount(self.pair[trained], minlength=len(self.pairs))
-
-    def count_message(self) -> tuple[np.ndarray, np.ndarray]:
-        hashes, order = np.concatenate([short(mix(self.words)), self.pairs]), self._count_order()
-        return hashes[order], np.concatenate([self.word_counts, self.pair_counts])[order, None]
-
-    def totals(self, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts in all groups, and whether this group is the first to have
-        the entry, of words and then pairs."""
-        back = np.empty(len(answers), np.int64)
-        back[self._count_order()] = answers[:, 0]
-        return back >> 1, back & 1 > 0
-
-    def _count_order(self) -> np.ndarray:
-        return np.argsort(np.concatenate([short(mix(self.words)), self.pairs]), kind="stable")
-
-    def context_message(self, totals: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word: how many different words follow it once, twice and
-        more often, and how many precede it; each pair is counted by one
-        group.  And for the corpus: pairs seen 1 to 4 times, tokens, different
-        words, different pairs."""
-        size = len(self.words)
-        word_totals, pair_totals = totals[:size], totals[size:]
-        mine = first[size:] & (pair_totals > 0)
-        seen = pair_totals[mine]
-        numbers = np.zeros((size + 1, 7), np.int64)
-        for column, chosen in enumerate((seen == 1, seen == 2, seen > 2)):
-            numbers[1:, column] = np.bincount(self.pair_before[mine][chosen], minlength=size)
-        numbers[1:, 3] = np.bincount(self.pair_token[mine], minlength=size)
-        real = self.words != BEFORE
-        numbers[0] = [*((seen == times).sum() for times in range(1, 5)), self.word_counts[real].sum(),
-                      (first[:size] & (word_totals > 0) & real).sum(), mine.sum()]
-        # All words' hashes are larger than the reserved ones.
-        hashes = np.concatenate([[TOTALS], self.words]).astype(np.uint64)
-        return hashes, numbers
+        tokens = np.insert(tokens, np.cumsum(self.sizes) - self.sizes, BEFORE)
+        lengths = self.sizes + 1
+        self.place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        trained = np.repeat(table.column("trained").to_numpy(), lengths)
+        grams, runs = tokens, None
+        self.runs = {}
+        for length in range(1, order + 1):
+            if runs:
+                grams = mix(np.concatenate([[np.uint64(0)], grams[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + tokens)
+            self.runs[length] = runs = Runs(grams, self.place, trained, length, runs)
+
+    def message(self, length: int, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What this group adds to the totals of its runs of a length.
+
+        The longest runs have their counts.  Shorter ones have the number of
+        different words before them (or their count, where they open a text),
+        then of the runs that they are the context of: the sum of these
+        numbers, and how many have 1, 2 and more; then their count.  The first
+        row is for the corpus: longer runs with the numbers 1 to 4, the sum of
+        the numbers, and how many runs there are.  Each longer run is counted
+        by one group.
+        """
+        if length == self.order:
+            return self.runs[length].hashes, self.runs[length].counts[:, None]
+        longer, (totals, first) = self.runs[length + 1], self.totals(length + 1, known)
+        number = totals[:, 0]
+        mine = first & (number > 0)
+        seen = number[mine]
+        corpus = [*((seen == times).sum() for times in range(1, 5)), seen.sum(), len(seen)]
+        if not length:
+            real = longer.hashes != short(mix(np.array([BEFORE])))[0]
+            corpus.append(totals[first & real, 5].sum())
+            return np.array([TOTALS]), np.array([corpus])
+        runs = self.runs[length]
+        size = len(runs.hashes)
+        numbers = np.zeros((size + 1, 6), np.int64)
+        numbers[0] = corpus
+        before = np.bincount(longer.suffix[mine], minlength=size)
+        numbers[1:, 0] = np.where(runs.opening, runs.counts if length > 1 else before, before)
+        numbers[1:, 1] = np.bincount(longer.context[mine], weights=seen, minlength=size)
+        for column, chosen in enumerate((seen == 1, seen == 2, seen > 2), 2):
+            numbers[1:, column] = np.bincount(longer.context[mine][chosen], minlength=size)
+        numbers[1:, 5] = runs.counts if length == 1 else 0
+        return np.concatenate([[TOTALS], runs.hashes]).astype(np.uint64), numbers
+
+    def answer(self, length: int, known: np.ndarray) -> np.ndarray:
+        """The answer to the message of a length, from all answers so far."""
+        at = 0
+        for asked in range(self.order, length - 1, -1):
+            rows = len(self.runs[asked].hashes) + (asked < self.order) if asked else 1
+            width = 1 if asked == self.order else 6 if asked else 7
+            found = known[at:at + rows * width].reshape(width, rows).T
+            at += rows * width
+        return found
+
+    def totals(self, length: int, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all groups together for each run of a length, and
+        whether this group is the first to have it."""
+        found = self.answer(length, known)[int(length < self.order):]
+        return found >> 1, found[:, 0] & 1 > 0
+
+    def corpus(self, length: int, known: np.ndarray) -> np.ndarray:
+        """Totals of the corpus over the runs of a length."""
+        return self.answer(length - 1, known)[0] >> 1
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -114,8 +151,9 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return np.clip(found, 0.05, np.array([0.95, 1.95, 2.95]))
 
 
-def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
-    """Log probabilities of all texts, learned from the rows where ``trained``.
+def score_texts(documents: DataFrame, trained: Column, order: int = ORDER) -> DataFrame:
+    """Log probabilities of all texts, learned from the rows where ``trained``,
+    by runs of up to ``order`` words (two or more).
 
     Returns row (all columns but text), n_tokens (words and one end), n_known
     (tokens that training has seen), train_tokens, base_score (add-one unigram
@@ -128,28 +166,33 @@ def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
     dealt = exchange.dealt(documents.withColumn("__trained", F.coalesce(trained, F.lit(False))), groups).select(
         "group", F.col("row.__trained").alias("trained"), "text", F.col("row").dropFields("__trained").alias("row"))
 
-    def count(table: pa.Table) -> pa.Table:
-        number = table.column("group")[0].as_py()
-        return exchange.as_table(exchange.message(number, *Group(table).count_message(), groups))
-
     def add_up(numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # The last bit tells the first of the groups; one number is sent back.
+        # The last bit tells the first of the groups.
         sums = 2 * np.repeat(np.add.reduceat(numbers, starts), sizes, axis=0)
         sums[starts] += 1
         return sums, np.repeat(sizes > 1, sizes)
 
-    def add_contexts(numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.repeat(np.add.reduceat(numbers, starts), sizes, axis=0), np.repeat(sizes > 1, sizes)
+    def all_answers(replies: pa.Table, width: int) -> np.ndarray:
+        notes = pc.greater_equal(replies.column("range"), groups)
+        return np.concatenate([exchange.in_order(replies.filter(notes), 1)[:, 0],
+                               exchange.in_order(replies.filter(pc.invert(notes)), width).T.ravel()])
 
-    def count_contexts(table: pa.Table, replies: pa.Table) -> pa.Table:
-        if not len(table):
-            return exchange.as_table([])
-        number, group = table.column("group")[0].as_py(), Group(table)
-        totals, first = group.totals(exchange.in_order(replies, 1))
-        rows = exchange.message(number, *group.context_message(totals, first), groups)
-        # The totals are needed again for scoring, in the group's own order.
-        own = exchange.pack(np.empty(0, np.uint64), totals)
-        return exchange.as_table([*rows, (number, groups + number, *own)])
+    def ask_first(table: pa.Table) -> pa.Table:
+        number = table.column("group")[0].as_py()
+        return exchange.as_table(exchange.message(
+            number, *Group(table, order).message(order, np.empty(0, np.int64)), groups))
+
+    def ask(length: int):
+        def ask_next(table: pa.Table, replies: pa.Table) -> pa.Table:
+            if not len(table):
+                return exchange.as_table([])
+            number = table.column("group")[0].as_py()
+            known = all_answers(replies, 1 if length == order - 1 else 6)
+            rows = exchange.message(number, *Group(table, order).message(length, known), groups)
+            # Earlier answers are needed again for scoring, in the group's own order.
+            own = exchange.pack(np.empty(0, np.uint64), known[:, None])
+            return exchange.as_table([*rows, (number, groups + number, *own)])
+        return ask_next
 
     schema = StructType().add("row", dealt.schema["row"].dataType)
     for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"),
@@ -160,36 +203,44 @@ def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not len(table):
             return arrow.empty_table()
-        group = Group(table)
-        notes = pc.greater_equal(replies.column("range"), groups)
-        totals = mapped(exchange.in_order(replies.filter(notes), 1)[:, 0])
-        merged = mapped(exchange.in_order(replies.filter(pc.invert(notes)), 7))
-        corpus, contexts = merged[0], merged[1:]
-        tokens, words, pairs = corpus[4:].tolist()
-        counts, pair_counts = totals[:len(group.words)], totals[len(group.words):]
-
+        group = Group(table, order)
+        known = mapped(all_answers(replies, 7))
+        words, tokens = (int(group.corpus(1, known)[column]) for column in (5, 6))
+        counts = group.totals(1, known)[0][:, 5]
         base = np.log10((counts + 1) / (tokens + words + 1))
-        lower = np.ones(len(counts))
-        if pairs:
-            spread = LOWER_DISCOUNT * words / (words + 1)
-            lower = (np.maximum(contexts[:, 3] - LOWER_DISCOUNT, 0) + spread) / pairs
-        off = discounts(corpus[:4])
-        context = np.maximum(counts[group.pair_before], 1)
-        kept = np.maximum(pair_counts - np.concatenate([[0], off])[np.minimum(pair_counts, 3)], 0) / context
-        freed = (contexts[:, :3] @ off)[group.pair_before] / context
-        freed[counts[group.pair_before] == 0] = 1
-        chance = np.log10(kept + freed * lower[group.pair_token])
-        starts = group.ends - group.sizes
+
+        real = group.place > 0
+        chance = np.ones(len(group.place))
+        for length in range(1, order + 1):
+            runs, corpus = group.runs[length], group.corpus(length, known)
+            number, off = group.totals(length, known)[0][:, 0], discounts(corpus[:4])
+            kept = np.maximum(number - np.concatenate([[0], off])[np.minimum(number, 3)], 0)
+            if length == 1:
+                # What single words give up is shared by all and one unseen word.
+                freed = np.array([*corpus[:2], words - corpus[:2].sum()]) @ off
+                found = (kept + freed / (words + 1)) / corpus[4] if words else np.ones(len(kept))
+            else:
+                followed = group.totals(length - 1, known)[0][runs.context]
+                total = np.maximum(followed[:, 1], 1)
+                freed = np.where(followed[:, 1] > 0, followed[:, 2:5] @ off / total, 1)
+                found = kept / total + freed * found[runs.suffix]
+            here = runs.entry >= 0
+            chance[here] = found[runs.entry[here]]
+        chance = np.log10(chance[real])
+        token = group.runs[1].entry[real]
+        starts = np.cumsum(group.sizes) - group.sizes
         return pa.table([
             table.column("row"), pa.array(group.sizes),
-            pa.array(np.add.reduceat((counts[group.token] > 0).astype(np.int64), starts)),
-            pa.array(np.full(len(starts), tokens)), pa.array(np.add.reduceat(base[group.token], starts)),
-            pa.array(np.add.reduceat(chance[group.pair], starts))], schema=arrow)
-
-    counted = exchange.answered(dealt.groupBy("group").applyInArrow(count, exchange.SCHEMA), add_up, groups, with_hashes=False)
-    contexts = exchange.answered(dealt.groupBy("group").cogroup(counted.groupBy("group")).applyInArrow(
-        count_contexts, exchange.SCHEMA), add_contexts, groups, with_hashes=False)
-    return dealt.groupBy("group").cogroup(contexts.groupBy("group")).applyInArrow(score, schema)
+            pa.array(np.add.reduceat((counts[token] > 0).astype(np.int64), starts)),
+            pa.array(np.full(len(starts), tokens)), pa.array(np.add.reduceat(base[token], starts)),
+            pa.array(np.add.reduceat(chance, starts))], schema=arrow)
+
+    sent = dealt.groupBy("group").applyInArrow(ask_first, exchange.SCHEMA)
+    for length in range(order - 1, -1, -1):
+        replies = exchange.answered(sent, add_up, groups, with_hashes=False)
+        sent = dealt.groupBy("group").cogroup(replies.groupBy("group")).applyInArrow(ask(length), exchange.SCHEMA)
+    replies = exchange.answered(sent, add_up, groups, with_hashes=False)
+    return dealt.groupBy("group").cogroup(replies.groupBy("group")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -213,6 +213,41 @@ def test_language_model_sums_to_one_and_counts_tokens(spark, documents, nothing)
     assert language_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_language_model_looks_two_words_back_and_sums_to_one(spark):
+    # Made-up texts: what follows "m" depends on the word before it.
+    train = ["a m x", "b m y"] * 5
+    asked = ["a m x", "a m y", *(f"a {w}" for w in ("a", "b", "m", "x", "y", "zz", "")), "a"]
+    rows = [(i, text) for i, text in enumerate(train + asked)]
+    scores = {r.row.doc_id - len(train): r.score for r in language_model.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < len(train)).collect()}
+    assert scores[0] > scores[1] + 0.3
+    # All texts of at most one known or unseen word, scored by a plain version of the model.
+    def plain(text):
+        runs = [[("<", *t.split(), ">")[i:i + n] for t in train for i in range(len(t.split()) + 3 - n)] for n in (1, 2, 3)]
+        number = {3: Counter(runs[2])}
+        number[2] = Counter(g[1:] for g in number[3]) + Counter(g for g in runs[1] if g[0] == "<")
+        number[1] = Counter(g[1:] for g in number[2])
+        off = {n: language_model.discounts(np.array([sum(c == k for c in number[n].values()) for k in (1, 2, 3, 4)]))
+               for n in number}
+
+        def chance(gram):
+            n = len(gram)
+            if not n:
+                return 1 / (len(number[1]) + 1)
+            after = [c for g, c in number[n].items() if g[:-1] == gram[:-1]]
+            if not after:
+                return chance(gram[1:])
+            own = number[n][gram]
+            kept = own - off[n][min(own, 3) - 1] if own else 0
+            return (kept + sum(off[n][min(c, 3) - 1] for c in after) * chance(gram[1:])) / sum(after)
+
+        tokens = ("<", *text.split(), ">")
+        return sum(math.log10(chance(tokens[max(0, i - 2):i + 1])) for i in range(1, len(tokens)))
+
+    for i, text in enumerate(asked):
+        assert math.isclose(scores[i], plain(text), rel_tol=1e-9)
+
+
 def test_toxicity_is_learned_from_words(spark):
     # Made-up texts; the word "grolm" stands for an insult.
     rows = [(i, f"word{i % 7} and word{i % 5} " + ("you grolm" if i % 3 == 0 else "you friend"), int(i % 3 == 0))
