@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickcart.llm import exchange
-from clickcart.llm.words import sequence_hashes, text_bytes, word_ends, word_hashes, word_starts
+from clickcart.llm.words import joined_words, sequence_hashes, word_hashes
 
 SHORTEST_WINDOW = 8
 LAST = np.iinfo(np.int64).max
@@ -88,23 +88,6 @@ class Group:
         return hashes[first], self.owners(places[first])
 
 
-def _joined_words(texts: pa.Array, kept: np.ndarray) -> pa.Array:
-    """The kept words of each text, joined by single spaces."""
-    data, offsets = text_bytes(texts)
-    starts = word_starts(data, offsets)
-    ends = word_ends(data, offsets, starts)
-    owner = (np.searchsorted(offsets, starts, side="right") - 1)[kept]
-    starts, lengths = starts[kept], (ends - starts)[kept]
-    # Every word but a text's first has a space before it.
-    space = np.concatenate([[0], owner[1:] == owner[:-1]]).astype(np.int64)[:len(owner)]
-    ends = np.cumsum(lengths + space)
-    out = np.full(ends[-1] if len(ends) else 0, 0x20, dtype=np.uint8)
-    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    out[np.repeat(ends - lengths, lengths) + within] = data[np.repeat(starts, lengths) + within]
-    cuts = np.concatenate([[0], ends])[np.searchsorted(owner, np.arange(len(texts) + 1))].astype(np.int64)
-    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(cuts), pa.py_buffer(out)]).cast(pa.string())
-
-
 def remove_repeats(documents: DataFrame, words: int = 50, untouched_as_is: bool = False) -> DataFrame:
     """Take out every word that lies in a window of ``words`` words which also
     starts in a document with a smaller doc_id.
@@ -173,7 +156,7 @@ def remove_repeats(documents: DataFrame, words: int = 50, untouched_as_is: bool
         left = np.concatenate([[0], np.cumsum(kept)])[group.offsets]
         n_words = np.diff(group.offsets)
         n_removed = pa.array(n_words - np.diff(left))
-        texts = _joined_words(group.table.column("text"), kept)
+        texts = joined_words(group.table.column("text"), kept)
         if untouched_as_is:
             texts = pc.if_else(pc.equal(n_removed, 0), group.table.column("text"), texts)
         return pa.table([group.table.column("row"), pa.array(n_words), n_removed, texts], schema=arrow)

@@ -22,6 +22,14 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A vocabulary file as one string."""
+    if "://" in path:
+        return spark.read.text(path, wholetext=True).first().value
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     """Tokens and their ranks from a file with one base64 token and rank a
     line.  The file is a vocabulary, a few megabytes whatever the corpus."""
