@@ -25,6 +25,7 @@ from clickcart.llm.words import binary_column, by_bytes, take_runs
 
 NORMAL_PIECE, UNKNOWN_PIECE = 1, 2
 BPE_MODEL = 2
+BATCH_BYTES = 2 << 20
 
 
 def byte_characters() -> list[str]:
@@ -81,9 +82,8 @@ class Codec:
         self._to_letters = dict(enumerate(letters))
         to_byte = {ord(letter): byte for byte, letter in enumerate(letters)}
         size = self._processor.get_piece_size() - 1
-        pieces = [self._processor.id_to_piece(i).translate(to_byte).encode("latin-1") for i in range(size)]
-        self._bytes = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-        self._byte_offsets = np.cumsum([0, *map(len, pieces)])
+        self._bytes = np.empty(size, dtype=object)
+        self._bytes[:] = [self._processor.id_to_piece(i).translate(to_byte).encode("latin-1") for i in range(size)]
 
     def encode(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all tokens, one after the other, and each token's offsets."""
@@ -92,9 +92,9 @@ class Codec:
         offsets = np.cumsum([0, *map(len, encoded)])
         return np.fromiter(chain.from_iterable(encoded), dtype=np.int64, count=offsets[-1]), offsets
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bytes of all ids, one after the other, and each id's offsets."""
-        return take_runs(self._bytes, self._byte_offsets, ids)
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that ids stand for."""
+        return b"".join(self._bytes[ids])
 
 
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -112,14 +112,14 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, rank_of = shared.value
         split, codec = Splitter(), Codec(model)
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", BATCH_BYTES):
             tokens, numbers, offsets = split(batch.column("text").to_pylist())
             ids, ends = take_runs(*codec.encode(tokens), numbers)
             id_offsets = ends[offsets]
-            decoded, ends = codec.decode(ids)
+            decoded = [codec.decode(ids[a:b]) for a, b in zip(id_offsets, id_offsets[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(id_offsets)),
-                 binary_column(rank_of[ids], id_offsets), binary_column(decoded, ends[id_offsets])],
+                 binary_column(rank_of[ids], id_offsets), pa.array(decoded, pa.binary())],
                 names=["doc_id", "n_tokens", "ids", "decoded"])
 
     key = documents.schema["doc_id"].dataType.simpleString()

@@ -35,8 +35,9 @@ def group_count(documents: DataFrame, group_bytes: int = GROUP_BYTES) -> int:
 
 def dealt(documents: DataFrame, groups: int) -> DataFrame:
     """Documents with their group, doc_id (column ``number``), text, and all
-    other columns (column ``row``)."""
-    number = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int")
+    other columns (column ``row``).  The text takes part in dealing, so that
+    different texts with one id, or none, are spread as well."""
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int")
     return documents.select(number.alias("group"), F.col("doc_id").cast("long").alias("number"), "text", F.struct(
         *(F.col(f"`{name}`") for name in documents.columns if name != "text")).alias("row"))
 

@@ -28,6 +28,11 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 HASHED_GRAMS = 1 << 13  # columns of a presence matrix
 TEXTS_AT_ONCE = 256
+PIECE_BYTES = 4096
+# Measured with each language in turn left out of the labelled texts: 97 % and
+# more of its texts score below 0.4, and all but one in a thousand others above.
+KNOWN_SCORE = 0.4
+SHORT_TEXT, SHORT_SCORE = 160, 0.1  # characters, and the least score below that
 PIECE = 1 << 20
 _HAS_LETTER = r"text rlike r'\p{L}'"
 
@@ -37,11 +42,12 @@ _LETTERS[:128] = 0x20
 _LETTERS[ord("a"):ord("z") + 1] = _LETTERS[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 
 
-def presence(texts: pa.Array) -> np.ndarray:
+def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Which hashed n-grams occur in each text, as rows of zeros and ones,
-    scaled to length 1.  Null and empty texts have rows of zeros."""
-    data, offsets = text_bytes(texts)
-    found = np.zeros(len(texts) * HASHED_GRAMS, dtype=bool)
+    scaled to length 1.  Texts are given by their bytes and offsets; null and
+    empty ones have rows of zeros."""
+    count_of_texts = len(offsets) - 1
+    found = np.zeros(count_of_texts * HASHED_GRAMS, dtype=bool)
     for at in range(0, len(data), PIECE):
         piece = _LETTERS[data[at:at + PIECE + LONGEST_GRAM - 1]]
         count = min(PIECE, len(data) - at)
@@ -54,11 +60,22 @@ def presence(texts: pa.Array) -> np.ndarray:
             spread = (grams + np.uint64(length)) * np.uint64(0x9E3779B97F4A7C15)
             column = (spread >> np.uint64(64 - 13)).astype(np.int64)
             found[(row[:ends] * HASHED_GRAMS + column)[:count][inside[:count]]] = True
-    rows = found.reshape(len(texts), HASHED_GRAMS).astype(np.float32)
+    rows = found.reshape(count_of_texts, HASHED_GRAMS).astype(np.float32)
     norms = np.sqrt(rows.sum(axis=1, keepdims=True))
     return np.divide(rows, norms, out=rows, where=norms > 0)
 
 
+def pieces(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets that also cut long texts into equal pieces of up to
+    ``PIECE_BYTES``, and the first piece of each text."""
+    lengths = np.diff(offsets)
+    counts = np.maximum(-(-lengths // PIECE_BYTES), 1)
+    first = np.cumsum(counts) - counts
+    within = np.arange(counts.sum()) - np.repeat(first, counts)
+    starts = np.repeat(offsets[:-1], counts) + within * np.repeat(lengths, counts) // np.repeat(counts, counts)
+    return np.append(starts, offsets[-1]), first
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -66,8 +83,18 @@ class LanguageModel:
     weights: np.ndarray  # landmarks x languages
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The regressions' values, near 1 for a text's language and 0 for others."""
-        return (presence(texts) @ self.landmarks.T) @ self.weights
+        """The regressions' values, near 1 for a text's language and 0 for
+        others.  A long text has nearly all n-grams of any language, so it
+        gets the mean over its pieces, by their lengths."""
+        data, offsets = text_bytes(texts)
+        cuts, first = pieces(offsets)
+        found = []
+        for at in range(0, len(cuts) - 1, TEXTS_AT_ONCE):
+            part = cuts[at:at + TEXTS_AT_ONCE + 1]
+            rows = presence(data[part[0]:part[-1]], part - part[0])
+            found.append((rows @ self.landmarks.T) @ self.weights)
+        lengths = np.maximum(np.diff(cuts), 1)[:, None]
+        return np.add.reduceat(np.concatenate(found) * lengths, first) / np.add.reduceat(lengths, first)
 
 
 def fit(labelled: DataFrame, rows_per_language: int = 800, landmarks_per_language: int = 64,
@@ -82,7 +109,7 @@ def fit(labelled: DataFrame, rows_per_language: int = 800, landmarks_per_languag
         for batch in by_bytes(batches, "text"):
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                bits = np.packbits(presence(part.column("text")) > 0, axis=1)
+                bits = np.packbits(presence(*text_bytes(part.column("text"))) > 0, axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("lang"), pa.array([row.tobytes() for row in bits], pa.binary())], ["lang", "grams"])
 
@@ -125,10 +152,18 @@ def classify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return _classified(documents.select("doc_id", "text"), model).select("row.doc_id", "lang_pred", "score")
 
 
-def keep_known(documents: DataFrame, model: LanguageModel, least_score: float) -> DataFrame:
-    """The documents that have a letter and score at least ``least_score`` for
-    some language; all columns stay as they are."""
-    found = _classified(documents, model).where((F.col("score") >= least_score) & F.col("has_letter"))
+def keep_known(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents in a language that the model has learned; all columns
+    stay as they are.
+
+    Texts in other languages stay below ``KNOWN_SCORE``, whatever their
+    length.  So do many short texts in a known one, which are dropped only
+    where next to nothing speaks for any language.  Texts without letters go,
+    and if the model has learned no language all others stay.
+    """
+    short = F.char_length("row.text") < SHORT_TEXT
+    known = F.col("score") >= F.when(short, SHORT_SCORE).otherwise(KNOWN_SCORE)
+    found = _classified(documents, model).where(F.col("has_letter") & (known if model.languages else F.lit(True)))
     return found.select(*(F.col(f"row.`{name}`") for name in documents.columns))
 
 

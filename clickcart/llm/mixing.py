@@ -116,9 +116,10 @@ def _planned(documents: DataFrame, schedules: DataFrame | None) -> DataFrame:
 def mix_documents(documents: DataFrame, schedules: DataFrame | None = None) -> DataFrame:
     """The mixed corpus in training order, with the columns of ``documents``.
 
-    A document stands in the result once for each time that it is taken; where
-    a source's target ends inside a document, that copy keeps only the words
-    up to there.  Documents without words are not part of a mix by words.
+    A document stands in the result once for each time that it is taken.
+    Texts stay whole: where a source's target ends inside a document, that copy
+    is taken if more than half of its words lie before the end.  Documents
+    without words are not part of a mix by words.
     Rows are told apart by a number written with them, so those that share an
     id or have none are mixed like all others.
     """
@@ -126,20 +127,15 @@ def mix_documents(documents: DataFrame, schedules: DataFrame | None = None) -> D
         *(F.col(f"`{name}`") for name in documents.columns)).alias("row"))
     rows = stored(rows, "numbered")
     plan = _planned(rows.select("mix_row", "row.doc_id", "row.source", "row.text"), schedules).where("taken > 0")
-    left = F.round("target").cast("long") - F.col("words_before")
-    turns = F.explode(F.sequence(F.lit(0), F.least(
-        F.lit(MOST_REPEATS - 1), F.floor(F.try_divide(left - 1, F.col("source_size"))).cast("int"))))
+    middle = F.col("words_before") + F.col("size") / 2
+    last = F.floor((F.col("target") - middle) / F.col("source_size"))
+    turns = F.explode(F.filter(F.array(*map(F.lit, range(MOST_REPEATS))), lambda turn: turn <= last))
     copies = plan.select("*", turns.alias("turn")).select(
-        F.col("mix_row").alias("mix_id"), F.col("size").alias("mix_size"),
-        F.least("size", left - F.col("turn") * F.col("source_size")).alias("mix_words"),
+        F.col("mix_row").alias("mix_id"),
         training_time(F.try_divide(F.col("words_before") + F.col("turn") * F.col("source_size"), F.col("target")),
                       F.col("start_weight"), F.col("end_weight")).alias("mix_position"))
-    cut = F.when(F.col("mix_words") < F.col("mix_size"), F.concat_ws(" ", F.slice(
-        F.regexp_extract_all("row.text", F.lit(WORD_PATTERN), F.lit(0)), F.lit(1), F.col("mix_words").cast("int"))))
-    columns = [F.coalesce(cut, F.col("row.text")).alias("text") if name == "text" else F.col(f"row.`{name}`")
-               for name in documents.columns]
     return (rows.join(copies, F.col("mix_row") == F.col("mix_id")).orderBy("mix_position", "row.doc_id", "mix_row")
-            .select(*columns))
+            .select(*(F.col(f"row.`{name}`") for name in documents.columns)))
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

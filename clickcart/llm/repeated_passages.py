@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickcart.llm import exchange
-from clickcart.llm.words import joined_words, sequence_hashes, word_hashes
+from clickcart.llm.words import joined_words, mix, sequence_hashes, word_hashes
 
 SHORTEST_WINDOW = 8
 LAST = np.iinfo(np.int64).max
@@ -35,7 +35,8 @@ def window_lengths(words: int) -> list[int]:
 
 def representatives(words: np.ndarray, offsets: np.ndarray, short: int, long: int) -> tuple[np.ndarray, np.ndarray]:
     """For every window of ``long`` words its position, and the smallest hash
-    of the windows of ``short`` words inside it."""
+    of the windows of ``short`` words inside it, scrambled so that small
+    hashes don't crowd into one range."""
     hashes, at = sequence_hashes(words, offsets, short)
     by_place = np.full(len(words), NO_HASH)
     by_place[at] = hashes
@@ -44,7 +45,7 @@ def representatives(words: np.ndarray, offsets: np.ndarray, short: int, long: in
     lowest = by_place[places]
     for step in range(1, long - short + 1):
         np.minimum(lowest, by_place[places + step], out=lowest)
-    return places, lowest
+    return places, mix(lowest)
 
 
 class Group:
@@ -80,6 +81,7 @@ class Group:
         if level < len(self.lengths) - 1:
             lowest = representatives(self.words, self.offsets, self.lengths[level], self.lengths[level + 1])[1]
             chosen = np.unique(lowest)
+            hashes = mix(hashes)
             hashes = hashes[exchange.find(hashes, chosen)[0]]
             found, counts = np.unique(hashes, return_counts=True)
             return found, (counts > 1).astype(np.int64)

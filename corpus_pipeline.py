@@ -19,9 +19,6 @@ from clickcart.llm import byte_bpe, languages, mixing, near_texts, repeated_pass
 from clickcart.llm.tables import stored
 from clickcart.llm.vocabulary import default_rank_file, read_ranks
 
-# Whole texts score near 1; only a word or two of no language stay below this.
-LEAST_LANGUAGE_SCORE = 0.1
-
 
 def with_length(documents: DataFrame) -> DataFrame:
     """Bring the column n_chars, where there is one, up to date with the text."""
@@ -34,9 +31,7 @@ def with_length(documents: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones among them teach.  If
     none is labelled, all documents with a letter stay."""
-    model = languages.fit(documents)
-    least = LEAST_LANGUAGE_SCORE if model.languages else 0.0
-    return languages.keep_known(documents, model, least)
+    return languages.keep_known(documents, languages.fit(documents))
 
 
 def remove_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
