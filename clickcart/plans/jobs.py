@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcart.operators import analyses, approx, dedup, funnel, impact, quality, reports
-from clickcart.plans import warehouse
-from clickcart.plans.models import ShopModels
-from clickcart.sources import snapshot
+from clickcart.operators import (
+    analyses, approx, attribution, dedup, experiments, funnel, impact, quality, reports, visitors)
+from clickcart.plans import catalog, warehouse
+from clickcart.plans.models import MART_MODELS, ShopModels
+from clickcart.sources import constraints, snapshot
 from clickcart.sources.tables import read_source, read_sources
 from clickcart.session import new_run_id, work_folder
 
@@ -271,6 +272,28 @@ def product_launch_ramp(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_launch_ramp(m.dim_products, m.fct_order_items)
 
 
+def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return attribution.multi_touch_attribution(m.stage_sessions, m.stage_orders)
+
+
+def landing_page_test(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.landing_page_test(models(spark, folder).fct_sessions)
+
+
+def conversion_around_changes(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return experiments.conversion_around_changes(m.fct_sessions, m.dim_products)
+
+
+def bot_session_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return visitors.bot_session_flags(models(spark, folder).stage_pageviews)
+
+
+def visitor_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return visitors.visitor_retention_by_cohort(models(spark, folder).stage_sessions)
+
+
 def approx_users_by_channel_month(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_users_by_channel_month(models(spark, folder).stage_sessions)
 
@@ -298,6 +321,12 @@ def raw_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot.raw_snapshot_load(spark, folder, work_folder(spark, "raw"))
 
 
+def constraint_enforced_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the accepted and the rejected rows of every source table, and
+    returns their numbers."""
+    return constraints.constraint_enforced_load(spark, models(spark, folder).raw, work_folder(spark, "constrained"))
+
+
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the six raw tables and the funnel lookup."""
     from clickcart.schemas import ALL_SCHEMAS
@@ -308,3 +337,15 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_sources(spark, folder)
     return warehouse.build_warehouse(spark, raw, work_folder(spark, "warehouse"))
+
+
+def published_marts_sql(spark: SparkSession, folder: str, statement: str | None = None) -> DataFrame:
+    """Publishes the five marts as tables of the schema ``marts`` and answers a
+    SQL statement over them; without one, each channel's margin after refunds."""
+    catalog.publish_marts(models(spark, folder), work_folder(spark, "marts"))
+    return spark.sql(statement or catalog.channel_net_margin_statement(f"{catalog.MART_SCHEMA}."))
+
+
+def mart_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return catalog.mart_column_profile({name: m.model(name) for name in MART_MODELS})
