@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcart.operators import (
-    analyses, approx, attribution, dedup, experiments, funnel, impact, quality, reports, visitors)
+    analyses, approx, attribution, dedup, experiments, funnel, impact, quality, reports, scores,
+    visitors)
 from clickcart.plans import catalog, warehouse
 from clickcart.plans.models import MART_MODELS, ShopModels
 from clickcart.sources import constraints, snapshot
@@ -286,6 +287,11 @@ def conversion_around_changes(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.conversion_around_changes(m.fct_sessions, m.dim_products)
 
 
+def session_conversion_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learns from the earlier sessions when called."""
+    return scores.session_conversion_scores(models(spark, folder).fct_sessions)
+
+
 def bot_session_flags(spark: SparkSession, folder: str) -> DataFrame:
     return visitors.bot_session_flags(models(spark, folder).stage_pageviews)
 
