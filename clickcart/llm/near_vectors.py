@@ -5,7 +5,8 @@ leaves cosines as they are.  Sorted by the first component they are cut into
 tiles of a few thousand, and only tiles within reach of each other are
 compared.  A comparison adds up the products of the leading components first.
 What the rest can still add is bounded by the lengths of the two rests, so
-most pairs are dropped after a part of the components.
+most pairs are dropped after a part of the components.  Turning rounds, so
+pairs at the very threshold are decided by the vectors as they came in.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcart.llm.components import components, local_components
@@ -43,9 +44,9 @@ def principal_axes(sample: np.ndarray) -> np.ndarray:
     return axes[:, np.argsort(-values)]
 
 
-def similar_pairs(one: np.ndarray, other: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of all pairs with a product of at least ``threshold``, in
-    blocks of rows."""
+def similar_pairs(one: np.ndarray, other: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row numbers and products of all pairs with a product of at least
+    ``threshold``, or less by no more than rounding, in blocks of rows."""
     width = one.shape[1]
     rests = [np.sqrt(np.cumsum(rows[:, ::-1] ** 2, axis=1)[:, ::-1]) for rows in (one, other)]
     for at in range(0, len(one), ROWS_AT_ONCE):
@@ -55,16 +56,18 @@ def similar_pairs(one: np.ndarray, other: np.ndarray, threshold: float) -> Itera
             sums = sums + block[:, done:to] @ other[:, done:to].T
             done = to
             if done == width:
-                i, j = np.nonzero(sums >= threshold)
+                i, j = np.nonzero(sums >= threshold - SLACK)
+                products = sums[i, j]
                 break
             reach = rests[0][at:at + ROWS_AT_ONCE, done, None] * rests[1][None, :, done]
             reach += sums
             i, j = np.nonzero(reach >= threshold - SLACK)
             if len(i) <= FEW * sums.size:
                 products = sums[i, j] + np.einsum("ij,ij->i", block[i, done:], other[j, done:])
-                i, j = i[products >= threshold], j[products >= threshold]
+                reached = products >= threshold - SLACK
+                i, j, products = i[reached], j[reached], products[reached]
                 break
-        yield i + at, j
+        yield i + at, j, products
 
 
 def link_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -95,6 +98,7 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     if found is None:
         found = spark.createDataFrame([], "class_id long, links long, lowest long")
     found = stored(found, "vector-links")
+    found = found.where("links is not null").union(_decided(found.where("links is null"), classes, threshold))
     roots = components(found.select(F.col("class_id").alias("one"), F.col("lowest").alias("other")))
     linked = (classes.join(found.groupBy("class_id").agg(F.sum("links").alias("links")), "class_id", "left")
               .join(roots, F.col("class_id") == F.col("id"), "left")
@@ -107,10 +111,29 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
         component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
 
 
+def _decided(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Links among pairs at the threshold, which come as class_id and lowest."""
+    one, other = (classes.select(*(F.col(column).alias(f"{side}_{column}") for column in classes.columns))
+                  for side in ("one", "other"))
+
+    def product(a: str, b: str) -> Column:
+        return F.aggregate(F.arrays_zip(F.col(a).alias("x"), F.col(b).alias("y")), F.lit(0.0),
+                           lambda total, pair: total + pair["x"] * pair["y"])
+
+    cosine = product("one_vector", "other_vector") / F.sqrt(
+        product("one_vector", "one_vector") * product("other_vector", "other_vector"))
+    linked = pairs.join(one, F.col("class_id") == F.col("one_class_id")).join(
+        other, F.col("lowest") == F.col("other_class_id")).where(cosine >= threshold)
+    lowest = F.least("one_class_id", "other_class_id").alias("lowest")
+    return linked.select(F.explode(F.array(
+        F.struct(F.col("one_class_id").alias("class_id"), F.col("other_members").alias("links"), lowest),
+        F.struct(F.col("other_class_id").alias("class_id"), F.col("one_members").alias("links"), lowest))).alias("link")).select("link.*")
+
+
 def _compare(classes: DataFrame, width: int, threshold: float) -> DataFrame:
     """Links of classes of equally long vectors, by pairs of tiles: class_id,
     links (members of other classes) and lowest (class of the same component
-    inside this pair of tiles)."""
+    inside this pair of tiles).  Pairs at the threshold have no links yet."""
     count = classes.count()
     share = min(1.0, SAMPLED_FOR_AXES / count)
     sample = classes.where(F.xxhash64("class_id") / 2.0**64 + 0.5 <= share).select("vector").limit(
@@ -176,9 +199,15 @@ def _compare(classes: DataFrame, width: int, threshold: float) -> DataFrame:
 def _links_of_tiles(ids, members, one, other, same: bool, threshold: float) -> Iterator[pa.RecordBatch]:
     links = [np.zeros(len(ids[0]), np.int64), np.zeros(len(ids[1]), np.int64)]
     nodes = lowest = np.empty(0, np.int64)
-    for i, j in similar_pairs(one, other, threshold):
+    for i, j, products in similar_pairs(one, other, threshold):
         if same:
-            i, j = i[i < j], j[i < j]
+            i, j, products = i[i < j], j[i < j], products[i < j]
+        undecided = np.abs(products - threshold) <= SLACK
+        if undecided.any():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[0][i[undecided]]), pa.nulls(int(undecided.sum()), pa.int64()), pa.array(ids[1][j[undecided]])],
+                ["class_id", "links", "lowest"])
+            i, j = i[~undecided], j[~undecided]
         if not len(i):
             continue
         np.add.at(links[0], i, members[1][j])

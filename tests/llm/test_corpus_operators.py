@@ -122,6 +122,20 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_pairs_at_the_very_threshold_are_linked(spark):
+    # The first two have a cosine of exactly 0.9, whatever surrounds them.
+    random = np.random.default_rng(8)
+    for seed in range(4):
+        others = [(i, [float(x) for x in random.normal(size=4) * 10**seed]) for i in range(10, 30)]
+        rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [1.0, 0.0, 0.0, 0.0]), *others]
+        got = {r.vec_id: r for r in near_vectors.link_vectors(
+            spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+        for i, vector in rows:
+            near = [j for j, other in rows if j != i and np.dot(vector, other) / np.sqrt(
+                np.dot(vector, vector) * np.dot(other, other)) >= 0.9]
+            assert got[i].n_links == len(near) and got[i].component_id <= min([i, *near])
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "one long, other long")
     got = {r.id: r.component for r in components(chain).collect()}
