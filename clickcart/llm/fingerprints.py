@@ -157,7 +157,7 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     Returns doc_id, n_chars, edited (the text), fingerprint and
     edited_fingerprint (hexadecimal), near_edited (likeness to the edited
     text's fingerprint) and near_next (to the next document's).  Null texts
-    count as empty; all empty texts have the same fingerprint, of zeros.
+    count as empty; all empty texts have the same fingerprint, of ones.
     Documents with the same id follow each other by text; null ids come first.
     """
     ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -160,7 +160,8 @@ def score_texts(documents: DataFrame, trained: Column, order: int = ORDER) -> Da
     model) and score (Kneser-Ney), both sums of log10 over the tokens.  A-Z
     count as a-z.  Null texts count as empty and have just the end.  Words that
     training lacks share the probability of one unseen word.  Without training
-    rows that one word is certain, and all scores are 0.
+    rows that one word is certain, and all scores are 0.  Repeated rows are
+    learned from and scored each on its own.
     """
     groups = exchange.group_count(documents, GROUP_BYTES)
     dealt = exchange.dealt(documents.withColumn("__trained", F.coalesce(trained, F.lit(False))), groups).select(

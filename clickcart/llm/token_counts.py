@@ -88,7 +88,8 @@ def count_tokens(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     (natural) of the text's best segmentation.
 
     A null or empty text has no tokens and log probability 0.  Repeated rows
-    are counted each on its own; other columns are ignored.
+    are counted each on its own; other columns are ignored.  A byte that the
+    vocabulary has no piece for is an error.
     """
     shared = documents.sparkSession.sparkContext.broadcast(piece_scores(ranks))
 

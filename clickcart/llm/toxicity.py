@@ -141,7 +141,8 @@ def fit(documents: DataFrame, labels: DataFrame, rows_per_label: int = 5000, pas
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The toxicity of every text: doc_id, score (0 to 1) and predicted (1 from
     a score of ``TOXIC_SCORE`` on).  Null and empty texts get the score that
-    the model gives to a text without words."""
+    the model gives to a text without words.  Repeated rows are scored each on
+    its own; other columns are ignored."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
