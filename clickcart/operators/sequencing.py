@@ -25,8 +25,7 @@ groups into ordered chunks first:
 The split points and offsets are small tables written once to the shared
 checkpoint folder, so the sample is drawn once and every use agrees.
 
-When the input is smaller than one chunk nothing can be hot, the sampling
-pass is skipped and the plain window is used.
+Inputs of every size take this path.
 """
 
 from __future__ import annotations

@@ -1,12 +1,12 @@
 """Jobs: each answers one question from the tables in a folder.
 
 Every job takes ``(spark, folder)``, reads the shop tables it needs from
-``folder`` and returns a DataFrame.  Read-only jobs are lazy: nothing runs
-until the caller acts on the result (sequencing only counts rows, and for
-large inputs samples split points, while it plans).  Jobs that load, build
-or quarantine write their tables when called, under a fresh run of the
-shared checkpoint folder, and return a DataFrame over what they wrote.  The
-functions here only wire tables to operators.
+``folder`` and returns a DataFrame.  Most jobs are lazy: nothing runs until
+the caller acts on the result.  Jobs that number rows write small helper
+tables while they plan, and conversion scores are learned when called.  Jobs
+that load, build, publish or quarantine write their tables when called, under
+a fresh run of the shared checkpoint folder, and return a DataFrame over what
+they wrote.  The functions here only wire tables to operators.
 """
 
 from __future__ import annotations
