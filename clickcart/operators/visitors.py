@@ -43,7 +43,7 @@ def bot_session_flags(stage_pageviews: DataFrame, factor: float = 10) -> DataFra
         .agg(F.count(F.lit(1)).alias("pageviews"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
         .select("website_session_id", "pageviews", F.floor(
             F.extract(F.lit("DAY"), elapsed) * 86400 + F.extract(F.lit("HOUR"), elapsed) * 3600
-            + F.extract(F.lit("MINUTE"), elapsed) * 60 + F.extract(F.lit("SECOND"), elapsed)).alias("duration_seconds")))
+            + F.extract(F.lit("MINUTE"), elapsed) * 60 + F.extract(F.lit("SECOND"), elapsed)).cast("long").alias("duration_seconds")))
     limits = attach_totals(*(exact_percentile(sessions, measure, 99).withColumnRenamed(measure, f"usual_{measure}")
                              for measure in ("pageviews", "duration_seconds")))
     many = F.col("pageviews") > F.col("usual_pageviews") * factor

@@ -64,7 +64,8 @@ def test_sessions_far_above_the_rest_are_flagged(spark):
     staged = ShopModels(raw_tables(spark, website_pageviews=views)).stage_pageviews
     assert {tuple(r) for r in visitors.bot_session_flags(staged).collect()} == {
         (900, 11, 0, "pageviews"), (901, 2, 3 * 86400, "duration")}
-    assert visitors.bot_session_flags(staged.limit(0)).count() == 0
+    nothing = visitors.bot_session_flags(staged.limit(0))
+    assert nothing.count() == 0 and dict(nothing.dtypes)["duration_seconds"] == "bigint"
 
 
 @pytest.mark.parametrize("percent", [1, 50, 99, 100])
