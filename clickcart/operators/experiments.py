@@ -77,7 +77,65 @@ def conversion_around_changes(fct_sessions: DataFrame, dim_products: DataFrame,
         "conversion_after_pct", (F.col("conversion_after_pct") - F.col("conversion_before_pct")).alias("change_pct_points"))
 
 
+def conversion_mix_effects(fct_sessions: DataFrame) -> DataFrame:
+    """Each month's change in site conversion, split by channel into converting
+    better or worse (rate effect) and having another share of the traffic (mix
+    effect), both in percentage points.
+
+    A month is compared with the calendar month before, if there were sessions
+    in it.  The effects of a month add up to the change of the site's rate:
+    each factor's change is weighed by the other one's mean over both months.
+    """
+    channel = ["utm_source", "utm_campaign"]
+    monthly = fct_sessions.groupBy(month_start("session_started_at").alias("session_month"), *channel).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_converted_session").alias("k"))
+    none = F.lit(0).cast("long")
+    earlier = F.add_months(F.to_date("session_month"), 1).cast("timestamp_ntz").alias("session_month")
+    counts = ("sessions_before", "converted_before", "sessions", "converted")
+    pairs = (monthly.select("session_month", *channel, none, none, "n", "k").toDF("session_month", *channel, *counts)
+             .union(monthly.select(earlier, *channel, "n", "k", none, none))
+             .groupBy("session_month", *channel).agg(*(F.sum(name).alias(name) for name in counts)))
+    site = pairs.groupBy(F.col("session_month").alias("site_month")).agg(
+        *(F.sum(name).alias(f"site_{name}") for name in counts)).where("site_sessions > 0 and site_sessions_before > 0")
+
+    def rate(prefix: str, suffix: str) -> Column:
+        return F.try_divide(F.col(f"{prefix}converted{suffix}").cast("double"), F.col(f"{prefix}sessions{suffix}")) * 100
+
+    share_before = F.col("sessions_before") / F.col("site_sessions_before")
+    share = F.col("sessions") / F.col("site_sessions")
+    # A channel without sessions in one of the months has no change of rate.
+    rate_before, rate_now = F.coalesce(rate("", "_before"), rate("", "")), F.coalesce(rate("", ""), rate("", "_before"))
+    usual = rate_before + rate_now - rate("site_", "_before") - rate("site_", "")
+    return pairs.join(site, F.col("session_month") == F.col("site_month")).select(
+        "session_month", *channel, "sessions_before", "sessions",
+        ((share - share_before) * usual / 2).alias("mix_effect"),
+        ((rate_now - rate_before) * (share_before + share) / 2).alias("rate_effect"))
+
+
 # Reference SQL (DuckDB).
+CONVERSION_MIX_EFFECTS_SQL = with_marts("""
+, monthly AS (
+  SELECT date_trunc('month', session_started_at)::TIMESTAMP AS month, utm_source, utm_campaign, count(*) AS n,
+         100.0::DOUBLE * count(*) FILTER (is_converted_session) / count(*) AS r
+  FROM fct_sessions GROUP BY 1, 2, 3),
+site AS (SELECT month, sum(n) AS n, sum(n * r) / sum(n) AS r FROM monthly GROUP BY month),
+compared AS (
+  SELECT b.month, b.n AS site_n, b.r AS site_r, a.month AS month_before, a.n AS site_n_before, a.r AS site_r_before
+  FROM site b JOIN site a ON a.month = b.month - INTERVAL 1 MONTH),
+channels AS (
+  SELECT DISTINCT c.*, m.utm_source, m.utm_campaign FROM compared c JOIN monthly m ON m.month IN (c.month, c.month_before)),
+rates AS (
+  SELECT c.*, coalesce(a.n, 0) AS n0, coalesce(b.n, 0) AS n1, coalesce(a.r, b.r) AS r0, coalesce(b.r, a.r) AS r1
+  FROM channels c
+  LEFT JOIN monthly a ON a.month = c.month_before AND a.utm_source IS NOT DISTINCT FROM c.utm_source
+    AND a.utm_campaign IS NOT DISTINCT FROM c.utm_campaign
+  LEFT JOIN monthly b ON b.month = c.month AND b.utm_source IS NOT DISTINCT FROM c.utm_source
+    AND b.utm_campaign IS NOT DISTINCT FROM c.utm_campaign)
+SELECT month AS session_month, utm_source, utm_campaign, n0::BIGINT AS sessions_before, n1::BIGINT AS sessions,
+       (n1::DOUBLE / site_n - n0::DOUBLE / site_n_before) * (r0 + r1 - site_r_before - site_r) / 2 AS mix_effect,
+       (r1 - r0) * (n0::DOUBLE / site_n_before + n1::DOUBLE / site_n) / 2 AS rate_effect
+FROM rates""")
+
 LANDING_PAGE_TEST_SQL = with_marts("""
 , monthly AS (
   SELECT landing_page, date_trunc('month', session_started_at) AS month,

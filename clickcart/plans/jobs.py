@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcart.operators import (
-    analyses, approx, attribution, dedup, experiments, funnel, impact, quality, reports, scores,
-    visitors)
+    analyses, approx, attribution, customers, dedup, experiments, funnel, impact, monitoring, outlook,
+    quality, reports, scores, visitors)
 from clickcart.plans import catalog, warehouse
 from clickcart.plans.models import MART_MODELS, ShopModels
 from clickcart.sources import constraints, snapshot
@@ -287,6 +287,29 @@ def conversion_around_changes(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.conversion_around_changes(m.fct_sessions, m.dim_products)
 
 
+def conversion_mix_effects(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.conversion_mix_effects(models(spark, folder).fct_sessions)
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return customers.customer_value_scores(m.stage_orders, m.stage_order_items, m.stage_refunds)
+
+
+def refund_reserve(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return outlook.refund_reserve(m.fct_order_items, m.fct_refunds)
+
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return outlook.sales_forecast(m.fct_order_items, m.dim_products)
+
+
+def daily_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.daily_volume_alerts(models(spark, folder).raw)
+
+
 def session_conversion_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learns from the earlier sessions when called."""
     return scores.session_conversion_scores(models(spark, folder).fct_sessions)
