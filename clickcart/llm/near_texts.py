@@ -8,8 +8,9 @@ estimates how alike they are.  Candidates that may be alike enough form
 families, and inside a family links are confirmed on the full sets.
 
 Equal sets are looked at once, so groups of copies of any size cost one row.
-Large families are compared in blocks, and every step hands on links as stars,
-never all pairs of a group.
+Large families are compared in blocks, and only texts that no link has joined
+to the family's largest group meet all others.  Every step hands on links as
+stars, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ KEPT_BITS = 4
 # that below the threshold stay candidates.
 ESTIMATE_SLACK = 0.21
 BLOCK_ROWS = 1024
+# About so many texts of a family stand in all of its blocks.
+SHARED_ROWS = 16
 COLUMNS_AT_ONCE = 8192
 
 _FACTORS = (mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -168,16 +171,11 @@ def links_of_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
     return local_components(ids[i[upper]], ids[j[upper]])
 
 
-def confirmed_links(documents: DataFrame, grouped: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
-    """Links inside families, confirmed on the full sets of shingles."""
-    sizes = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = grouped.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    # Every pair of blocks meets in one tile; a single block is its own tile.
-    tiles = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.transform(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block")),
-        lambda other: F.least(other, "block") * F.col("blocks") + F.greatest(other, "block")))
-    placed = placed.select("id", "component", tiles.alias("tiles"))
-    texts = likely_among(documents.select(F.col("doc_id").cast("long"), "text"), grouped, {"doc_id": "id"})
+def links_in_tiles(documents: DataFrame, placed: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """Links between texts that meet in a tile, confirmed on the full sets of
+    shingles.  ``placed`` has id, component and the tiles of each text; only
+    texts of one component meet."""
+    texts = likely_among(documents.select(F.col("doc_id").cast("long"), "text"), placed, {"doc_id": "id"})
     texts = texts.join(placed, F.col("doc_id") == F.col("id"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +187,7 @@ def confirmed_links(documents: DataFrame, grouped: DataFrame, words_per_shingle:
                 ["id", "component", "tiles", "shingles"])
 
     described = texts.select("id", "component", "tiles", "text").mapInArrow(
-        describe, "id long, component long, tiles array<int>, shingles binary")
+        describe, "id long, component long, tiles array<long>, shingles binary")
     met = (described.select("id", "component", F.explode("tiles").alias("tile"), "shingles")
            .repartition("component", "tile").sortWithinPartitions("component", "tile"))
 
@@ -205,6 +203,42 @@ def confirmed_links(documents: DataFrame, grouped: DataFrame, words_per_shingle:
     return met.mapInArrow(confirm, "one long, other long")
 
 
+def confirmed_links(documents: DataFrame, grouped: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """Links that join all texts of a family that are alike, directly or over
+    others.
+
+    A family is cut into blocks, and texts are first compared inside their
+    block.  A few of the family's texts stand in all blocks and join the links
+    of different blocks.  Most near copies then hang together, and only the
+    texts outside the family's largest group still have to meet all others.
+    """
+    sizes = grouped.groupBy("component").agg(F.count("*").alias("rows")).withColumn(
+        "blocks", F.ceil(F.col("rows") / BLOCK_ROWS))
+    placed = grouped.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    all_blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    in_all = F.pmod(F.xxhash64("id", F.lit("all")), "rows") < SHARED_ROWS
+    links = stored(links_in_tiles(documents, placed.select("id", "component", F.when(in_all, all_blocks).otherwise(
+        F.array("block")).alias("tiles")), words_per_shingle, percent), "inner_links")
+    # A family of one block is done: all its texts have met.
+    cut = stored(placed.where("blocks > 1").select("id", "component", "blocks", "block"), "cut_families")
+    if cut.isEmpty():
+        return links
+    joined = components(links.join(cut, F.col("one") == F.col("id"), "left_semi")).toDF("joined_id", "joined")
+    cut = cut.join(joined, F.col("id") == F.col("joined_id"), "left").withColumn("joined", F.coalesce("joined", "id"))
+    largest = cut.groupBy("component", "joined").agg(F.count("*").alias("rows")).groupBy(
+        F.col("component").alias("family")).agg(
+        F.max_by("joined", F.struct("rows", "joined")).alias("largest"),
+        F.ceil((F.sum("rows") - F.max("rows")) / BLOCK_ROWS).alias("rests")).where("rests > 0")
+    cut = cut.join(largest, F.col("component") == F.col("family")).withColumn(
+        "rest", F.when(F.col("joined") != F.col("largest"), F.pmod(F.xxhash64("id", F.lit("rest")), "rests")))
+    # Every block of the rest meets every block of the family in a tile.
+    tiles = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rests") - 1), lambda rest: rest * F.col("blocks") + F.col("block"))
+    as_rest = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda block: F.col("rest") * F.col("blocks") + block)
+    met = cut.select("id", "component", F.when(F.col("rest").isNull(), tiles).otherwise(
+        F.array_union(tiles, as_rest)).alias("tiles"))
+    return links.union(links_in_tiles(documents, stored(met, "rest_tiles"), words_per_shingle, percent))
+
+
 def link_texts(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
     """Texts whose sets of shingles are at least ``percent`` alike, directly or
     over other texts.
