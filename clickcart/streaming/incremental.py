@@ -12,6 +12,11 @@ with the batch.  Readers take a key's rows from the last batch that wrote any.
 A session or order delivered again replaces what came before.  Pageviews are
 summarised per session (first and last view, number of rows), so they are never
 read again; repeated pageviews count, as they do in the session fact.
+
+Once more than ``COMPACT_AFTER`` folders count, their current rows are written
+together as one, and readers start from there.  So the files read for a batch
+don't grow in number with the batches before it, nor do rows that have been
+replaced stay among them.  Folders that no longer count are left in place.
 """
 
 from __future__ import annotations
@@ -32,6 +37,9 @@ FCT_SESSIONS_COLUMNS = [
 
 # The key by which the rows of each fact are replaced.
 FACT_KEYS = {"fct_sessions": "website_session_id", "fct_orders": "order_id"}
+# The key of the source rows that are kept for later batches.
+SOURCE_KEYS = {"sessions": "website_session_id", "orders": "order_id"}
+COMPACT_AFTER = 16
 
 
 class VersionedState:
@@ -42,12 +50,15 @@ class VersionedState:
         self.root = root.rstrip("/")
 
     def committed(self) -> list[tuple[int, str]]:
-        """Applied batches, in order, with the folder of the attempt that counts."""
+        """The folders that count, in order, each with its last batch: the
+        latest compacted one, if any, and those of all later batches."""
         commits = f"{self.root}/commits"
         if not storage.exists(self.spark, commits):
             return []
-        rows = self.spark.read.schema("batch int, attempt string").csv(commits).collect()
-        return sorted((r.batch, f"{self.root}/versions/{r.attempt}") for r in rows)
+        rows = self.spark.read.schema("batch int, attempt string, compacted boolean").csv(commits).collect()
+        start = max((r.batch for r in rows if r.compacted), default=-1)
+        return sorted((r.batch, f"{self.root}/versions/{r.attempt}") for r in rows
+                      if r.batch > start or r.batch == start and r.compacted)
 
     def last_batch(self) -> int:
         done = self.committed()
@@ -87,7 +98,26 @@ class VersionedState:
     def commit(self, folder: str, batch: int) -> bool:
         """Make an attempt count, unless another one at the batch already does."""
         attempt = folder.rsplit("/", 1)[-1]
-        return storage.write_once(self.spark, f"{self.root}/commits", f"{batch:06d}", f"{batch},{attempt}\n")
+        return storage.write_once(self.spark, f"{self.root}/commits", f"{batch:06d}", f"{batch},{attempt},false\n")
+
+    def compact(self, after: int = COMPACT_AFTER) -> None:
+        """Write the current rows of all tables together, if more than
+        ``after`` folders count.  Stopping midway changes nothing, and a later
+        batch compacts instead."""
+        done = self.committed()
+        if len(done) <= after:
+            return
+        batch, newest_folder = done[-1]
+        folder = self.begin(batch)
+        for name in storage.subfolders(self.spark, newest_folder):
+            if name in FACT_KEYS:
+                rows = self.table(name)
+            else:
+                rows = self.spark.read.parquet(*(f"{f}/{name}" for _, f in done))
+                rows = newest(rows, SOURCE_KEYS[name]) if name in SOURCE_KEYS else merged_pages(rows)
+            self.write(folder, name, rows, batch)
+        storage.write_once(self.spark, f"{self.root}/commits", f"{batch:06d}-compacted",
+                           f"{batch},{folder.rsplit('/', 1)[-1]},true\n")
 
 
 def newest(rows: DataFrame, key: str) -> DataFrame:
@@ -108,8 +138,15 @@ def _page_summary(stage_pageviews: DataFrame) -> DataFrame:
     )
 
 
+def merged_pages(summaries: DataFrame) -> DataFrame:
+    """One summary a session from those of several batches."""
+    return summaries.groupBy("website_session_id").agg(
+        F.min("first_view").alias("first_view"), F.max("last_view").alias("last_view"),
+        F.sum("pageview_count").alias("pageview_count"))
+
+
 def apply_session_batch(spark: SparkSession, root: str, batch: int, sessions: DataFrame,
-                        pageviews: DataFrame, orders: DataFrame) -> bool:
+                        pageviews: DataFrame, orders: DataFrame, compact_after: int = COMPACT_AFTER) -> bool:
     """Merge one batch of raw sessions, pageviews and orders into the stored
     session fact.  Returns False when the batch was already applied."""
     state = VersionedState(spark, root)
@@ -132,14 +169,9 @@ def apply_session_batch(spark: SparkSession, root: str, batch: int, sessions: Da
     )
     touched = newest(state.with_earlier(folder, "sessions").join(affected, "website_session_id", "left_semi"),
                      "website_session_id")
-    pages = (
-        state.with_earlier(folder, "pages").join(affected, "website_session_id", "left_semi")
-        .groupBy("website_session_id")
-        .agg(F.min("first_view").alias("first"), F.max("last_view").alias("last"),
-             F.sum("pageview_count").alias("pageview_count"))
-        .select("website_session_id", F.col("first.pageview_url").alias("landing_page"),
-                F.col("last.pageview_url").alias("exit_page"), "pageview_count")
-    )
+    pages = merged_pages(state.with_earlier(folder, "pages").join(affected, "website_session_id", "left_semi")).select(
+        "website_session_id", F.col("first_view.pageview_url").alias("landing_page"),
+        F.col("last_view.pageview_url").alias("exit_page"), "pageview_count")
     order_rows = newest(all_orders, "order_id").join(affected, "website_session_id", "left_semi").select(
         "website_session_id", "order_id", F.col("price_usd").alias("revenue_usd"))
     rebuilt = (
@@ -150,11 +182,13 @@ def apply_session_batch(spark: SparkSession, root: str, batch: int, sessions: Da
         .withColumn("is_converted_session", F.col("order_id").isNotNull())
     )
     state.write(folder, "fct_sessions", rebuilt.select(*FCT_SESSIONS_COLUMNS), batch)
-    return state.commit(folder, batch)
+    counts = state.commit(folder, batch)
+    state.compact(compact_after)
+    return counts
 
 
 def apply_order_batch(spark: SparkSession, root: str, batch: int, orders: DataFrame,
-                      sessions: DataFrame, products: DataFrame) -> bool:
+                      sessions: DataFrame, products: DataFrame, compact_after: int = COMPACT_AFTER) -> bool:
     """Upsert one batch of raw orders and sessions into the stored order
     fact; orders whose session arrives later get their channel then.
     Returns False when the batch was already applied."""
@@ -178,4 +212,6 @@ def apply_order_batch(spark: SparkSession, root: str, batch: int, orders: DataFr
         "website_session_id")
     state.write(folder, "fct_orders",
                 marts.fct_orders(touched, their_sessions, staging.stage_products(products)), batch)
-    return state.commit(folder, batch)
+    counts = state.commit(folder, batch)
+    state.compact(compact_after)
+    return counts
