@@ -93,6 +93,20 @@ def conversion_moving_average(fct_sessions: DataFrame, window_rows: int = 7) ->
     ).orderBy("session_date")
 
 
+def with_refund_pairs(items: DataFrame, fct_refunds: DataFrame) -> DataFrame:
+    """Items with their number of refund rows and refunded amount.
+
+    An item pairs with every refund row of its own, or stands alone, so it
+    makes max(1, refunds) pairs.  The pairs are never built: refunds are counted
+    and summed per item first (combined map-side).
+    """
+    per_item = fct_refunds.groupBy("order_item_id").agg(
+        F.count(F.lit(1)).alias("_count"), F.sum("refund_amount_usd").alias("_refunded"))
+    refunds = F.coalesce(F.col("_count"), F.lit(0).cast("long"))
+    return items.join(per_item, "order_item_id", "left").withColumns(
+        {"_refunds": refunds, "_pairs": F.greatest(refunds, F.lit(1).cast("long"))}).drop("_count")
+
+
 def refund_risk_by_product(fct_order_items: DataFrame, fct_refunds: DataFrame,
                            dim_products: DataFrame) -> DataFrame:
     """Refund rate, refunded amount and margin per product against the
@@ -102,22 +116,14 @@ def refund_risk_by_product(fct_order_items: DataFrame, fct_refunds: DataFrame,
     twice counts twice in items sold, items refunded and margin.  Equal
     product names stay separate rows.
     """
-    # Each item pairs with every refund row of its own, or stands alone.  The
-    # pairs are never built: refunds are counted and summed per item first
-    # (combined map-side), and each item then counts max(1, refunds) times.
-    per_item = fct_refunds.groupBy("order_item_id").agg(
-        F.count(F.lit(1)).alias("_refunds"), F.sum("refund_amount_usd").alias("_refunded"))
-    items = fct_order_items.select("order_item_id", "product_id", "margin_usd").join(
-        per_item, "order_item_id", "left")
-    refunds = F.coalesce(F.col("_refunds"), F.lit(0).cast("long"))
-    pairs = F.greatest(refunds, F.lit(1).cast("long"))
+    items = with_refund_pairs(fct_order_items.select("order_item_id", "product_id", "margin_usd"), fct_refunds)
     per_product = (
         items.groupBy("product_id")
         .agg(
-            F.sum(pairs).alias("items_sold"),
-            F.sum(refunds).alias("items_refunded"),
+            F.sum("_pairs").alias("items_sold"),
+            F.sum("_refunds").alias("items_refunded"),
             F.coalesce(F.sum("_refunded"), F.lit(0)).cast("decimal(20,2)").alias("total_refunded_usd"),
-            F.sum(F.col("margin_usd") * pairs).cast("decimal(21,2)").alias("total_margin_usd"),
+            F.sum(F.col("margin_usd") * F.col("_pairs")).cast("decimal(21,2)").alias("total_margin_usd"),
         )
         .join(dim_products.select("product_id", "product_name"), "product_id")
         .withColumn("refund_rate_pct", pct("items_refunded", "items_sold"))

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcart.operators.analyses import attach_totals
+from clickcart.functions.numeric import pct
+from clickcart.operators.analyses import attach_totals, with_refund_pairs
 from clickcart.operators.marts import with_marts
 
 # Sales forecasts look back 16 weeks; a week counts half as much as the one
@@ -100,7 +101,58 @@ def sales_forecast(fct_order_items: DataFrame, dim_products: DataFrame, first_da
                     (F.col("level") * F.coalesce("pattern", F.lit(1.0))).alias("units_forecast")))
 
 
+def refund_margin_forecast(fct_order_items: DataFrame, fct_refunds: DataFrame, dim_products: DataFrame,
+                           days: int = 90) -> DataFrame:
+    """Margin that each product will lose to refunds in the next ``days`` days
+    if its sales keep growing and its refund rate stays.
+
+    Growth compares the last two periods of ``days`` days of 24 hours, counted
+    back from the latest sale of all.  It is null, like all that follows from
+    it, where nothing was sold in the earlier one or the product was launched
+    after that had begun.  The refund rate counts an item once for each of its
+    refund rows; the mean margin counts every item once.
+    """
+    sold = with_refund_pairs(
+        fct_order_items.select("order_item_id", "product_id", "ordered_at", "margin_usd"), fct_refunds)
+    sold = attach_totals(sold, fct_order_items.agg(F.max("ordered_at").alias("as_of")))
+    middle, start = (F.col("as_of") - F.make_dt_interval(F.lit(days * periods)) for periods in (1, 2))
+    products = sold.groupBy("product_id").agg(
+        F.count_if(F.col("ordered_at") > middle).alias("items_last_period"),
+        F.count_if((F.col("ordered_at") > start) & (F.col("ordered_at") <= middle)).alias("items_prior_period"),
+        F.sum("_refunds").alias("_refunds"), F.sum("_pairs").alias("_pairs"),
+        (F.sum("margin_usd").cast("double") / F.count("margin_usd")).alias("_margin"),
+        F.first(start).alias("_start"),
+    ).join(dim_products.select("product_id", "product_name", "product_created_at"), "product_id")
+    growth = F.when(F.col("product_created_at") <= F.col("_start"),
+                    F.try_divide(F.col("items_last_period"), F.col("items_prior_period")))
+    products = products.withColumns({"growth": growth, "refund_rate_pct": pct("_refunds", "_pairs")})
+    projected = F.col("items_last_period") * F.col("growth")
+    return products.select(
+        "product_id", "product_name", "items_last_period", "items_prior_period", "growth", "refund_rate_pct",
+        projected.alias("projected_items"),
+        (projected * F.col("refund_rate_pct") / 100 * F.col("_margin")).alias("margin_at_risk_usd"))
+
+
 # Reference SQL (DuckDB).
+REFUND_MARGIN_FORECAST_SQL = with_marts("""
+, sold AS (
+  SELECT *, as_of - INTERVAL 90 DAY AS middle, as_of - INTERVAL 180 DAY AS start
+  FROM fct_order_items CROSS JOIN (SELECT max(ordered_at) AS as_of FROM fct_order_items)),
+rates AS (
+  SELECT i.product_id, round(100.0 * count(r.order_item_id) / count(*), 2)::DOUBLE AS refund_rate_pct
+  FROM fct_order_items i LEFT JOIN fct_refunds r ON r.order_item_id = i.order_item_id GROUP BY 1),
+periods AS (
+  SELECT p.product_id, p.product_name, count(*) FILTER (ordered_at > middle) AS items_last_period,
+         count(*) FILTER (ordered_at > start AND ordered_at <= middle) AS items_prior_period,
+         any_value(p.product_created_at > start) AS too_new, sum(margin_usd)::DOUBLE / count(*) AS margin
+  FROM sold s JOIN dim_products p ON p.product_id = s.product_id GROUP BY 1, 2),
+grown AS (
+  SELECT *, CASE WHEN NOT too_new THEN items_last_period::DOUBLE / nullif(items_prior_period, 0) END AS growth
+  FROM periods)
+SELECT g.product_id, product_name, items_last_period, items_prior_period, growth, refund_rate_pct,
+       items_last_period * growth AS projected_items,
+       items_last_period * growth * refund_rate_pct / 100 * margin AS margin_at_risk_usd
+FROM grown g JOIN rates r ON r.product_id = g.product_id""")
 REFUND_RESERVE_SQL = with_marts("""
 , sold AS (
   SELECT *, floor((epoch_us(as_of) - epoch_us(ordered_at)) / 86400000000) AS age

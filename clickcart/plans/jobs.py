@@ -301,6 +301,11 @@ def refund_reserve(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.refund_reserve(m.fct_order_items, m.fct_refunds)
 
 
+def refund_margin_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return outlook.refund_margin_forecast(m.fct_order_items, m.fct_refunds, m.dim_products)
+
+
 def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
     return outlook.sales_forecast(m.fct_order_items, m.dim_products)

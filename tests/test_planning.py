@@ -61,6 +61,21 @@ def test_open_items_are_expected_to_be_refunded_like_settled_ones(spark):
     assert [tuple(r) for r in earlier.collect()] == [(7, 1, 40, 40 * 30 / 200, 8)]
 
 
+def test_margin_lost_to_refunds_follows_growth(spark):
+    products = [(1, T0, "Bear"), (2, T0, "Bear"), (3, T0 + dt.timedelta(days=1), "New"), (4, T0, "Unsold")]
+    m = ShopModels(raw_tables(
+        spark, products=products,
+        # The latest sale is on day 20: day 10 is in the earlier period, day 0 before both.
+        order_items=[item(1, 1, 1, 10), item(2, 2, 1, 10, minutes=10 * DAY), item(3, 3, 1, 40, minutes=11 * DAY),
+                     item(4, 4, 1, 20, minutes=20 * DAY), item(5, 5, 2, 5, minutes=20 * DAY),
+                     item(6, 6, 3, 5, minutes=9 * DAY), item(7, 7, 3, 5, minutes=19 * DAY), item(8, 8, 99, 5)],
+        order_item_refunds=[refund(1, 2, 2, 1), refund(2, 2, 2, 1), refund(3, 5, 5, 1)]))
+    got = outlook.refund_margin_forecast(m.fct_order_items, m.fct_refunds, m.dim_products, days=10).collect()
+    assert {r.product_id: tuple(r[2:]) for r in got} == {
+        # Item 2 counts twice in the rate, once in the mean margin.
+        1: (2, 1, 2, 40, 4, pytest.approx(4 * 0.4 * 20)), 2: (1, 0, None, 100, None, None), 3: (1, 1, None, 0, None, None)}
+
+
 def test_steady_sales_are_forecast_to_go_on(spark):
     products = [(1, T0, "Bear"), (2, T0 + dt.timedelta(days=15), "Lion"), (3, T0 + dt.timedelta(days=30), "Late")]
     sold = [item(100 * day + n, day, 1, 5, minutes=day * DAY) for day in range(25) for n in range(2)]
