@@ -25,6 +25,8 @@ _ARROW = pa.schema([("group", pa.int32()), ("range", pa.int32()), ("hashes", pa.
 # position at which each hash starts and how many groups have sent it.  Gives
 # the numbers to send back, and which of them to send.
 Merge = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Takes the merged numbers of all different hashes of a range.
+Summary = Callable[[np.ndarray], np.ndarray]
 
 
 def group_count(documents: DataFrame, group_bytes: int = GROUP_BYTES) -> int:
@@ -42,24 +44,31 @@ def dealt(documents: DataFrame, groups: int) -> DataFrame:
         *(F.col(f"`{name}`") for name in documents.columns if name != "text")).alias("row"))
 
 
-def _to_planes(values: np.ndarray) -> bytes:
-    """64-bit integers with all their first bytes together, then all second
-    ones and so on; small numbers then compress to little."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+def to_planes(values: np.ndarray) -> bytes:
+    """64-bit integers, compressed with all their first bytes together, then
+    all second ones and so on, so that small numbers take little.  The number
+    of bytes comes first."""
+    if not len(values):
+        return b""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _from_planes(blob: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(8, -1).T).view(kind).ravel()
+def from_planes(blob: bytes, kind: type) -> np.ndarray:
+    if not blob:
+        return np.empty(0, kind)
+    planes = pa.decompress(memoryview(blob)[8:], int.from_bytes(blob[:8], "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 def pack(hashes: np.ndarray, numbers: np.ndarray) -> tuple[bytes, bytes]:
     """Sorted hashes, as differences, and a row of numbers for each."""
-    return _to_planes(np.diff(hashes, prepend=np.uint64(0))), _to_planes(numbers.T.ravel())
+    return to_planes(np.diff(hashes, prepend=np.uint64(0))), to_planes(numbers.T.ravel())
 
 
 def unpack(hashes: bytes, numbers: bytes) -> tuple[np.ndarray, np.ndarray]:
-    found = np.cumsum(_from_planes(hashes, np.uint64), dtype=np.uint64)
-    flat = _from_planes(numbers, np.int64)
+    found = np.cumsum(from_planes(hashes, np.uint64), dtype=np.uint64)
+    flat = from_planes(numbers, np.int64)
     return found, flat.reshape(-1, len(found)).T if len(found) else flat.reshape(0, 1)
 
 
@@ -67,12 +76,15 @@ def as_table(rows: list[tuple[int, int, bytes, bytes]]) -> pa.Table:
     return pa.table([list(column) for column in zip(*rows)] if rows else [[]] * 4, schema=_ARROW)
 
 
-def message(group: int, hashes: np.ndarray, numbers: np.ndarray, ranges: int) -> list[tuple[int, int, bytes, bytes]]:
-    """Rows that ask about a group's sorted hashes, one row a hash range."""
+def message(group: int, hashes: np.ndarray, numbers: np.ndarray, ranges: int,
+            to_all: bool = False) -> list[tuple[int, int, bytes, bytes]]:
+    """Rows that ask about a group's sorted hashes, one row a hash range; with
+    ``to_all``, also for ranges in which it has none."""
     width = (1 << 64) // ranges + 1
     edges = np.array([i * width for i in range(1, ranges)], dtype=np.uint64)
     cuts = [0, *np.searchsorted(hashes, edges).tolist(), len(hashes)]
-    return [(group, i, *pack(hashes[a:b], numbers[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    return [(group, i, *pack(hashes[a:b], numbers[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
+            if b > a or to_all]
 
 
 def received(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -89,35 +101,37 @@ def in_order(table: pa.Table, width: int) -> np.ndarray:
     """The numbers of answers without hashes, in the order of the question."""
     ranges = table.column("range").to_numpy()
     blobs = table.column("numbers").to_pylist()
-    parts = [_from_planes(blobs[i], np.int64).reshape(width, -1).T for i in np.argsort(ranges)]
+    parts = [from_planes(blobs[i], np.int64).reshape(width, -1).T for i in np.argsort(ranges)]
     return np.concatenate(parts) if parts else np.empty((0, width), np.int64)
 
 
-def answered(sent: DataFrame, merge: Merge, ranges: int, with_hashes: bool = True) -> DataFrame:
+def answered(sent: DataFrame, merge: Merge, summary: Summary | None = None) -> DataFrame:
     """Merge what all groups have sent about each hash, and answer them.
 
-    Answers hold the hashes chosen by ``merge``, or without hashes the numbers
-    of all hashes in the order in which the group has sent them.  Rows of a
-    range from ``ranges`` on are notes of a group to itself.
+    Answers hold the hashes chosen by ``merge``.  With a ``summary``, they hold
+    the numbers of all hashes instead, in the order in which the group has sent
+    them, and in place of the hashes the summary of their range.
     """
     def answer(table: pa.Table) -> pa.Table:
-        if table.column("range")[0].as_py() >= ranges:
-            return table
         rows = sorted(zip(*(table.column(name).to_pylist() for name in ("group", "range", "hashes", "numbers"))))
         parts = [unpack(*row[2:]) for row in rows]
-        hashes, numbers = (np.concatenate(column) for column in zip(*parts))
+        filled = [part for part in parts if len(part[0])]
+        if not filled:
+            return as_table([(*row[:2], b"", b"") for row in rows])
+        hashes, numbers = (np.concatenate(column) for column in zip(*filled))
         order = np.argsort(hashes, kind="stable")
         ordered = hashes[order]
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         merged, wanted = merge(numbers[order], starts, np.diff(starts, append=len(ordered)))
+        whole = to_planes(summary(merged[starts])) if summary else b""
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         merged, wanted = merged[back], wanted[back]
         out, at = [], 0
         for row, (own, _) in zip(rows, parts):
             chosen = wanted[at:at + len(own)]
-            if not with_hashes:
-                out.append((*row[:2], b"", _to_planes(merged[at:at + len(own)].T.ravel())))
+            if summary:
+                out.append((*row[:2], whole, to_planes(merged[at:at + len(own)].T.ravel())))
             elif chosen.any():
                 out.append((*row[:2], *pack(own[chosen], merged[at:at + len(own)][chosen])))
             at += len(own)

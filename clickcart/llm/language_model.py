@@ -4,13 +4,15 @@ The model is as large as the corpus is varied, so it is never gathered.  Each
 group of documents sends its different runs of words once, the longest first;
 the totals come back to the groups that hold the same ones.  From them follow
 what a group has to say about the runs one word shorter, and so on down to
-single words.  A scoring task then holds the part of the model that its
-documents need, in unnamed files that it maps into memory.
+single words.  Totals over the whole corpus come along with each answer.  A
+scoring task then holds the part of the model that its documents need, in
+unnamed files that it maps into memory.
 """
 
 from __future__ import annotations
 
 import tempfile
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,8 @@ from clickcart.llm.words import mix, word_hashes
 
 GROUP_BYTES = 4 << 20
 ORDER = 3
-# Hashes of the tokens that stand before and after every text, and of the
-# entry under which totals of the whole corpus are added up.
-TOTALS, BEFORE, AFTER = (np.uint64(value) for value in (0, 2, 3))
+# Hashes of the tokens that stand before and after every text.
+BEFORE, AFTER = np.uint64(2), np.uint64(3)
 
 
 def mapped(values: np.ndarray) -> np.ndarray:
@@ -57,10 +58,16 @@ class Runs:
 
     def __init__(self, grams: np.ndarray, place: np.ndarray, trained: np.ndarray, length: int, shorter: Runs | None):
         at = np.flatnonzero(place >= length - 1)
-        self.hashes, first, inverse = np.unique(short(mix(grams[at])), return_index=True, return_inverse=True)
+        found = short(mix(grams[at]))
+        order = np.argsort(found)
+        found = found[order]
+        new = np.ones(len(found), bool)
+        new[1:] = found[1:] != found[:-1]
+        self.hashes, first = found[new], at[order[new]]
+        inverse = np.empty(len(found), np.int64)
+        inverse[order] = np.cumsum(new) - 1
         self.entry = np.full(len(grams), -1)
         self.entry[at] = inverse
-        first = at[first]
         self.opening = place[first] == length - 1
         self.counts = np.bincount(inverse[trained[at]], minlength=len(self.hashes))
         if shorter:
@@ -68,76 +75,61 @@ class Runs:
 
 
 class Group:
-    """The runs of up to ``order`` words of one group of documents."""
+    """The runs of ``shortest`` to ``longest`` words of one group of documents."""
 
-    def __init__(self, table: pa.Table, order: int):
+    def __init__(self, table: pa.Table, shortest: int, longest: int):
         words, offsets = word_hashes(table.column("text"), fold_case=True)
-        self.order, self.sizes = order, np.diff(offsets) + 1
+        self.sizes = np.diff(offsets) + 1
         tokens = np.insert(words, offsets[1:], AFTER)
         tokens = np.insert(tokens, np.cumsum(self.sizes) - self.sizes, BEFORE)
         lengths = self.sizes + 1
         self.place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         trained = np.repeat(table.column("trained").to_numpy(), lengths)
-        grams, runs = tokens, None
+        grams = tokens
         self.runs = {}
-        for length in range(1, order + 1):
-            if runs:
+        for length in range(1, longest + 1):
+            if length > 1:
                 grams = mix(np.concatenate([[np.uint64(0)], grams[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + tokens)
-            self.runs[length] = runs = Runs(grams, self.place, trained, length, runs)
-
-    def message(self, length: int, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What this group adds to the totals of its runs of a length.
-
-        The longest runs have their counts.  Shorter ones have the number of
-        different words before them (or their count, where they open a text),
-        then of the runs that they are the context of: the sum of these
-        numbers, and how many have 1, 2 and more; then their count.  The first
-        row is for the corpus: longer runs with the numbers 1 to 4, the sum of
-        the numbers, and how many runs there are.  Each longer run is counted
-        by one group.
+            if length >= shortest:
+                self.runs[length] = Runs(grams, self.place, trained, length, self.runs.get(length - 1))
+
+    def numbers(self, length: int, known: Totals) -> np.ndarray:
+        """What this group adds to the totals of its runs of a length, from the
+        totals of the runs one word longer.
+
+        These are the number of different words before a run (or its count,
+        where it opens a text), then of the runs that it is the context of: the
+        sum of these numbers, and how many have 1, 2 and more; for single words
+        also their count.  Each longer run is counted by one group.
         """
-        if length == self.order:
-            return self.runs[length].hashes, self.runs[length].counts[:, None]
-        longer, (totals, first) = self.runs[length + 1], self.totals(length + 1, known)
-        number = totals[:, 0]
-        mine = first & (number > 0)
-        seen = number[mine]
-        corpus = [*((seen == times).sum() for times in range(1, 5)), seen.sum(), len(seen)]
-        if not length:
-            real = longer.hashes != short(mix(np.array([BEFORE])))[0]
-            corpus.append(totals[first & real, 5].sum())
-            return np.array([TOTALS]), np.array([corpus])
-        runs = self.runs[length]
-        size = len(runs.hashes)
-        numbers = np.zeros((size + 1, 6), np.int64)
-        numbers[0] = corpus
+        runs, longer = self.runs[length], self.runs[length + 1]
+        size, number = len(runs.hashes), known.numbers[:, 0]
+        mine = known.first & (number > 0)
+        seen, context = number[mine], longer.context[mine]
         before = np.bincount(longer.suffix[mine], minlength=size)
-        numbers[1:, 0] = np.where(runs.opening, runs.counts if length > 1 else before, before)
-        numbers[1:, 1] = np.bincount(longer.context[mine], weights=seen, minlength=size)
-        for column, chosen in enumerate((seen == 1, seen == 2, seen > 2), 2):
-            numbers[1:, column] = np.bincount(longer.context[mine][chosen], minlength=size)
-        numbers[1:, 5] = runs.counts if length == 1 else 0
-        return np.concatenate([[TOTALS], runs.hashes]).astype(np.uint64), numbers
-
-    def answer(self, length: int, known: np.ndarray) -> np.ndarray:
-        """The answer to the message of a length, from all answers so far."""
-        at = 0
-        for asked in range(self.order, length - 1, -1):
-            rows = len(self.runs[asked].hashes) + (asked < self.order) if asked else 1
-            width = 1 if asked == self.order else 6 if asked else 7
-            found = known[at:at + rows * width].reshape(width, rows).T
-            at += rows * width
-        return found
-
-    def totals(self, length: int, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all groups together for each run of a length, and
-        whether this group is the first to have it."""
-        found = self.answer(length, known)[int(length < self.order):]
-        return found >> 1, found[:, 0] & 1 > 0
-
-    def corpus(self, length: int, known: np.ndarray) -> np.ndarray:
-        """Totals of the corpus over the runs of a length."""
-        return self.answer(length - 1, known)[0] >> 1
+        return np.column_stack([
+            np.where(runs.opening, runs.counts, before) if length > 1 else before,
+            np.bincount(context, weights=seen, minlength=size).astype(np.int64),
+            *(np.bincount(context[chosen], minlength=size) for chosen in (seen == 1, seen == 2, seen > 2)),
+            *([runs.counts] if length == 1 else [])])
+
+
+class Totals:
+    """The numbers of all groups together for each of a group's runs of one
+    length, and whether this group is the first to have it.
+
+    ``corpus`` is about all different runs of the length in training: how many
+    have the first number 1, 2, 3 and 4, the sum of these numbers, how many
+    runs there are, and the sum of their last numbers.
+    """
+
+    def __init__(self, replies: pa.Table, length: int, order: int):
+        found = mapped(exchange.in_order(replies, 1 if length == order else 6 if length == 1 else 5))
+        self.numbers, self.first = found >> 1, found[:, 0] & 1 > 0
+        self.corpus = np.zeros(7, np.int64)
+        for summary in replies.column("hashes").to_pylist():
+            if summary:
+                self.corpus += exchange.from_planes(summary, np.int64)
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -173,26 +165,24 @@ def score_texts(documents: DataFrame, trained: Column, order: int = ORDER) -> Da
         sums[starts] += 1
         return sums, np.repeat(sizes > 1, sizes)
 
-    def all_answers(replies: pa.Table, width: int) -> np.ndarray:
-        notes = pc.greater_equal(replies.column("range"), groups)
-        return np.concatenate([exchange.in_order(replies.filter(notes), 1)[:, 0],
-                               exchange.in_order(replies.filter(pc.invert(notes)), width).T.ravel()])
+    def in_training(sums: np.ndarray) -> np.ndarray:
+        numbers = sums[sums[:, 0] > 1] >> 1
+        seen = numbers[:, 0]
+        return np.array([*((seen == times).sum() for times in range(1, 5)), seen.sum(), len(seen), numbers[:, -1].sum()])
 
     def ask_first(table: pa.Table) -> pa.Table:
-        number = table.column("group")[0].as_py()
+        runs = Group(table, order, order).runs[order]
         return exchange.as_table(exchange.message(
-            number, *Group(table, order).message(order, np.empty(0, np.int64)), groups))
+            table.column("group")[0].as_py(), runs.hashes, runs.counts[:, None], groups, to_all=True))
 
     def ask(length: int):
         def ask_next(table: pa.Table, replies: pa.Table) -> pa.Table:
             if not len(table):
                 return exchange.as_table([])
-            number = table.column("group")[0].as_py()
-            known = all_answers(replies, 1 if length == order - 1 else 6)
-            rows = exchange.message(number, *Group(table, order).message(length, known), groups)
-            # Earlier answers are needed again for scoring, in the group's own order.
-            own = exchange.pack(np.empty(0, np.uint64), known[:, None])
-            return exchange.as_table([*rows, (number, groups + number, *own)])
+            group = Group(table, length, length + 1)
+            numbers = group.numbers(length, Totals(replies, length + 1, order))
+            return exchange.as_table(exchange.message(
+                table.column("group")[0].as_py(), group.runs[length].hashes, numbers, groups, to_all=True))
         return ask_next
 
     schema = StructType().add("row", dealt.schema["row"].dataType)
@@ -204,24 +194,25 @@ def score_texts(documents: DataFrame, trained: Column, order: int = ORDER) -> Da
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not len(table):
             return arrow.empty_table()
-        group = Group(table, order)
-        known = mapped(all_answers(replies, 7))
-        words, tokens = (int(group.corpus(1, known)[column]) for column in (5, 6))
-        counts = group.totals(1, known)[0][:, 5]
+        group = Group(table, 1, order)
+        known = {length: Totals(replies.filter(pc.equal(replies.column("length"), length)), length, order)
+                 for length in range(1, order + 1)}
+        words, tokens = (int(total) for total in known[1].corpus[5:])
+        counts = known[1].numbers[:, 5]
         base = np.log10((counts + 1) / (tokens + words + 1))
 
         real = group.place > 0
         chance = np.ones(len(group.place))
         for length in range(1, order + 1):
-            runs, corpus = group.runs[length], group.corpus(length, known)
-            number, off = group.totals(length, known)[0][:, 0], discounts(corpus[:4])
+            runs, corpus = group.runs[length], known[length].corpus
+            number, off = known[length].numbers[:, 0], discounts(corpus[:4])
             kept = np.maximum(number - np.concatenate([[0], off])[np.minimum(number, 3)], 0)
             if length == 1:
                 # What single words give up is shared by all and one unseen word.
                 freed = np.array([*corpus[:2], words - corpus[:2].sum()]) @ off
                 found = (kept + freed / (words + 1)) / corpus[4] if words else np.ones(len(kept))
             else:
-                followed = group.totals(length - 1, known)[0][runs.context]
+                followed = known[length - 1].numbers[runs.context]
                 total = np.maximum(followed[:, 1], 1)
                 freed = np.where(followed[:, 1] > 0, followed[:, 2:5] @ off / total, 1)
                 found = kept / total + freed * found[runs.suffix]
@@ -236,11 +227,14 @@ def score_texts(documents: DataFrame, trained: Column, order: int = ORDER) -> Da
             pa.array(np.full(len(starts), tokens)), pa.array(np.add.reduceat(base[token], starts)),
             pa.array(np.add.reduceat(chance, starts))], schema=arrow)
 
+    # Answers are dealt to their groups once, for the next question and for scoring.
     sent = dealt.groupBy("group").applyInArrow(ask_first, exchange.SCHEMA)
-    for length in range(order - 1, -1, -1):
-        replies = exchange.answered(sent, add_up, groups, with_hashes=False)
-        sent = dealt.groupBy("group").cogroup(replies.groupBy("group")).applyInArrow(ask(length), exchange.SCHEMA)
-    replies = exchange.answered(sent, add_up, groups, with_hashes=False)
+    answers = [exchange.answered(sent, add_up, in_training).repartition("group")]
+    for length in range(order - 1, 0, -1):
+        sent = dealt.groupBy("group").cogroup(answers[-1].groupBy("group")).applyInArrow(ask(length), exchange.SCHEMA)
+        answers.append(exchange.answered(sent, add_up, in_training).repartition("group"))
+    replies = reduce(DataFrame.union, (
+        answer.withColumn("length", F.lit(order - place)) for place, answer in enumerate(answers)))
     return dealt.groupBy("group").cogroup(replies.groupBy("group")).applyInArrow(score, schema)
 
 

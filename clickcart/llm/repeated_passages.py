@@ -125,9 +125,9 @@ def remove_repeats(documents: DataFrame, words: int = 50, untouched_as_is: bool
     below = None
     sent = dealt.groupBy("group").applyInArrow(ask(0), exchange.SCHEMA)
     for level in range(1, len(lengths)):
-        below = exchange.answered(sent, repeated, groups)
+        below = exchange.answered(sent, repeated)
         sent = dealt.groupBy("group").cogroup(below.groupBy("group")).applyInArrow(ask(level), exchange.SCHEMA)
-    found = exchange.answered(sent, earliest, groups)
+    found = exchange.answered(sent, earliest)
     if below is None:
         below = found.limit(0)
     replies = found.select("group", F.lit(True).alias("last"), "hashes", "numbers").union(
