@@ -26,7 +26,7 @@ from clickcart.llm import exchange
 from clickcart.llm.tables import fold
 from clickcart.llm.words import mix, word_hashes
 
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 8 << 20
 ORDER = 3
 # Hashes of the tokens that stand before and after every text.
 BEFORE, AFTER = np.uint64(2), np.uint64(3)
@@ -42,10 +42,16 @@ def mapped(values: np.ndarray) -> np.ndarray:
         return np.memmap(file, dtype=values.dtype, mode="r", shape=values.shape)
 
 
-def short(hashes: np.ndarray) -> np.ndarray:
-    """The first 56 bits of hashes.  Two of ten million different entries
-    share them once in a thousand corpora, and a message is a sixth shorter."""
-    return hashes & ~np.uint64(0xFF)
+def hash_mask(groups: int) -> np.uint64:
+    """The bits to keep of the hashes of longer runs.
+
+    A group has about a million different ones.  One bit more for each doubling
+    of the groups keeps the share of runs that are taken for another one near
+    1 in 60,000 at any size, and messages are a third shorter.  Single words
+    keep all bits.
+    """
+    bits = min(64, 36 + groups.bit_length())
+    return np.uint64((1 << 64) - (1 << 64 - bits))
 
 
 class Runs:
@@ -56,9 +62,12 @@ class Runs:
     and first word; ``opening`` tells runs that begin with the text.
     """
 
-    def __init__(self, grams: np.ndarray, place: np.ndarray, trained: np.ndarray, length: int, shorter: Runs | None):
+    def __init__(self, grams: np.ndarray, place: np.ndarray, trained: np.ndarray, length: int, shorter: Runs | None,
+                 mask: np.uint64):
         at = np.flatnonzero(place >= length - 1)
-        found = short(mix(grams[at]))
+        found = mix(grams[at])
+        if length > 1:
+            found &= mask
         order = np.argsort(found)
         found = found[order]
         new = np.ones(len(found), bool)
@@ -77,7 +86,7 @@ class Runs:
 class Group:
     """The runs of ``shortest`` to ``longest`` words of one group of documents."""
 
-    def __init__(self, table: pa.Table, shortest: int, longest: int):
+    def __init__(self, table: pa.Table, shortest: int, longest: int, mask: np.uint64):
         words, offsets = word_hashes(table.column("text"), fold_case=True)
         self.sizes = np.diff(offsets) + 1
         tokens = np.insert(words, offsets[1:], AFTER)
@@ -91,7 +100,7 @@ class Group:
             if length > 1:
                 grams = mix(np.concatenate([[np.uint64(0)], grams[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + tokens)
             if length >= shortest:
-                self.runs[length] = Runs(grams, self.place, trained, length, self.runs.get(length - 1))
+                self.runs[length] = Runs(grams, self.place, trained, length, self.runs.get(length - 1), mask)
 
     def numbers(self, length: int, known: Totals) -> np.ndarray:
         """What this group adds to the totals of its runs of a length, from the
@@ -156,6 +165,7 @@ def score_texts(documents: DataFrame, trained: Column, order: int = ORDER) -> Da
     learned from and scored each on its own.
     """
     groups = exchange.group_count(documents, GROUP_BYTES)
+    mask = hash_mask(groups)
     dealt = exchange.dealt(documents.withColumn("__trained", F.coalesce(trained, F.lit(False))), groups).select(
         "group", F.col("row.__trained").alias("trained"), "text", F.col("row").dropFields("__trained").alias("row"))
 
@@ -171,7 +181,7 @@ def score_texts(documents: DataFrame, trained: Column, order: int = ORDER) -> Da
         return np.array([*((seen == times).sum() for times in range(1, 5)), seen.sum(), len(seen), numbers[:, -1].sum()])
 
     def ask_first(table: pa.Table) -> pa.Table:
-        runs = Group(table, order, order).runs[order]
+        runs = Group(table, order, order, mask).runs[order]
         return exchange.as_table(exchange.message(
             table.column("group")[0].as_py(), runs.hashes, runs.counts[:, None], groups, to_all=True))
 
@@ -179,7 +189,7 @@ def score_texts(documents: DataFrame, trained: Column, order: int = ORDER) -> Da
         def ask_next(table: pa.Table, replies: pa.Table) -> pa.Table:
             if not len(table):
                 return exchange.as_table([])
-            group = Group(table, length, length + 1)
+            group = Group(table, length, length + 1, mask)
             numbers = group.numbers(length, Totals(replies, length + 1, order))
             return exchange.as_table(exchange.message(
                 table.column("group")[0].as_py(), group.runs[length].hashes, numbers, groups, to_all=True))
@@ -194,7 +204,7 @@ def score_texts(documents: DataFrame, trained: Column, order: int = ORDER) -> Da
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not len(table):
             return arrow.empty_table()
-        group = Group(table, 1, order)
+        group = Group(table, 1, order, mask)
         known = {length: Totals(replies.filter(pc.equal(replies.column("length"), length)), length, order)
                  for length in range(1, order + 1)}
         words, tokens = (int(total) for total in known[1].corpus[5:])
