@@ -66,8 +66,9 @@ def test_passages_go_where_an_earlier_document_has_them(documents, nothing):
     for length in (13, 30):
         first, want = {}, Counter()
         for doc_id, text, *_ in sorted(ROWS, key=lambda r: (r[0] is None, r[0])):
-            for i in range(len(words(text)) - length + 1):
-                first.setdefault(tuple(words(text)[i:i + length]), doc_id)
+            found = words(text)
+            for i in range(len(found) - length + 1):
+                first.setdefault(tuple(found[i:i + length]), doc_id)
         for doc_id, text, *_ in ROWS:
             found, gone = words(text), set()
             for i in range(len(found) - length + 1):
