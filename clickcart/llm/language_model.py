@@ -109,7 +109,8 @@ class Group:
         These are the number of different words before a run (or its count,
         where it opens a text), then of the runs that it is the context of: the
         sum of these numbers, and how many have 1, 2 and more; for single words
-        also their count.  Each longer run is counted by one group.
+        also their count, which what stands before every text has not.  Each longer
+        run is counted by one group.
         """
         runs, longer = self.runs[length], self.runs[length + 1]
         size, number = len(runs.hashes), known.numbers[:, 0]
@@ -120,7 +121,7 @@ class Group:
             np.where(runs.opening, runs.counts, before) if length > 1 else before,
             np.bincount(context, weights=seen, minlength=size).astype(np.int64),
             *(np.bincount(context[chosen], minlength=size) for chosen in (seen == 1, seen == 2, seen > 2)),
-            *([runs.counts] if length == 1 else [])])
+            *([np.where(runs.opening, 0, runs.counts)] if length == 1 else [])])
 
 
 class Totals:
@@ -128,14 +129,16 @@ class Totals:
     length, and whether this group is the first to have it.
 
     ``corpus`` is about all different runs of the length in training: how many
-    have the first number 1, 2, 3 and 4, the sum of these numbers, how many
-    runs there are, and the sum of their last numbers.
+    have the first number 1, 2, 3 and 4, the sum of these numbers and how many
+    have one; then how many have a last number, and the sum of those.  The last
+    number of single words is their count.  It is exact, while the first number
+    may miss longer runs that have the same hash as another.
     """
 
     def __init__(self, replies: pa.Table, length: int, order: int):
         found = mapped(exchange.in_order(replies, 1 if length == order else 6 if length == 1 else 5))
         self.numbers, self.first = found >> 1, found[:, 0] & 1 > 0
-        self.corpus = np.zeros(7, np.int64)
+        self.corpus = np.zeros(8, np.int64)
         for summary in replies.column("hashes").to_pylist():
             if summary:
                 self.corpus += exchange.from_planes(summary, np.int64)
@@ -176,9 +179,9 @@ def score_texts(documents: DataFrame, trained: Column, order: int = ORDER) -> Da
         return sums, np.repeat(sizes > 1, sizes)
 
     def in_training(sums: np.ndarray) -> np.ndarray:
-        numbers = sums[sums[:, 0] > 1] >> 1
-        seen = numbers[:, 0]
-        return np.array([*((seen == times).sum() for times in range(1, 5)), seen.sum(), len(seen), numbers[:, -1].sum()])
+        seen, last = sums[:, 0] >> 1, sums[:, -1] >> 1
+        return np.array([*((seen == times).sum() for times in range(1, 5)), seen.sum(), (seen > 0).sum(),
+                         (last > 0).sum(), last.sum()])
 
     def ask_first(table: pa.Table) -> pa.Table:
         runs = Group(table, order, order, mask).runs[order]
@@ -207,7 +210,7 @@ def score_texts(documents: DataFrame, trained: Column, order: int = ORDER) -> Da
         group = Group(table, 1, order, mask)
         known = {length: Totals(replies.filter(pc.equal(replies.column("length"), length)), length, order)
                  for length in range(1, order + 1)}
-        words, tokens = (int(total) for total in known[1].corpus[5:])
+        words, tokens = (int(total) for total in known[1].corpus[6:])
         counts = known[1].numbers[:, 5]
         base = np.log10((counts + 1) / (tokens + words + 1))
 
@@ -219,7 +222,7 @@ def score_texts(documents: DataFrame, trained: Column, order: int = ORDER) -> Da
             kept = np.maximum(number - np.concatenate([[0], off])[np.minimum(number, 3)], 0)
             if length == 1:
                 # What single words give up is shared by all and one unseen word.
-                freed = np.array([*corpus[:2], words - corpus[:2].sum()]) @ off
+                freed = np.array([*corpus[:2], corpus[5] - corpus[:2].sum()]) @ off
                 found = (kept + freed / (words + 1)) / corpus[4] if words else np.ones(len(kept))
             else:
                 followed = known[length - 1].numbers[runs.context]

@@ -228,6 +228,18 @@ def test_language_model_sums_to_one_and_counts_tokens(spark, documents, nothing)
     assert language_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_language_model_counts_all_words_where_longer_runs_share_a_hash(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "hash_mask", lambda groups: np.uint64(0xF << 60))
+    texts = [" ".join(f"w{i}" for i in range(at, at + 40)) for at in (0, 30, 60)]
+    known = Counter(token for text in texts for token in [*text.split(), "</end>"])
+    for r in language_model.score_texts(spark.createDataFrame(
+            list(enumerate(texts)), "doc_id long, text string"), F.lit(True)).collect():
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (41, 41, known.total())
+        assert math.isclose(r.base_score, sum(
+            math.log10((known[t] + 1) / (known.total() + len(known) + 1))
+            for t in [*texts[r.row.doc_id].split(), "</end>"]), rel_tol=1e-9)
+
+
 def test_language_model_looks_two_words_back_and_sums_to_one(spark):
     # Made-up texts: what follows "m" depends on the word before it.
     train = ["a m x", "b m y"] * 5
