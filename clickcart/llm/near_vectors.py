@@ -7,6 +7,10 @@ compared.  A comparison adds up the products of the leading components first.
 What the rest can still add is bounded by the lengths of the two rests, so
 most pairs are dropped after a part of the components.  Turning rounds, so
 pairs at the very threshold are decided by the vectors as they came in.
+
+Tiles are shuffled once, a few to a partition, and every pair of partitions
+reads them from there.  So comparisons grow with the square of the vectors
+where these spread evenly, but what is written grows with the vectors.
 """
 
 from __future__ import annotations
@@ -17,12 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from clickcart.llm.components import components, local_components
 from clickcart.llm.tables import in_ranges, stored
 from clickcart.llm.words import binary_column
 
 TILE_ROWS = 4096
+TILES_TOGETHER = 3
 ROWS_AT_ONCE = 512
 COMPONENTS_AT_ONCE = 16
 FEW = 0.01  # share of pairs from which on they are finished one by one
@@ -86,7 +92,8 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
         x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))), F.lit(False))
         & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False)))
     # Adding 0.0 makes negative zeros equal to zeros.
-    cleaned = F.when(sound, F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0)))
+    kind = "float" if isinstance(embeddings.schema["embedding"].dataType.elementType, FloatType) else "double"
+    cleaned = F.when(sound, F.transform("embedding", lambda x: x.cast(kind) + F.lit(0.0).cast(kind)))
     rows = embeddings.select("vec_id", cleaned.alias("vector"))
     classes = stored(rows.where("vector is not null and vec_id is not null").groupBy("vector").agg(
         F.min("vec_id").alias("class_id"), F.count("*").alias("members")), "vectors")
@@ -100,13 +107,17 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     found = stored(found, "vector-links")
     found = found.where("links is not null").union(_decided(found.where("links is null"), classes, threshold))
     roots = components(found.select(F.col("class_id").alias("one"), F.col("lowest").alias("other")))
-    linked = (classes.join(found.groupBy("class_id").agg(F.sum("links").alias("links")), "class_id", "left")
+    # Rows find their class by 128 bits of hashes, so that vectors stay where they are.
+    digest = F.when(F.col("vector").isNotNull(), F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
+    keyed = classes.select("class_id", "members", digest.alias("class_digest"))
+    linked = (keyed.join(found.groupBy("class_id").agg(F.sum("links").alias("links")), "class_id", "left")
               .join(roots, F.col("class_id") == F.col("id"), "left")
-              .select(F.col("vector").alias("class_vector"),
+              .select("class_digest",
                       (F.coalesce("links", F.lit(0)) + F.col("members") - 1).alias("links"),
                       F.coalesce("component", "class_id").alias("lowest")))
     component = F.coalesce("lowest", "vec_id")
-    return rows.join(linked, (F.col("vector") == F.col("class_vector")) & F.col("vec_id").isNotNull(), "left").select(
+    return rows.select("vec_id", digest.alias("digest")).join(
+        linked, (F.col("digest") == F.col("class_digest")) & F.col("vec_id").isNotNull(), "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
 
@@ -118,7 +129,7 @@ def _decided(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFram
 
     def product(a: str, b: str) -> Column:
         return F.aggregate(F.arrays_zip(F.col(a).alias("x"), F.col(b).alias("y")), F.lit(0.0),
-                           lambda total, pair: total + pair["x"] * pair["y"])
+                           lambda total, pair: total + pair["x"].cast("double") * pair["y"].cast("double"))
 
     cosine = product("one_vector", "other_vector") / F.sqrt(
         product("one_vector", "one_vector") * product("other_vector", "other_vector"))
@@ -149,8 +160,8 @@ def _compare(classes: DataFrame, width: int, threshold: float) -> DataFrame:
                      binary_column(turned.ravel(), np.arange(len(batch) + 1) * width)],
                     ["class_id", "members", "first", "turned"])
 
-    turned = stored(classes.select("class_id", "members", "vector").mapInArrow(
-        turn, "class_id long, members long, first double, turned binary"), "turned")
+    turned = classes.select("class_id", "members", "vector").mapInArrow(
+        turn, "class_id long, members long, first double, turned binary")
     tiles = -(-count // TILE_ROWS)
     # A little noise lets vectors with the same first component be cut apart.
     order = turned.withColumn("order", F.col("first") + F.xxhash64("class_id") / 2.0**64 * 1e-6)
@@ -170,20 +181,16 @@ def _compare(classes: DataFrame, width: int, threshold: float) -> DataFrame:
     packed = stored(tiled.select("tile", "class_id", "members", "first", "turned").groupBy("tile").applyInArrow(
         pack, "tile int, least double, most double, ids binary, members binary, rows binary"), "tiles")
     # Vectors with a cosine of at least the threshold are at most this far
-    # apart, in each component.  Tiles meet in the steps that both reach into.
+    # apart, in each component.
     reach = max((2 - 2 * threshold) ** 0.5, 0.01) + SLACK
-    steps = F.sequence(F.floor(F.col("least") / reach), F.floor(F.col("most") / reach))
-    near = F.sequence(F.floor(F.col("least") / reach) - 1, F.floor(F.col("most") / reach) + 1)
-    one = packed.select(F.col("tile").alias("a"), F.col("least").alias("a_least"), F.col("most").alias("a_most"),
-                        F.explode(steps).alias("step"))
-    other = packed.select(F.col("tile").alias("b"), F.col("least").alias("b_least"), F.col("most").alias("b_most"),
-                          F.explode(near).alias("step"))
-    pairs = one.join(other, "step").where(
-        (F.col("a") <= F.col("b")) & (F.col("b_least") - F.col("a_most") <= reach)
-        & (F.col("a_least") - F.col("b_most") <= reach)).select("a", "b").distinct()
-    left, right = (packed.select(F.col("tile").alias(name), *(
-        F.col(column).alias(f"{name}_{column}") for column in ("ids", "members", "rows"))) for name in "ab")
-    met = pairs.join(left, "a").join(right, "b").repartition("a", "b")
+    together = packed.repartition(-(-tiles // TILES_TOGETHER))
+    one, other = (together.select(*(F.col(column).alias(f"{name}_{column}") for column in packed.columns))
+                  for name in "ab")
+    # Either order of two partitions takes about half of their pairs of tiles.
+    a, b = F.col("a_tile"), F.col("b_tile")
+    once = (a == b) | ((a < b) == ((a + b) % 2 == 0)) & (a != b)
+    met = one.join(other.hint("shuffle_replicate_nl"), once & (F.col("b_least") - F.col("a_most") <= reach)
+                   & (F.col("a_least") - F.col("b_most") <= reach))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,7 +198,7 @@ def _compare(classes: DataFrame, width: int, threshold: float) -> DataFrame:
                 ids, members = ([np.frombuffer(row[f"{name}_{column}"], np.int64) for name in "ab"]
                                 for column in ("ids", "members"))
                 one, other = (np.frombuffer(row[f"{name}_rows"]).reshape(-1, width) for name in "ab")
-                yield from _links_of_tiles(ids, members, one, other, row["a"] == row["b"], threshold)
+                yield from _links_of_tiles(ids, members, one, other, row["a_tile"] == row["b_tile"], threshold)
 
     return met.mapInArrow(compare, "class_id long, links long, lowest long")
 

@@ -123,6 +123,22 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_tiles_are_shuffled_once_and_not_for_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "TILE_ROWS", 8)
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(60, 3))
+    classes = spark.createDataFrame([(i, 1, [float(x) for x in v]) for i, v in enumerate(vectors)],
+                                    "class_id long, members long, vector array<double>")
+    compared = near_vectors._compare(classes, 3, 0.9)
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.find("CartesianProduct") < plan.find("Exchange")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = Counter()
+    for row in compared.collect():
+        links[row.class_id] += row.links
+    assert [links[i] for i in range(60)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_pairs_at_the_very_threshold_are_linked(spark):
     # The first two have a cosine of exactly 0.9, whatever surrounds them.
     random = np.random.default_rng(8)
