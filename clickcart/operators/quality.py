@@ -173,19 +173,25 @@ def check_unique(models, only: set[str] | None = None) -> DataFrame:
     """Duplicate first-column values of every checked model.
 
     The keys of all models are united and grouped once by (model, key), so
-    the whole check is one shuffle rather than one per model.
+    the whole check is one shuffle rather than one per model.  Nearly every
+    key is a group of its own, so groups hold the model's place in the list
+    and get its names only where a key repeats.
     """
+    checked = [m for m in CHECKED_MODELS if only is None or m in only]
     keys = _union([
         models.model(m).select(
-            F.lit(m).alias("model"), F.lit(_first_column(models, m)).alias("column_name"),
-            F.col(_first_column(models, m)).cast("long").alias("key_value"))
-        for m in CHECKED_MODELS if only is None or m in only
+            F.lit(place).alias("place"), F.col(_first_column(models, m)).cast("long").alias("key_value"))
+        for place, m in enumerate(checked)
     ])
+    names = F.array(*(F.struct(F.lit(m).alias("model"), F.lit(_first_column(models, m)).alias("column_name"))
+                      for m in checked))
     return (
         keys.where(F.col("key_value").isNotNull())
-        .groupBy("model", "column_name", "key_value")
+        .groupBy("place", "key_value")
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
+        .select(names[F.col("place")].alias("named"), "key_value", "occurrences")
+        .select("named.model", "named.column_name", "key_value", "occurrences")
     )
 
 

@@ -296,3 +296,13 @@ def test_funnel_stream_equals_the_batch_funnel_with_one_hot_session(spark):
     assert rows(streamed) == rows(funnel.funnel_dropoff(everything.stage_pageviews, steps))
     assert [r[:3] for r in rows(streamed)] == [
         (1, "home_or_lander", 3), (2, "product_page", 2), (3, "cart", 2)]
+
+
+def test_unique_check_groups_by_numbers_alone(spark):
+    m = ShopModels(raw_tables(spark, shop_orders=[order(1, 1, 1), order(1, 2, 1), order(2, 1, 1)]))
+    found = quality.check_unique(m)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert "Aggregate [place#" in grouped and "column_name" not in grouped
+    assert {tuple(r) for r in found.collect()} == {
+        ("stage_orders", "order_id", 1, 2), ("fct_orders", "order_id", 1, 2)}
