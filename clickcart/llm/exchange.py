@@ -45,20 +45,33 @@ def dealt(documents: DataFrame, groups: int) -> DataFrame:
 
 
 def to_planes(values: np.ndarray) -> bytes:
-    """64-bit integers, compressed with all their first bytes together, then
-    all second ones and so on, so that small numbers take little.  The number
-    of bytes comes first."""
+    """64-bit integers as planes: all their last bytes together, then all next
+    ones and so on, as far as any is used.  Bits at the end that none has are
+    cut off first.  Each plane is compressed for itself, because most are
+    either random or nearly constant.  Before them come the number of values,
+    the bits cut off and the size of each plane."""
     if not len(values):
         return b""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+    bits = np.ascontiguousarray(values).view(np.uint64)
+    used = int(np.bitwise_or.reduce(bits))
+    cut = max((used & -used).bit_length() - 1, 0)
+    width = max(-(-(used.bit_length() - cut) // 8), 1)
+    planes = (bits >> np.uint64(cut)).astype("<u8").view(np.uint8).reshape(-1, 8)
+    packed = [pa.compress(planes[:, i].tobytes(), codec="zstd", asbytes=True) for i in range(width)]
+    head = np.array([len(values), cut, *map(len, packed), *[0] * (8 - width)], "<u4")
+    return head.tobytes() + b"".join(packed)
 
 
 def from_planes(blob: bytes, kind: type) -> np.ndarray:
     if not blob:
         return np.empty(0, kind)
-    planes = pa.decompress(memoryview(blob)[8:], int.from_bytes(blob[:8], "little"), codec="zstd")
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    count, cut, *sizes = np.frombuffer(blob, "<u4", 10).tolist()
+    planes, at = np.zeros((count, 8), np.uint8), 40
+    for i, size in enumerate(sizes):
+        if size:
+            planes[:, i] = np.frombuffer(pa.decompress(memoryview(blob)[at:at + size], count, codec="zstd"), np.uint8)
+            at += size
+    return (planes.view("<u8").ravel() << np.uint64(cut)).view(kind)
 
 
 def pack(hashes: np.ndarray, numbers: np.ndarray) -> tuple[bytes, bytes]:

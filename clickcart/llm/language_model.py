@@ -12,6 +12,7 @@ unnamed files that it maps into memory.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from clickcart.llm import exchange
 from clickcart.llm.tables import fold
@@ -42,6 +43,21 @@ def mapped(values: np.ndarray) -> np.ndarray:
         return np.memmap(file, dtype=values.dtype, mode="r", shape=values.shape)
 
 
+def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as their number of bytes and their compressed bytes."""
+    for batch in batches:
+        texts = batch.column("text").cast(pa.binary()).to_pylist()
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array([
+            text and len(text).to_bytes(8, "little") + pa.compress(text, codec="zstd", asbytes=True)
+            for text in texts], pa.binary()))
+
+
+def uncompressed(texts: pa.ChunkedArray) -> pa.Array:
+    return pa.array([
+        text and pa.decompress(memoryview(text)[8:], int.from_bytes(text[:8], "little"), codec="zstd", asbytes=True)
+        for text in texts.to_pylist()], pa.large_binary()).view(pa.large_string())
+
+
 def hash_mask(groups: int) -> np.uint64:
     """The bits to keep of the hashes of longer runs.
 
@@ -87,7 +103,7 @@ class Group:
     """The runs of ``shortest`` to ``longest`` words of one group of documents."""
 
     def __init__(self, table: pa.Table, shortest: int, longest: int, mask: np.uint64):
-        words, offsets = word_hashes(table.column("text"), fold_case=True)
+        words, offsets = word_hashes(uncompressed(table.column("text")), fold_case=True)
         self.sizes = np.diff(offsets) + 1
         tokens = np.insert(words, offsets[1:], AFTER)
         tokens = np.insert(tokens, np.cumsum(self.sizes) - self.sizes, BEFORE)
@@ -171,11 +187,14 @@ def score_texts(documents: DataFrame, trained: Column, order: int = ORDER) -> Da
     mask = hash_mask(groups)
     dealt = exchange.dealt(documents.withColumn("__trained", F.coalesce(trained, F.lit(False))), groups).select(
         "group", F.col("row.__trained").alias("trained"), "text", F.col("row").dropFields("__trained").alias("row"))
+    # Texts are most of what is shuffled, and shorter if compressed before.
+    dealt = dealt.mapInArrow(compressed, StructType([
+        StructField("text", BinaryType()) if field.name == "text" else field for field in dealt.schema]))
 
     def add_up(numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # The last bit tells the first of the groups.
+        # The last bit of the first number tells the first of the groups.
         sums = 2 * np.repeat(np.add.reduceat(numbers, starts), sizes, axis=0)
-        sums[starts] += 1
+        sums[starts, 0] += 1
         return sums, np.repeat(sizes > 1, sizes)
 
     def in_training(sums: np.ndarray) -> np.ndarray:

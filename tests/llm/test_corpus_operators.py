@@ -10,7 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from clickcart.llm import (
-    byte_bpe, fingerprints, language_model, languages, mixing, near_texts, near_vectors, repeated_passages,
+    byte_bpe, exchange, fingerprints, language_model, languages, mixing, near_texts, near_vectors, repeated_passages,
     token_counts, toxicity)
 from clickcart.llm.components import components
 from clickcart.llm.vocabulary import default_rank_file, read_ranks
@@ -244,6 +244,15 @@ def test_language_model_sums_to_one_and_counts_tokens(spark, documents, nothing)
     assert language_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_messages_take_little_more_than_what_is_random_in_them():
+    random = np.random.default_rng(2)
+    steps = (random.exponential(2**22, 20_000).astype(np.uint64) + np.uint64(1)) << np.uint64(21)
+    for values in (steps, np.array([0, 0]), np.array([-1, 5]), np.array([1 << 62, 0, 8]), np.array([], np.int64)):
+        assert np.array_equal(exchange.from_planes(exchange.to_planes(values), values.dtype.type), values)
+    # An exponential step of this size holds 23.4 random bits.
+    assert len(exchange.to_planes(steps)) < 3.1 * len(steps)
+
+
 def test_language_model_counts_all_words_where_longer_runs_share_a_hash(spark, monkeypatch):
     monkeypatch.setattr(language_model, "hash_mask", lambda groups: np.uint64(0xF << 60))
     texts = [" ".join(f"w{i}" for i in range(at, at + 40)) for at in (0, 30, 60)]
